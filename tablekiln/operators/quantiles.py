@@ -60,57 +60,71 @@ def _locate(cands: Column, lt: Column, le: Column, m: int, k: Column, n: Column)
             above["c"], F.coalesce(above["lt"], n))
 
 
-def exact_quantiles(df: DataFrame, value: str, probs, by=(), *,
-                    limit: int = DEFAULT_LIMIT,
-                    accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
-    """Exact interpolated quantiles of ``value`` per group of ``by``.
-
-    Nulls and NaN are ignored. Returns one row per group with at least one
-    value and per probability: the ``by`` columns, ``p`` and ``value``.
-    """
+def _prepare(df: DataFrame, value: str, by):
     by = list(by)
     keys = by if by else ["_all"]
     key_cols = [col(c).alias(c) for c in by] if by else [F.lit(0).alias("_all")]
     v = col(value).cast("double")
     data = (df.select(*key_cols, v.alias("_v"))
             .where(F.col("_v").isNotNull() & ~F.isnan("_v")))
-    probs = sorted({float(p) for p in probs})
-    eps = 2.0 / accuracy
-    sketch_ps = sorted({min(1.0, max(0.0, p + d)) for p in probs for d in (-eps, 0.0, eps)})
-    m = len(sketch_ps)
+    return by, keys, data
+
 
+def _solve(data: DataFrame, keys, sketch_ps, rank_fn, limit: int, accuracy: int):
+    """Find the order statistics that ``rank_fn`` asks for in every group.
+
+    ``rank_fn(counted)`` adds a ``_k`` column (0-based rank) to the per-group
+    table, exploding to as many ranks as wanted. Returns ``(stats, solved)``
+    with ``solved`` holding ``(keys, _k, _val)``.
+    """
+    sketch_ps = sorted({min(1.0, max(0.0, p)) for p in sketch_ps})
+    m = len(sketch_ps)
     # Pass 1: size and sketch per group.
     stats = materialize(data.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"),
         F.percentile_approx("_v", sketch_ps, accuracy).alias("_c")))
     side = broadcast_if_small(stats.select(*keys, "_c"))
-
     # Pass 2: exact counts below and up to each sketch value.
     c = F.col("_c")
     counted = (data.join(side, keys).groupBy(*keys).agg(
         F.array(*[F.count_if(F.col("_v") < c[j]) for j in range(m)]).alias("_lt"),
         F.array(*[F.count_if(F.col("_v") <= c[j]) for j in range(m)]).alias("_le"))
         .join(stats, keys))
-
-    # Wanted ranks: floor and ceiling of (n - 1) p.
-    pos = (F.col("_n") - 1) * F.col("p")
-    ranks = (counted
-             .withColumn("p", F.explode(F.array(*[F.lit(p) for p in probs])))
-             .withColumn("_k", F.explode(F.array_distinct(F.array(
-                 F.floor(pos).cast("long"), F.ceil(pos).cast("long"))))))
+    ranks = rank_fn(counted)
     val, lo, base, hi, top = _locate(c, F.col("_lt"), F.col("_le"), m, F.col("_k"), F.col("_n"))
     targets = materialize(ranks.select(
         *keys, "_k", val.alias("_val"),
         F.coalesce(lo, F.lit(-INF)).alias("_lo"), base.alias("_base"),
         F.coalesce(hi, F.lit(INF)).alias("_hi"), (top - base).alias("_size"))
         .dropDuplicates(keys + ["_k"]))
-
     targets = _refine(data, targets, keys, limit, accuracy)
-    solved = _gather(data, targets, keys)
+    return stats, _gather(data, targets, keys)
+
+
+def exact_quantiles(df: DataFrame, value: str, probs, by=(), *,
+                    limit: int = DEFAULT_LIMIT,
+                    accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+    """Exact interpolated quantiles of ``value`` per group of ``by``.
+
+    Nulls and NaN are ignored. Returns one row per group with at least one
+    value and per probability: the ``by`` columns, ``p`` and ``value``.
+    """
+    by, keys, data = _prepare(df, value, by)
+    probs = sorted({float(p) for p in probs})
+    eps = 2.0 / accuracy
+    sketch_ps = [p + d for p in probs for d in (-eps, 0.0, eps)]
+
+    def rank_fn(counted):
+        pos = (F.col("_n") - 1) * F.col("p")
+        return (counted
+                .withColumn("p", F.explode(F.array(*[F.lit(p) for p in probs])))
+                .withColumn("_k", F.explode(F.array_distinct(F.array(
+                    F.floor(pos).cast("long"), F.ceil(pos).cast("long"))))))
+
+    stats, solved = _solve(data, keys, sketch_ps, rank_fn, limit, accuracy)
 
     # Interpolate between the floor and ceiling order statistics.
-    stats_n = stats.select(*keys, "_n")
-    per_p = (stats_n.withColumn("p", F.explode(F.array(*[F.lit(p) for p in probs])))
+    per_p = (stats.select(*keys, "_n").withColumn("p", F.explode(F.array(*[F.lit(p) for p in probs])))
              .withColumn("_rn", (F.col("_n") - 1) * F.col("p"))
              .withColumn("_f", F.floor("_rn").cast("long"))
              .withColumn("_cl", F.ceil("_rn").cast("long")))
@@ -122,6 +136,19 @@ def exact_quantiles(df: DataFrame, value: str, probs, by=(), *,
     return out.select(*[F.col(k) for k in by], "p", value_expr.alias("value"))
 
 
+def order_statistic(df: DataFrame, value: str, k: int, n: int, *,
+                    limit: int = DEFAULT_LIMIT, accuracy: int = DEFAULT_ACCURACY):
+    """The value of 0-based rank ``k`` among the ``n`` non-null values."""
+    if not 0 <= k < n:
+        raise ValueError(f"rank {k} outside 0..{n - 1}")
+    _, keys, data = _prepare(df, value, ())
+    p = k / max(n - 1, 1)
+    eps = 2.0 / accuracy
+    rank_fn = lambda counted: counted.withColumn("_k", F.lit(k).cast("long"))
+    _, solved = _solve(data, keys, [p - eps, p, p + eps], rank_fn, limit, accuracy)
+    return solved.first()["_val"]
+
+
 def _refine(data: DataFrame, targets: DataFrame, keys, limit: int, accuracy: int) -> DataFrame:
     """Shrink every interval holding more than ``limit`` values."""
     grid = [i / REFINE_GRID for i in range(REFINE_GRID + 1)]
