@@ -210,3 +210,21 @@ def random_forest(spark, base_dir) -> DataFrame:
     train, test = filler.transform(train), filler.transform(test)
     _, pred = models.fit_predict(models.random_forest(), train, test, RF_FEATURES, "Survived")
     return pred.select(KEY, "Survived", F.col("prediction").cast("int").alias("prediction"))
+
+
+KNN_BASE = ["Survived", "Pclass", "SibSp", "Parch", "Fare"]
+
+
+def knn_age_fill(spark, base_dir, k: int = 5) -> DataFrame:
+    """Fill missing ages from the k most similar passengers on min-max scaled
+    features (scaling fitted on all rows), shown beside the original."""
+    from ..operators import neighbours, scaling
+    df = passengers(spark, base_dir)
+    enc = encoding.OneHotEncoder(["Sex", "Embarked"], drop_first=True).fit(df)
+    dummies = enc.output_columns()
+    feats = KNN_BASE + dummies
+    wide = enc.transform(df.select(KEY, "Age", *KNN_BASE, "Sex", "Embarked"))
+    scaled = scaling.MinMaxScaler(feats).fit(wide).transform(wide)
+    filled = neighbours.knn_impute(scaled, KEY, "Age", feats, k)
+    rows = df.where(col("Age").isNull()).select(KEY, "Age")
+    return rows.join(filled, KEY, "left").select(KEY, "Age", F.col("filled").alias("age_imputed_knn"))
