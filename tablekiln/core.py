@@ -136,3 +136,17 @@ def unique_name(df: DataFrame, base: str) -> str:
         i += 1
         name = f"{base}_{i}"
     return name
+
+
+def melt(df: DataFrame, columns, value_type: str, ids=(), name: str = "column_name",
+         value: str = "value", expr=None) -> DataFrame:
+    """Unpivot ``columns`` into ``(ids..., name, value)`` rows, one per
+    column and input row, with the value cast to ``value_type``.
+
+    Column names are carried as literals, so names with dots, spaces or
+    brackets are safe. ``expr(name)`` may supply the value expression.
+    """
+    make = expr or (lambda c: col(c).cast(value_type))
+    pairs = F.array(*[F.struct(F.lit(c).alias(name), make(c).cast(value_type).alias(value))
+                      for c in columns])
+    return df.select(*[col(i) for i in ids], F.inline(pairs))

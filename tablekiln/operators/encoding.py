@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..core import col, field_type, is_text, nan_to_null
+from ..core import col, field_type, is_text, melt, nan_to_null
 from . import profile
 
 RARE = "Rare"
@@ -31,8 +31,7 @@ def fit_levels(df: DataFrame, columns, max_levels: int | None = None) -> dict[st
     for cols, vt in ((texts, "string"), (nums, "double")):
         if not cols:
             continue
-        long = clean.select(*[col(c).cast(vt).alias(c) for c in cols]).unpivot(
-            [], cols, "column_name", "v").where(F.col("v").isNotNull()).distinct()
+        long = melt(clean, cols, vt, value="v").where(F.col("v").isNotNull()).distinct()
         if max_levels is not None:
             counts = long.groupBy("column_name").count().where(F.col("count") > max_levels).collect()
             if counts:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..core import (broadcast_if_small, col, field_type, is_numeric, is_text,
-                    materialize, nan_to_null, text_columns)
+                    materialize, melt, nan_to_null, text_columns)
 from ..functions.stats import rint_round
 from . import profile
 from .quantiles import exact_quantiles, quantile_dict
@@ -74,9 +74,9 @@ def missing_vs_target(df: DataFrame, target: Column, columns) -> DataFrame:
     """Target mean and rows where each column is missing (flag 1) and
     present (flag 0)."""
     columns = list(columns)
-    flags = df.select(target.cast("double").alias("_t"),
-                      *[clean_null(df, c).cast("int").alias(c) for c in columns])
-    long = flags.unpivot(["_t"], columns, "column_name", "flag")
+    flags = df.select(target.cast("double").alias("_t"), *[col(c) for c in columns])
+    long = melt(flags, columns, "int", ids=["_t"], value="flag",
+                expr=lambda c: clean_null(flags, c).cast("int"))
     return long.groupBy("column_name", "flag").agg(
         F.avg("_t").alias("target_mean"), F.count(F.lit(1)).alias("n"))
 
@@ -142,8 +142,7 @@ def modes(df: DataFrame, columns) -> dict:
         if not cols:
             continue
         vt = "string" if kind == "text" else "double"
-        long = df.select(*[col(c).cast(vt).alias(c) for c in cols]).unpivot(
-            [], cols, "column_name", "value").where(F.col("value").isNotNull())
+        long = melt(df, cols, vt).where(F.col("value").isNotNull())
         counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
         best = counts.groupBy("column_name").agg(
             F.min_by("value", F.struct(-F.col("n"), F.col("value"))).alias("mode"))

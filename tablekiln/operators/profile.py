@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..core import (col, field_type, is_numeric, is_text, nan_to_null, quote,
+from ..core import (col, field_type, is_numeric, is_text, melt, nan_to_null, quote,
                     type_name)
 from ..functions.stats import erfc, rint_round
 from .quantiles import column_quantiles, quantile_dict
@@ -25,9 +25,7 @@ CAR_TH = 20
 
 def _long_form(df: DataFrame, columns, value_type: str, value_expr=None) -> DataFrame:
     """Unpivot columns of one type family into ``(column_name, value)``."""
-    conv = value_expr or (lambda c: col(c).cast(value_type))
-    sel = df.select(*[conv(c).alias(c) for c in columns])
-    return sel.unpivot([], list(columns), "column_name", "value")
+    return melt(df, list(columns), value_type, expr=value_expr)
 
 
 def _families(df: DataFrame, columns):
@@ -221,9 +219,8 @@ def target_level_summary(df: DataFrame, target: Column, columns) -> DataFrame:
     """Per column and level: rows, target mean, levels count and share."""
     columns = list(columns)
     clean = nan_to_null(df, columns)
-    long = clean.select(target.cast("double").alias("_t"),
-                        *[level_text(clean, c).alias(c) for c in columns]) \
-        .unpivot(["_t"], columns, "column_name", "level")
+    long = melt(clean.withColumn("_t", target.cast("double")), columns, "string",
+                ids=["_t"], value="level", expr=lambda c: level_text(clean, c))
     return (long.where(F.col("level").isNotNull())
             .groupBy("column_name", "level")
             .agg(F.count(F.lit(1)).alias("n"), F.avg("_t").alias("target_mean")))

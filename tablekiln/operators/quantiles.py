@@ -28,7 +28,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..core import broadcast_if_small, col, materialize
+from ..core import broadcast_if_small, col, materialize, melt
 
 DEFAULT_LIMIT = 100_000
 DEFAULT_ACCURACY = 10_000
@@ -213,8 +213,7 @@ def column_quantiles(df: DataFrame, columns, probs, **kw) -> DataFrame:
     columns = list(columns)
     if not columns:
         return df.sparkSession.createDataFrame([], "column_name string, p double, value double")
-    long = df.select(*[col(c).cast("double").alias(c) for c in columns]).unpivot(
-        [], columns, "column_name", "value")
+    long = melt(df, columns, "double")
     return exact_quantiles(long, "value", probs, by=["column_name"], **kw)
 
 
@@ -231,8 +230,7 @@ def approx_quantiles(df: DataFrame, columns, probs, accuracy: int = DEFAULT_ACCU
     """Quantiles from one sketch pass: each answer is a value of the column
     whose rank is within ``n / accuracy`` of the wanted one."""
     columns = list(columns)
-    long = df.select(*[col(c).cast("double").alias(c) for c in columns]).unpivot(
-        [], columns, "column_name", "value").where(
+    long = melt(df, columns, "double").where(
         F.col("value").isNotNull() & ~F.isnan("value"))
     probs = [float(p) for p in probs]
     est = long.groupBy("column_name").agg(
