@@ -245,3 +245,251 @@ def encoding_prep(spark, base_dir, out_dir: str | None = None) -> DataFrame:
     target = out_dir or fresh_path(spark, "loan_encoding_prep")
     out.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# jobs above return; the test suite compares each job with its statement.
+
+LOAN_TEXT_COLUMNS = ("NAME_CONTRACT_TYPE, CODE_GENDER, FLAG_OWN_CAR, FLAG_OWN_REALTY, NAME_INCOME_TYPE, "
+                     "NAME_EDUCATION_TYPE, OCCUPATION_TYPE, WEEKDAY_APPR_PROCESS_START, ORGANIZATION_TYPE, "
+                     "EMERGENCYSTATE_MODE, FLAG_PHONE_VERIFIED")
+
+# The applications with NaN read as null, a long form of the numeric values,
+# a long form of the text values, and each column's role.
+LOANS_WITH_ROLES_CTE = f"""
+loans AS (
+  SELECT * REPLACE (
+    CASE WHEN isnan(AMT_INCOME_TOTAL) THEN NULL ELSE AMT_INCOME_TOTAL END AS AMT_INCOME_TOTAL,
+    CASE WHEN isnan(AMT_CREDIT) THEN NULL ELSE AMT_CREDIT END AS AMT_CREDIT,
+    CASE WHEN isnan(AMT_ANNUITY) THEN NULL ELSE AMT_ANNUITY END AS AMT_ANNUITY,
+    CASE WHEN isnan(AMT_GOODS_PRICE) THEN NULL ELSE AMT_GOODS_PRICE END AS AMT_GOODS_PRICE,
+    CASE WHEN isnan(REGION_POPULATION_RELATIVE) THEN NULL ELSE REGION_POPULATION_RELATIVE END AS REGION_POPULATION_RELATIVE,
+    CASE WHEN isnan(OWN_CAR_AGE) THEN NULL ELSE OWN_CAR_AGE END AS OWN_CAR_AGE,
+    CASE WHEN isnan(EXT_SOURCE_1) THEN NULL ELSE EXT_SOURCE_1 END AS EXT_SOURCE_1,
+    CASE WHEN isnan(EXT_SOURCE_2) THEN NULL ELSE EXT_SOURCE_2 END AS EXT_SOURCE_2,
+    CASE WHEN isnan(EXT_SOURCE_3) THEN NULL ELSE EXT_SOURCE_3 END AS EXT_SOURCE_3,
+    CASE WHEN isnan(APARTMENTS_AVG) THEN NULL ELSE APARTMENTS_AVG END AS APARTMENTS_AVG,
+    CASE WHEN isnan(OBS_30_CNT_SOCIAL_CIRCLE) THEN NULL ELSE OBS_30_CNT_SOCIAL_CIRCLE END AS OBS_30_CNT_SOCIAL_CIRCLE,
+    CASE WHEN isnan(AMT_REQ_CREDIT_BUREAU_YEAR) THEN NULL ELSE AMT_REQ_CREDIT_BUREAU_YEAR END AS AMT_REQ_CREDIT_BUREAU_YEAR)
+  FROM loan_applications),
+num_long AS (
+  UNPIVOT (SELECT CAST(COLUMNS(* EXCLUDE ({LOAN_TEXT_COLUMNS})) AS DOUBLE) FROM loans)
+  ON COLUMNS(*) INTO NAME column_name VALUE value),
+txt_long AS (
+  UNPIVOT (SELECT {LOAN_TEXT_COLUMNS} FROM loans)
+  ON COLUMNS(*) INTO NAME column_name VALUE value),
+roles AS (
+  SELECT column_name, CASE WHEN count(DISTINCT value) < 10 THEN 'categorical' ELSE 'numeric' END AS role,
+         count(DISTINCT value) AS n_distinct
+  FROM num_long GROUP BY column_name
+  UNION ALL
+  SELECT column_name, CASE WHEN count(DISTINCT value) > 20 THEN 'cardinal' ELSE 'categorical' END,
+         count(DISTINCT value)
+  FROM txt_long GROUP BY column_name),
+numeric_long AS (
+  SELECT n.column_name, n.value FROM num_long n JOIN roles r USING (column_name)
+  WHERE r.role = 'numeric' AND n.column_name <> 'SK_ID_CURR')"""
+
+CAPPED_INCOME_BY_SECTOR_SQL = f"""
+WITH {LOANS_WITH_ROLES_CTE},
+f AS (SELECT quantile_cont(AMT_INCOME_TOTAL, 0.25) AS q1, quantile_cont(AMT_INCOME_TOTAL, 0.75) AS q3 FROM loans),
+lim AS (SELECT q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS up FROM f)
+SELECT ORGANIZATION_TYPE, count(*) AS n_rows,
+       count(*) FILTER (WHERE AMT_INCOME_TOTAL < lo OR AMT_INCOME_TOTAL > up) AS n_outliers,
+       avg(CASE WHEN AMT_INCOME_TOTAL < lo THEN lo WHEN AMT_INCOME_TOTAL > up THEN up
+                ELSE AMT_INCOME_TOTAL END) AS capped_mean
+FROM loans, lim GROUP BY ORGANIZATION_TYPE"""
+
+COLUMN_ROLES_SQL = f"""
+WITH {LOANS_WITH_ROLES_CTE}
+SELECT c.column_name, CASE WHEN c.data_type = 'BIGINT' THEN 'bigint' WHEN c.data_type = 'DOUBLE' THEN 'double'
+                           ELSE 'string' END AS data_type,
+       r.n_distinct, r.role, (r.role = 'categorical' AND c.data_type <> 'VARCHAR') AS numeric_but_categorical
+FROM duckdb_columns() c JOIN roles r USING (column_name)
+WHERE c.table_name = 'loan_applications'"""
+
+OUTLIER_FENCES_SQL = f"""
+WITH {LOANS_WITH_ROLES_CTE},
+q AS (SELECT column_name, 0.25 AS q1, 0.75 AS q3, quantile_cont(value, 0.25) AS a, quantile_cont(value, 0.75) AS b
+      FROM numeric_long GROUP BY column_name
+      UNION ALL
+      SELECT column_name, 0.05, 0.95, quantile_cont(value, 0.05), quantile_cont(value, 0.95)
+      FROM numeric_long GROUP BY column_name)
+SELECT column_name, q1, q3, a - 1.5 * (b - a) AS low_limit, b + 1.5 * (b - a) AS up_limit FROM q"""
+
+OUTLIER_CHECK_SQL = f"""
+WITH {LOANS_WITH_ROLES_CTE},
+q AS (SELECT column_name, quantile_cont(value, 0.25) AS a, quantile_cont(value, 0.75) AS b
+      FROM numeric_long GROUP BY column_name),
+lim AS (SELECT column_name, a - 1.5 * (b - a) AS lo, b + 1.5 * (b - a) AS up FROM q)
+SELECT column_name, count(*) FILTER (WHERE value < lo) AS n_low, count(*) FILTER (WHERE value > up) AS n_high,
+       count(*) FILTER (WHERE value < lo OR value > up) > 0 AS has_outliers
+FROM numeric_long JOIN lim USING (column_name) GROUP BY column_name"""
+
+OUTLIER_CAPPING_SQL = f"""
+WITH {LOANS_WITH_ROLES_CTE},
+q AS (SELECT column_name, quantile_cont(value, 0.25) AS a, quantile_cont(value, 0.75) AS b
+      FROM numeric_long GROUP BY column_name),
+lim AS (SELECT column_name, a - 1.5 * (b - a) AS lo, b + 1.5 * (b - a) AS up FROM q)
+SELECT column_name, lo AS low_limit, up AS up_limit, count(*) FILTER (WHERE value < lo) AS n_low,
+       count(*) FILTER (WHERE value > up) AS n_high
+FROM numeric_long JOIN lim USING (column_name) GROUP BY column_name, lo, up"""
+
+NUMERIC_SUMMARY_SQL = f"""
+WITH {LOANS_WITH_ROLES_CTE}
+SELECT column_name, count(*) AS n, avg(value) AS mean, stddev_samp(value) AS std, min(value) AS min,
+       quantile_cont(value, 0.05) AS p05, quantile_cont(value, 0.10) AS p10, quantile_cont(value, 0.20) AS p20,
+       quantile_cont(value, 0.30) AS p30, quantile_cont(value, 0.40) AS p40, quantile_cont(value, 0.50) AS p50,
+       quantile_cont(value, 0.60) AS p60, quantile_cont(value, 0.70) AS p70, quantile_cont(value, 0.80) AS p80,
+       quantile_cont(value, 0.90) AS p90, quantile_cont(value, 0.95) AS p95, quantile_cont(value, 0.99) AS p99,
+       max(value) AS max
+FROM numeric_long GROUP BY column_name"""
+
+QUANTILE_TABLE_SQL = f"""
+WITH {LOANS_WITH_ROLES_CTE},
+cols AS (SELECT column_name FROM duckdb_columns() WHERE table_name = 'loan_applications'
+         AND data_type IN ('BIGINT', 'DOUBLE')),
+q AS (SELECT column_name, quantile_cont(value, [0.05, 0.25, 0.5, 0.75, 0.95, 0.99]) AS qs
+      FROM num_long GROUP BY column_name),
+ps AS (SELECT unnest([0.05, 0.25, 0.5, 0.75, 0.95, 0.99]) AS p, unnest(range(1, 7)) AS i)
+SELECT c.column_name, ps.p, q.qs[ps.i] AS value
+FROM cols c CROSS JOIN ps LEFT JOIN q USING (column_name)"""
+
+HISTOGRAM_SQL = f"""
+WITH {LOANS_WITH_ROLES_CTE},
+r AS (SELECT column_name, min(value) AS mn, max(value) AS mx FROM numeric_long GROUP BY column_name),
+g AS (SELECT column_name, CASE WHEN mn = mx THEN mn - 0.5 ELSE mn END AS lo,
+             CASE WHEN mn = mx THEN mx + 0.5 ELSE mx END AS hi FROM r),
+w AS (SELECT column_name, lo, (hi - lo) / 20 AS w FROM g),
+b AS (SELECT column_name, lo, w, unnest(range(20)) AS bin FROM w),
+e AS (SELECT column_name, bin, lo + bin * w AS lower, lo + (bin + 1) * w AS upper FROM b)
+SELECT e.column_name, CAST(e.bin AS INTEGER) AS bin, e.lower, e.upper,
+       count(n.value) AS n
+FROM e LEFT JOIN numeric_long n
+  ON n.column_name = e.column_name AND n.value >= e.lower
+ AND (n.value < e.upper OR (e.bin = 19 AND n.value <= e.upper))
+GROUP BY e.column_name, e.bin, e.lower, e.upper"""
+
+CATEGORY_SUMMARY_SQL = f"""
+WITH {LOANS_WITH_ROLES_CTE},
+lv AS (SELECT column_name, CAST(CASE WHEN value = floor(value) AND column_name IN (
+                 SELECT column_name FROM duckdb_columns() WHERE table_name = 'loan_applications'
+                 AND data_type = 'BIGINT') THEN CAST(CAST(value AS BIGINT) AS VARCHAR)
+                 ELSE CAST(value AS VARCHAR) END AS VARCHAR) AS level
+       FROM num_long
+       UNION ALL SELECT column_name, value FROM txt_long)
+SELECT column_name, level, count(*) AS n, 100.0 * count(*) / (SELECT count(*) FROM loans) AS pct
+FROM lv JOIN roles USING (column_name) WHERE role = 'categorical'
+GROUP BY column_name, level"""
+
+RARE_LEVEL_REPORT_SQL = f"""
+WITH {LOANS_WITH_ROLES_CTE},
+rows_ AS (SELECT row_number() OVER () AS rid, * FROM loans),
+lv AS (UNPIVOT (SELECT rid, TARGET, CAST(COLUMNS(* EXCLUDE (rid, TARGET)) AS VARCHAR) FROM rows_)
+       ON COLUMNS(* EXCLUDE (rid, TARGET)) INTO NAME column_name VALUE level),
+cat AS (SELECT column_name FROM roles WHERE role = 'categorical' AND column_name <> 'TARGET'),
+s AS (SELECT column_name, level, count(*) AS n, avg(TARGET) AS target_mean
+      FROM lv JOIN cat USING (column_name) GROUP BY column_name, level)
+SELECT column_name, count(*) OVER (PARTITION BY column_name) AS n_levels, level, n,
+       n / (SELECT count(*) FROM loans) AS ratio, target_mean
+FROM s"""
+
+MISSING_REPORT_SQL = f"""
+WITH {LOANS_WITH_ROLES_CTE},
+nulls AS (UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM loans) ON COLUMNS(*)
+          INTO NAME column_name VALUE n_missing),
+pos AS (SELECT column_name, column_index FROM duckdb_columns() WHERE table_name = 'loan_applications')
+SELECT column_name, n_missing,
+       round_even(100.0 * n_missing / (SELECT count(*) FROM loans), 2) AS pct_missing,
+       CAST(row_number() OVER (ORDER BY n_missing DESC, column_index) AS INTEGER) AS rank
+FROM nulls JOIN pos USING (column_name) WHERE n_missing > 0"""
+
+MISSING_PATTERNS_SQL = f"""
+WITH {LOANS_WITH_ROLES_CTE},
+rows_ AS (SELECT row_number() OVER () AS rid, * FROM loans),
+flags AS (UNPIVOT (SELECT rid, CAST(COLUMNS(* EXCLUDE (rid)) IS NULL AS INTEGER) FROM rows_)
+          ON COLUMNS(* EXCLUDE (rid)) INTO NAME column_name VALUE is_null),
+pos AS (SELECT column_name, column_index FROM duckdb_columns() WHERE table_name = 'loan_applications'),
+per_row AS (SELECT rid, coalesce(string_agg(CASE WHEN is_null = 1 THEN column_name END, ',' ORDER BY column_index), '')
+                   AS pattern, CAST(sum(is_null) AS INTEGER) AS n_missing_columns
+            FROM flags JOIN pos USING (column_name) GROUP BY rid)
+SELECT pattern, n_missing_columns, count(*) AS n_rows FROM per_row GROUP BY pattern, n_missing_columns"""
+
+TOP_INCOMES_SQL = """
+WITH d AS (SELECT DISTINCT SK_ID_CURR, AMT_INCOME_TOTAL, ORGANIZATION_TYPE FROM loan_applications)
+SELECT CAST(row_number() OVER (ORDER BY AMT_INCOME_TOTAL DESC, SK_ID_CURR) AS INTEGER) AS rank,
+       SK_ID_CURR, AMT_INCOME_TOTAL, ORGANIZATION_TYPE
+FROM d ORDER BY AMT_INCOME_TOTAL DESC, SK_ID_CURR LIMIT 100"""
+
+SCALE_MINMAX_SQL = f"""
+WITH {LOANS_WITH_ROLES_CTE},
+s AS (SELECT min(AMT_INCOME_TOTAL) a1, max(AMT_INCOME_TOTAL) b1, min(AMT_CREDIT) a2, max(AMT_CREDIT) b2,
+             min(AMT_ANNUITY) a3, max(AMT_ANNUITY) b3, min(EXT_SOURCE_2) a4, max(EXT_SOURCE_2) b4 FROM loans)
+SELECT SK_ID_CURR,
+  (AMT_INCOME_TOTAL - a1) / CASE WHEN b1 = a1 THEN 1 ELSE b1 - a1 END AS AMT_INCOME_TOTAL,
+  (AMT_CREDIT - a2) / CASE WHEN b2 = a2 THEN 1 ELSE b2 - a2 END AS AMT_CREDIT,
+  (AMT_ANNUITY - a3) / CASE WHEN b3 = a3 THEN 1 ELSE b3 - a3 END AS AMT_ANNUITY,
+  (EXT_SOURCE_2 - a4) / CASE WHEN b4 = a4 THEN 1 ELSE b4 - a4 END AS EXT_SOURCE_2
+FROM loans, s"""
+
+SCALE_ROBUST_SQL = f"""
+WITH {LOANS_WITH_ROLES_CTE},
+s AS (SELECT
+  quantile_cont(AMT_INCOME_TOTAL, 0.5) m1, quantile_cont(AMT_INCOME_TOTAL, 0.75) - quantile_cont(AMT_INCOME_TOTAL, 0.25) i1,
+  quantile_cont(AMT_CREDIT, 0.5) m2, quantile_cont(AMT_CREDIT, 0.75) - quantile_cont(AMT_CREDIT, 0.25) i2,
+  quantile_cont(AMT_ANNUITY, 0.5) m3, quantile_cont(AMT_ANNUITY, 0.75) - quantile_cont(AMT_ANNUITY, 0.25) i3,
+  quantile_cont(EXT_SOURCE_2, 0.5) m4, quantile_cont(EXT_SOURCE_2, 0.75) - quantile_cont(EXT_SOURCE_2, 0.25) i4
+  FROM loans)
+SELECT SK_ID_CURR,
+  (AMT_INCOME_TOTAL - m1) / CASE WHEN i1 = 0 THEN 1 ELSE i1 END AS AMT_INCOME_TOTAL,
+  (AMT_CREDIT - m2) / CASE WHEN i2 = 0 THEN 1 ELSE i2 END AS AMT_CREDIT,
+  (AMT_ANNUITY - m3) / CASE WHEN i3 = 0 THEN 1 ELSE i3 END AS AMT_ANNUITY,
+  (EXT_SOURCE_2 - m4) / CASE WHEN i4 = 0 THEN 1 ELSE i4 END AS EXT_SOURCE_2
+FROM loans, s"""
+
+QUANTILE_BINS_SQL = f"""
+WITH {LOANS_WITH_ROLES_CTE},
+e AS (SELECT quantile_cont(AMT_CREDIT, [0.0, 0.2, 0.4, 0.6, 0.8, 1.0]) AS q FROM loans)
+SELECT SK_ID_CURR, AMT_CREDIT,
+  CAST(CASE WHEN AMT_CREDIT >= q[1] AND AMT_CREDIT <= q[2] THEN 0 WHEN AMT_CREDIT <= q[3] THEN 1
+            WHEN AMT_CREDIT <= q[4] THEN 2 WHEN AMT_CREDIT <= q[5] THEN 3
+            WHEN AMT_CREDIT <= q[6] THEN 4 END AS INTEGER) AS credit_bin
+FROM loans, e"""
+
+SCORE_GROUP_MEDIAN_FILL_SQL = f"""
+WITH {LOANS_WITH_ROLES_CTE},
+m AS (SELECT ORGANIZATION_TYPE, median(EXT_SOURCE_3) AS med FROM loans
+      WHERE ORGANIZATION_TYPE IS NOT NULL GROUP BY ORGANIZATION_TYPE)
+SELECT SK_ID_CURR, ORGANIZATION_TYPE, coalesce(EXT_SOURCE_3, med) AS EXT_SOURCE_3
+FROM loans LEFT JOIN m USING (ORGANIZATION_TYPE)"""
+
+BINARY_COLUMNS_SQL = f"""
+WITH {LOANS_WITH_ROLES_CTE}
+SELECT column_name, min(value) AS level_a, max(value) AS level_b
+FROM txt_long GROUP BY column_name HAVING count(DISTINCT value) = 2"""
+
+ONE_HOT_CANDIDATES_SQL = f"""
+WITH {LOANS_WITH_ROLES_CTE}
+SELECT c.column_name, CASE WHEN c.data_type = 'BIGINT' THEN 'bigint' WHEN c.data_type = 'DOUBLE' THEN 'double'
+                           ELSE 'string' END AS data_type, r.n_distinct
+FROM duckdb_columns() c JOIN roles r USING (column_name)
+WHERE c.table_name = 'loan_applications' AND r.n_distinct > 2 AND r.n_distinct <= 10"""
+
+NEAR_CONSTANT_COLUMNS_SQL = f"""
+WITH {LOANS_WITH_ROLES_CTE},
+lv AS (SELECT column_name, CAST(CAST(value AS BIGINT) AS VARCHAR) AS level FROM num_long
+       WHERE column_name IN (SELECT column_name FROM duckdb_columns()
+                             WHERE table_name = 'loan_applications' AND data_type = 'BIGINT')
+       UNION ALL
+       SELECT column_name, CAST(value AS VARCHAR) FROM num_long
+       WHERE column_name IN (SELECT column_name FROM duckdb_columns()
+                             WHERE table_name = 'loan_applications' AND data_type = 'DOUBLE')
+       UNION ALL SELECT column_name, value FROM txt_long),
+c AS (SELECT column_name, level, count(*) AS n FROM lv JOIN roles USING (column_name)
+      WHERE role = 'categorical' GROUP BY column_name, level),
+two AS (SELECT column_name FROM c GROUP BY column_name HAVING count(*) = 2),
+m AS (SELECT column_name, arg_min(level, (n, level)) AS minority_level, min(n) AS n
+      FROM c JOIN two USING (column_name) GROUP BY column_name)
+SELECT column_name, minority_level, n / (SELECT count(*) FROM loans) AS minority_share
+FROM m WHERE n / (SELECT count(*) FROM loans) < 0.01"""
