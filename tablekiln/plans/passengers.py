@@ -228,3 +228,199 @@ def knn_age_fill(spark, base_dir, k: int = 5) -> DataFrame:
     filled = neighbours.knn_impute(scaled, KEY, "Age", feats, k)
     rows = df.where(col("Age").isNull()).select(KEY, "Age")
     return rows.join(filled, KEY, "left").select(KEY, "Age", F.col("filled").alias("age_imputed_knn"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# jobs above return; the test suite compares each job with its statement.
+
+# Unicode white space (Java's \p{IsWhite_Space}) as an RE2 character class.
+UNICODE_SPACE = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
+
+PASSENGERS_CTE = """
+p AS (SELECT * REPLACE (CASE WHEN isnan(Age) THEN NULL ELSE Age END AS Age,
+                        CASE WHEN isnan(Fare) THEN NULL ELSE Fare END AS Fare)
+      FROM passengers)"""
+
+NAME_FEATURES_SQL = f"""
+WITH {PASSENGERS_CTE}
+SELECT PassengerId, CAST(length(Name) AS INTEGER) AS NEW_NAME_COUNT,
+       CAST(len(string_split(Name, ' ')) AS INTEGER) AS NEW_NAME_WORD_COUNT,
+       CAST(len(list_filter(regexp_split_to_array(Name, '{UNICODE_SPACE}'), lambda t: starts_with(t, 'Dr')))
+            AS INTEGER) AS NEW_NAME_DR,
+       CASE WHEN regexp_matches(Name, ' ([A-Za-z]+)\\.') THEN regexp_extract(Name, ' ([A-Za-z]+)\\.', 1) END
+            AS NEW_TITLE
+FROM p"""
+
+FAMILY_FEATURES_SQL = f"""
+WITH {PASSENGERS_CTE}
+SELECT PassengerId, CAST(Cabin IS NOT NULL AS INTEGER) AS NEW_CABIN_BOOL,
+       SibSp + Parch + 1 AS NEW_FAMILY_SIZE, Age * Pclass AS NEW_AGE_PCLASS,
+       CASE WHEN SibSp + Parch = 0 THEN 'YES' WHEN SibSp + Parch > 0 THEN 'NO' END AS NEW_IS_ALONE
+FROM p"""
+
+AGE_BANDS_SQL = f"""
+WITH {PASSENGERS_CTE}
+SELECT PassengerId,
+       CASE WHEN Age < 18 THEN 'young' WHEN Age < 56 THEN 'mature' WHEN Age >= 56 THEN 'senior' END
+            AS NEW_AGE_CAT,
+       CASE WHEN Sex IN ('male', 'female') THEN
+            CASE WHEN Age <= 21 THEN 'young' WHEN Age < 50 THEN 'mature' WHEN Age >= 50 THEN 'senior' END
+            || Sex END AS NEW_SEX_CAT
+FROM p"""
+
+TITLE_SUMMARY_SQL = f"""
+WITH {PASSENGERS_CTE},
+t AS (SELECT *, CASE WHEN regexp_matches(Name, ' ([A-Za-z]+)\\.')
+                     THEN regexp_extract(Name, ' ([A-Za-z]+)\\.', 1) END AS NEW_TITLE FROM p)
+SELECT NEW_TITLE, count(*) AS n, avg(Survived) AS survival_mean, count(Age) AS age_count,
+       avg(Age) AS age_mean
+FROM t WHERE NEW_TITLE IS NOT NULL GROUP BY NEW_TITLE"""
+
+
+def _ztest_sql(cond: str, names) -> str:
+    n1, s1, n2, s2 = names
+    return f"""
+WITH {PASSENGERS_CTE},
+g AS (SELECT count(*) FILTER (WHERE {cond}) AS {n1},
+             CAST(coalesce(sum(Survived) FILTER (WHERE {cond}), 0) AS BIGINT) AS {s1},
+             count(*) FILTER (WHERE NOT coalesce({cond}, false)) AS {n2},
+             CAST(coalesce(sum(Survived) FILTER (WHERE NOT coalesce({cond}, false)), 0) AS BIGINT) AS {s2}
+      FROM p),
+z AS (SELECT *, CASE WHEN {n1} > 0 AND {n2} > 0 AND ({s1} + {s2}) > 0 AND ({s1} + {s2}) < ({n1} + {n2})
+                THEN ({s1} / {n1} - {s2} / {n2}) /
+                     sqrt((({s1} + {s2}) / ({n1} + {n2})) * (1 - ({s1} + {s2}) / ({n1} + {n2}))
+                          * (1.0 / {n1} + 1.0 / {n2})) END AS z FROM g),
+t AS (SELECT *, 1.0 / (1.0 + 0.3275911 * abs(z) / sqrt(2)) AS t FROM z)
+SELECT {n1}, {s1}, {n2}, {s2}, z,
+       t * (0.254829592 + t * (-0.284496736 + t * (1.421413741 + t * (-1.453152027 + t * 1.061405429))))
+         * exp(-(abs(z) / sqrt(2)) * (abs(z) / sqrt(2))) AS p_value
+FROM t"""
+
+
+ALONE_ZTEST_SQL = _ztest_sql("SibSp + Parch = 0", ("n_alone", "survived_alone", "n_family", "survived_family"))
+CABIN_ZTEST_SQL = _ztest_sql("Cabin IS NOT NULL", ("n_with", "survived_with", "n_without", "survived_without"))
+
+NULL_COUNTS_SQL = f"""
+WITH {PASSENGERS_CTE},
+m AS (UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM p) ON COLUMNS(*) INTO NAME column_name VALUE n_missing)
+SELECT column_name, n_missing, (SELECT count(*) FROM p) - n_missing AS n_present, n_missing > 0 AS any_missing
+FROM m"""
+
+INCOMPLETE_ROWS_SQL = f"""
+WITH {PASSENGERS_CTE}
+SELECT * FROM p WHERE PassengerId IS NULL OR Survived IS NULL OR Pclass IS NULL OR Name IS NULL OR Sex IS NULL
+   OR Age IS NULL OR SibSp IS NULL OR Parch IS NULL OR Ticket IS NULL OR Fare IS NULL OR Cabin IS NULL
+   OR Embarked IS NULL"""
+
+COMPLETE_ROWS_SQL = f"""
+WITH {PASSENGERS_CTE}
+SELECT * FROM p WHERE NOT (PassengerId IS NULL OR Survived IS NULL OR Pclass IS NULL OR Name IS NULL
+   OR Sex IS NULL OR Age IS NULL OR SibSp IS NULL OR Parch IS NULL OR Ticket IS NULL OR Fare IS NULL
+   OR Cabin IS NULL OR Embarked IS NULL)"""
+
+MISSING_FLAGS_SQL = f"""
+WITH {PASSENGERS_CTE}
+SELECT PassengerId, CAST(Age IS NULL AS INTEGER) AS Age_NA_FLAG, CAST(Cabin IS NULL AS INTEGER) AS Cabin_NA_FLAG,
+       CAST(Embarked IS NULL AS INTEGER) AS Embarked_NA_FLAG
+FROM p"""
+
+MISSING_VS_TARGET_SQL = f"""
+WITH {PASSENGERS_CTE},
+rows_ AS (SELECT Survived AS _t, * EXCLUDE (Survived), Survived FROM p),
+f AS (UNPIVOT (SELECT _t, CAST(COLUMNS(* EXCLUDE (_t)) IS NULL AS INTEGER) FROM rows_)
+      ON COLUMNS(* EXCLUDE (_t)) INTO NAME column_name VALUE flag),
+incomplete AS (SELECT column_name FROM f GROUP BY column_name HAVING max(flag) = 1)
+SELECT column_name, flag, avg(_t) AS target_mean, count(*) AS n
+FROM f JOIN incomplete USING (column_name) GROUP BY column_name, flag"""
+
+IMPUTE_MEAN_SQL = f"""
+WITH {PASSENGERS_CTE}
+SELECT PassengerId, coalesce(Age, (SELECT avg(Age) FROM p)) AS Age FROM p"""
+
+IMPUTE_MODE_SQL = f"""
+WITH {PASSENGERS_CTE},
+ms AS (SELECT (SELECT Sex FROM p WHERE Sex IS NOT NULL GROUP BY Sex ORDER BY count(*) DESC, Sex LIMIT 1) AS s,
+              (SELECT Embarked FROM p WHERE Embarked IS NOT NULL GROUP BY Embarked
+               ORDER BY count(*) DESC, Embarked LIMIT 1) AS e)
+SELECT PassengerId, coalesce(Sex, s) AS Sex, coalesce(Embarked, e) AS Embarked FROM p, ms"""
+
+AGE_BY_SEX_MEAN_SQL = f"""
+WITH {PASSENGERS_CTE},
+m AS (SELECT Sex, avg(Age) AS fill FROM p WHERE Sex IS NOT NULL GROUP BY Sex)
+SELECT PassengerId, Sex, coalesce(Age, fill) AS Age FROM p LEFT JOIN m USING (Sex)"""
+
+AGE_BY_TITLE_MEDIAN_SQL = f"""
+WITH {PASSENGERS_CTE},
+t AS (SELECT PassengerId, CASE WHEN regexp_matches(Name, ' ([A-Za-z]+)\\.')
+                          THEN regexp_extract(Name, ' ([A-Za-z]+)\\.', 1) END AS title, Age FROM p),
+m AS (SELECT title, median(Age) AS fill FROM t WHERE title IS NOT NULL GROUP BY title)
+SELECT PassengerId, title, coalesce(Age, fill) AS Age FROM t LEFT JOIN m USING (title)"""
+
+LABEL_ENCODE_SQL = f"""
+WITH {PASSENGERS_CTE},
+s AS (SELECT Sex AS level, CAST(row_number() OVER (ORDER BY Sex) - 1 AS INTEGER) AS code
+      FROM (SELECT DISTINCT Sex FROM p WHERE Sex IS NOT NULL)),
+e AS (SELECT Embarked AS level, CAST(row_number() OVER (ORDER BY Embarked) - 1 AS INTEGER) AS code
+      FROM (SELECT DISTINCT Embarked FROM p WHERE Embarked IS NOT NULL))
+SELECT PassengerId,
+       CASE WHEN p.Sex IS NULL THEN CAST((SELECT count(*) FROM s) AS INTEGER) ELSE s.code END AS Sex_code,
+       CASE WHEN p.Embarked IS NULL THEN CAST((SELECT count(*) FROM e) AS INTEGER) ELSE e.code END AS Embarked_code
+FROM p LEFT JOIN s ON p.Sex = s.level LEFT JOIN e ON p.Embarked = e.level"""
+
+LABEL_ROUNDTRIP_SQL = f"""
+WITH {PASSENGERS_CTE},
+s AS (SELECT Sex AS level, CAST(row_number() OVER (ORDER BY Sex) - 1 AS INTEGER) AS code
+      FROM (SELECT DISTINCT Sex FROM p WHERE Sex IS NOT NULL)),
+e AS (SELECT Embarked AS level, CAST(row_number() OVER (ORDER BY Embarked) - 1 AS INTEGER) AS code
+      FROM (SELECT DISTINCT Embarked FROM p WHERE Embarked IS NOT NULL))
+SELECT PassengerId, p.Sex,
+       CASE WHEN p.Sex IS NULL THEN CAST((SELECT count(*) FROM s) AS INTEGER) ELSE s.code END AS Sex_code,
+       p.Sex AS Sex_decoded, p.Embarked,
+       CASE WHEN p.Embarked IS NULL THEN CAST((SELECT count(*) FROM e) AS INTEGER) ELSE e.code END AS Embarked_code,
+       p.Embarked AS Embarked_decoded
+FROM p LEFT JOIN s ON p.Sex = s.level LEFT JOIN e ON p.Embarked = e.level"""
+
+ONE_HOT_SQL = f"""
+WITH {PASSENGERS_CTE}
+SELECT PassengerId, CAST(coalesce(Embarked = 'Q', false) AS INTEGER) AS Embarked_Q,
+       CAST(coalesce(Embarked = 'S', false) AS INTEGER) AS Embarked_S,
+       CAST(coalesce(Pclass = 2, false) AS INTEGER) AS Pclass_2,
+       CAST(coalesce(Pclass = 3, false) AS INTEGER) AS Pclass_3
+FROM p"""
+
+DISTINCT_COUNTS_SQL = f"""
+WITH {PASSENGERS_CTE},
+d AS (UNPIVOT (SELECT count(DISTINCT COLUMNS(*)) FROM p) ON COLUMNS(*) INTO NAME column_name VALUE n_distinct),
+m AS (UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM p) ON COLUMNS(*) INTO NAME column_name VALUE n_missing)
+SELECT column_name, n_distinct, n_distinct + CAST(n_missing > 0 AS BIGINT) AS n_distinct_with_null
+FROM d JOIN m USING (column_name)"""
+
+GROUP_SURVIVAL_SQL = f"""
+WITH {PASSENGERS_CTE}
+SELECT Pclass, Sex, count(*) AS n, avg(Survived) AS survival_rate, avg(Age) AS age_mean, count(Age) AS age_count
+FROM p WHERE Pclass IS NOT NULL AND Sex IS NOT NULL GROUP BY Pclass, Sex"""
+
+BOXPLOT_STATS_SQL = f"""
+WITH {PASSENGERS_CTE},
+l AS (SELECT 'Age' AS column_name, Age AS v FROM p WHERE Age IS NOT NULL
+      UNION ALL SELECT 'Fare', Fare FROM p WHERE Fare IS NOT NULL),
+q AS (SELECT column_name, count(*) AS n, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
+             quantile_cont(v, 0.75) AS q3 FROM l GROUP BY column_name)
+SELECT q.column_name, q.n, q1, median, q3, q3 - q1 AS iqr,
+       min(v) FILTER (WHERE v >= q1 - 1.5 * (q3 - q1)) AS lower_whisker,
+       max(v) FILTER (WHERE v <= q3 + 1.5 * (q3 - q1)) AS upper_whisker,
+       count(*) FILTER (WHERE v < q1 - 1.5 * (q3 - q1) OR v > q3 + 1.5 * (q3 - q1)) AS n_beyond
+FROM q JOIN l USING (column_name) GROUP BY q.column_name, q.n, q1, median, q3"""
+
+HEAD_TAIL_SQL = """
+(SELECT 'head' AS position, * FROM passengers ORDER BY PassengerId LIMIT 5)
+UNION ALL
+(SELECT 'tail' AS position, * FROM passengers ORDER BY PassengerId DESC LIMIT 5)"""
+
+OUTLIER_ROWS_SQL = f"""
+WITH {PASSENGERS_CTE},
+q AS (SELECT quantile_cont(Fare, 0.25) AS a, quantile_cont(Fare, 0.75) AS b FROM p),
+f AS (SELECT a - 1.5 * (b - a) AS lo, b + 1.5 * (b - a) AS up FROM q)
+SELECT PassengerId, Fare, CASE WHEN Fare < lo THEN 'low' ELSE 'high' END AS side
+FROM p, f WHERE Fare < lo OR Fare > up"""

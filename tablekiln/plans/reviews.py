@@ -27,6 +27,16 @@ def reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, TABLE)
 
 
+def first_delivery(df: DataFrame) -> DataFrame:
+    """One row per review id: the earliest delivered copy (ties broken by the
+    remaining columns). A struct minimum aggregates map-side, so a review id
+    delivered many times never gathers its copies in one task."""
+    rest = [c for c in df.columns if c not in (KEY, "ingested_at")]
+    first = F.min(F.struct("ingested_at", *rest)).alias("_first")
+    return df.groupBy(KEY).agg(first).select(KEY, *[F.col(f"_first.{c}").alias(c) for c in ["ingested_at"] + rest]) \
+        .select(*df.columns)
+
+
 def with_review_time(df: DataFrame) -> DataFrame:
     return df.withColumn("review_time", dates.parse_timestamp(col("Timestamp")))
 
@@ -54,16 +64,40 @@ def review_date_features(spark, base_dir, out_dir: str | None = None,
     feed = reviews(spark, base_dir)
     good, bad = split_valid(feed)
     bad.write.mode("errorifexists").parquet(f"{target}/quarantine")
-    feats = date_features(good.dropDuplicates([KEY]), as_of)
+    feats = date_features(first_delivery(good.drop("review_time")).transform(with_review_time), as_of)
     feats.write.mode("errorifexists").parquet(f"{target}/features")
     return spark.read.parquet(f"{target}/features")
 
 
 def course_rating_summary(spark, base_dir) -> DataFrame:
-    df = reviews(spark, base_dir).dropDuplicates([KEY])
+    df = first_delivery(reviews(spark, base_dir))
     return df.groupBy("course_name").agg(
         F.count(F.lit(1)).alias("n_reviews"),
         F.count("Rating").alias("n_rated"),
         F.avg("Rating").alias("mean_rating"),
         F.avg("Progress").alias("mean_progress"),
         (F.count("comment") / F.count(F.lit(1))).alias("comment_share"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# jobs above return; the test suite compares each job with its statement.
+
+COURSE_RATING_SUMMARY_SQL = """
+WITH d AS (SELECT * FROM course_reviews QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY ingested_at) = 1)
+SELECT course_name, count(*) AS n_reviews, count(Rating) AS n_rated, avg(Rating) AS mean_rating,
+       avg(Progress) AS mean_progress, count(comment) / count(*) AS comment_share
+FROM d GROUP BY course_name"""
+
+REVIEW_DATE_FEATURES_SQL = """
+WITH v AS (SELECT review_id, course_name, ingested_at,
+                  CASE WHEN regexp_full_match(Timestamp, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                       THEN try_strptime(Timestamp, '%Y-%m-%d %H:%M:%S') END AS review_time
+           FROM course_reviews),
+d AS (SELECT * FROM v WHERE review_time IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY ingested_at, course_name, review_time) = 1)
+SELECT review_id, course_name, review_time, CAST(year(review_time) AS INTEGER) AS year,
+       CAST(month(review_time) AS INTEGER) AS month, dayname(review_time) AS day_name,
+       CAST(2025 - year(review_time) AS INTEGER) AS year_diff,
+       CAST(12 * (2025 - year(review_time)) + 1 - month(review_time) AS INTEGER) AS month_diff
+FROM d"""

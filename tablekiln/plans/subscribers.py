@@ -131,3 +131,81 @@ def boosted_trees(spark, base_dir) -> DataFrame:
                                  feats, "label")
     return pred.select(KEY, F.col("label").cast("int").alias("label"),
                        F.col("prediction").cast("int").alias("prediction"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# jobs above return; the test suite compares each job with its statement.
+
+PARSED_TOTAL = "CASE WHEN regexp_full_match(TotalCharges, '-?[0-9]+(\\.[0-9]+)?') THEN CAST(TotalCharges AS DOUBLE) END"
+SERVICE_COUNT = ("(CAST(PhoneService IS NOT DISTINCT FROM 'Yes' AS INTEGER) + "
+                 "CAST(InternetService IS NOT DISTINCT FROM 'Yes' AS INTEGER) + "
+                 "CAST(OnlineSecurity IS NOT DISTINCT FROM 'Yes' AS INTEGER) + "
+                 "CAST(OnlineBackup IS NOT DISTINCT FROM 'Yes' AS INTEGER) + "
+                 "CAST(DeviceProtection IS NOT DISTINCT FROM 'Yes' AS INTEGER) + "
+                 "CAST(TechSupport IS NOT DISTINCT FROM 'Yes' AS INTEGER) + "
+                 "CAST(StreamingTV IS NOT DISTINCT FROM 'Yes' AS INTEGER) + "
+                 "CAST(StreamingMovies IS NOT DISTINCT FROM 'Yes' AS INTEGER))")
+
+SERVICE_FLAGS_SQL = f"""
+SELECT customerID,
+  CASE WHEN tenure >= 0 AND tenure <= 12 THEN '0-1 Year' WHEN tenure > 12 AND tenure <= 24 THEN '1-2 Year'
+       WHEN tenure > 24 AND tenure <= 36 THEN '2-3 Year' WHEN tenure > 36 AND tenure <= 48 THEN '3-4 Year'
+       WHEN tenure > 48 AND tenure <= 60 THEN '4-5 Year' WHEN tenure > 60 AND tenure <= 72 THEN '5-6 Year' END
+    AS NEW_TENURE_YEAR,
+  CAST(coalesce(Contract IN ('One year', 'Two year'), false) AS INTEGER) AS NEW_Engaged,
+  CAST(OnlineBackup IS DISTINCT FROM 'Yes' OR DeviceProtection IS DISTINCT FROM 'Yes'
+       OR TechSupport IS DISTINCT FROM 'Yes' AS INTEGER) AS NEW_noProt,
+  CAST(NOT coalesce(Contract IN ('One year', 'Two year'), false) AND SeniorCitizen IS NOT DISTINCT FROM 0
+       AS INTEGER) AS NEW_Young_Not_Engaged,
+  CAST({SERVICE_COUNT} AS INTEGER) AS NEW_TotalServices,
+  CAST(StreamingTV IS NOT DISTINCT FROM 'Yes' OR StreamingMovies IS NOT DISTINCT FROM 'Yes' AS INTEGER)
+    AS NEW_FLAG_ANY_STREAMING,
+  CAST(coalesce(PaymentMethod IN ('Bank transfer (automatic)', 'Credit card (automatic)'), false) AS INTEGER)
+    AS NEW_FLAG_AutoPayment
+FROM subscribers"""
+
+CHARGE_RATIOS_SQL = f"""
+WITH t AS (SELECT *, coalesce({PARSED_TOTAL}, 0.0) AS tc, {SERVICE_COUNT} AS ns FROM subscribers)
+SELECT customerID,
+  CASE WHEN tenure + 1 <> 0 THEN tc / (tenure + 1) END AS NEW_AVG_Charges,
+  CASE WHEN MonthlyCharges <> 0 AND tenure + 1 <> 0 THEN tc / (tenure + 1) / MonthlyCharges END AS NEW_Increase,
+  CASE WHEN ns + 1 <> 0 THEN MonthlyCharges / (ns + 1) END AS NEW_AVG_Service_Fee
+FROM t"""
+
+TOTAL_CHARGES_FILL_SQL = f"""
+SELECT customerID, tenure, coalesce({PARSED_TOTAL}, 0.0) AS TotalCharges FROM subscribers"""
+
+RULE_METRICS_SQL = """
+WITH c AS (SELECT
+  count(*) FILTER (WHERE Churn IS NOT DISTINCT FROM 'Yes' AND Contract IS NOT DISTINCT FROM 'Month-to-month') AS tp,
+  count(*) FILTER (WHERE Churn IS DISTINCT FROM 'Yes' AND Contract IS NOT DISTINCT FROM 'Month-to-month') AS fp,
+  count(*) FILTER (WHERE Churn IS NOT DISTINCT FROM 'Yes' AND Contract IS DISTINCT FROM 'Month-to-month') AS fn,
+  count(*) FILTER (WHERE Churn IS DISTINCT FROM 'Yes' AND Contract IS DISTINCT FROM 'Month-to-month') AS tn
+  FROM subscribers),
+m AS (SELECT *, (tp + tn) / (tp + fp + fn + tn) AS accuracy,
+             CASE WHEN tp + fp > 0 THEN tp / (tp + fp) END AS precision,
+             CASE WHEN tp + fn > 0 THEN tp / (tp + fn) END AS recall,
+             CASE WHEN tn + fp > 0 THEN tn / (tn + fp) END AS spec FROM c)
+SELECT tp, fp, fn, tn, accuracy, precision, recall,
+       CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) END AS f1,
+       (recall + spec) / 2 AS auc
+FROM m"""
+
+TARGET_CATEGORY_SUMMARY_SQL = """
+WITH l AS (UNPIVOT (SELECT CAST(Churn IS NOT DISTINCT FROM 'Yes' AS INTEGER) AS _t,
+                           CAST(COLUMNS(* EXCLUDE (customerID, TotalCharges, Churn, tenure, MonthlyCharges))
+                                AS VARCHAR) FROM subscribers)
+           ON COLUMNS(* EXCLUDE (_t)) INTO NAME column_name VALUE level)
+SELECT column_name, level, avg(_t) AS target_mean, count(*) AS n,
+       100.0 * count(*) / (SELECT count(*) FROM subscribers) AS pct
+FROM l GROUP BY column_name, level"""
+
+TARGET_CORRELATION_SQL = f"""
+WITH t AS (SELECT CAST(Churn IS NOT DISTINCT FROM 'Yes' AS DOUBLE) AS y, CAST(SeniorCitizen AS DOUBLE) AS SeniorCitizen,
+                  CAST(tenure AS DOUBLE) AS tenure, MonthlyCharges, {PARSED_TOTAL} AS TotalCharges FROM subscribers),
+l AS (UNPIVOT t ON SeniorCitizen, tenure, MonthlyCharges, TotalCharges INTO NAME column_name VALUE x),
+c AS (SELECT column_name, CASE WHEN var_pop(x) > 0 AND var_pop(y) > 0 THEN corr(y, x) END AS corr
+      FROM l GROUP BY column_name)
+SELECT column_name, corr, CAST(row_number() OVER (ORDER BY corr DESC NULLS LAST, column_name) AS INTEGER) AS rank
+FROM c"""
