@@ -111,22 +111,33 @@ def fresh_path(spark: SparkSession, label: str) -> str:
     return f"{work_dir(spark)}/{label}/{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of a small intermediate result by a reliable checkpoint.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def materialize(df: DataFrame, local_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Compute a small intermediate result once and cut its lineage.
 
-    Used for per-group statistics that later steps join back, so a lost
-    executor does not force the whole statistics job to rerun.
+    Results of at most ``local_limit`` rows (per-column or per-group
+    statistics) come back as a local relation: no lineage, no recompute,
+    and Spark broadcasts them in joins. Larger results are written as a
+    reliable checkpoint in the shared working folder, so a lost executor
+    never forces the statistics job to rerun.
     """
+    rows = df.limit(local_limit + 1).collect()
+    if len(rows) <= local_limit:
+        out = df.sparkSession.createDataFrame(rows, df.schema)
+        out._known_rows = len(rows)
+        return out
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
-BROADCAST_ROW_LIMIT = 200_000
-
-
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast a (materialized) side only when its row count is proven small."""
-    return F.broadcast(df) if df.count() <= limit else df
+    n = getattr(df, "_known_rows", None)
+    if n is None:
+        n = df.count()
+    return F.broadcast(df) if n <= limit else df
 
 
 def unique_name(df: DataFrame, base: str) -> str:

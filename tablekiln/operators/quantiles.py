@@ -19,6 +19,9 @@ wanted order statistic is found by bracketing:
 4. the rows inside the final small intervals are gathered, sorted and
    indexed.
 
+When no group holds more than ``limit`` values (8 MB of doubles by default),
+steps 1 to 3 are skipped and each group's values are gathered directly.
+
 Every step is a partial (map-side) aggregation or a filter, so no step moves
 more than the sketches, the counts and the final small brackets.
 """
@@ -30,7 +33,7 @@ from pyspark.sql import functions as F
 
 from ..core import broadcast_if_small, col, materialize, melt
 
-DEFAULT_LIMIT = 100_000
+DEFAULT_LIMIT = 1_000_000
 DEFAULT_ACCURACY = 10_000
 REFINE_GRID = 64
 
@@ -111,6 +114,13 @@ def exact_quantiles(df: DataFrame, value: str, probs, by=(), *,
     """
     by, keys, data = _prepare(df, value, by)
     probs = sorted({float(p) for p in probs})
+    sizes = materialize(data.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")))
+    largest = sizes.agg(F.max("_n")).first()[0]
+    if largest is None:
+        return df.sparkSession.createDataFrame([], data.select(*[F.col(k) for k in by]).schema
+                                               .add("p", "double").add("value", "double"))
+    if largest <= limit:
+        return _direct(data, keys, by, probs)
     eps = 2.0 / accuracy
     sketch_ps = [p + d for p in probs for d in (-eps, 0.0, eps)]
 
@@ -136,6 +146,18 @@ def exact_quantiles(df: DataFrame, value: str, probs, by=(), *,
     return out.select(*[F.col(k) for k in by], "p", value_expr.alias("value"))
 
 
+def _direct(data: DataFrame, keys, by, probs) -> DataFrame:
+    """Quantiles from each group's sorted values, for groups of bounded size."""
+    arr = data.groupBy(*keys).agg(F.array_sort(F.collect_list("_v")).alias("_s"))
+    n = F.size("_s")
+    rn = (n - 1) * F.col("p")
+    lo, hi = F.floor(rn).cast("int"), F.ceil(rn).cast("int")
+    vf, vc = F.element_at("_s", lo + 1), F.element_at("_s", hi + 1)
+    value = F.when(lo == hi, vf).otherwise(vf * (hi - rn) + vc * (rn - lo))
+    return (arr.withColumn("p", F.explode(F.array(*[F.lit(p) for p in probs])))
+            .select(*[F.col(k) for k in by], "p", value.alias("value")))
+
+
 def order_statistic(df: DataFrame, value: str, k: int, n: int, *,
                     limit: int = DEFAULT_LIMIT, accuracy: int = DEFAULT_ACCURACY):
     """The value of 0-based rank ``k`` among the ``n`` non-null values."""

@@ -13,9 +13,16 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """A stored Parquet table ``<base_dir>/<name>.parquet``.
 
     Parquet keeps filters and column selections pushed into the scan, so
-    callers select only what they use.
+    callers select only what they use. A table stored in fewer splits than
+    the cluster has cores (one file with one row group, say) is spread
+    over all cores first; large tables arrive in many splits and are read
+    as they are.
     """
-    return spark.read.parquet(table_path(base_dir, name))
+    df = spark.read.parquet(table_path(base_dir, name))
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
