@@ -91,3 +91,12 @@ def ratio(a: Column, b: Column, offset: float = 0.0) -> Column:
 def product(a: Column, b: Column) -> Column:
     """a * b in double, so large integers cannot overflow."""
     return a.cast("double") * b.cast("double")
+
+
+def sum_feature(columns, constant: float = 0) -> Column:
+    """Sum of columns plus a constant (family size is SibSp + Parch + 1);
+    null when any term is null."""
+    out = F.lit(constant)
+    for c in columns:
+        out = out + c
+    return out

@@ -493,3 +493,30 @@ m AS (SELECT column_name, arg_min(level, (n, level)) AS minority_level, min(n) A
       FROM c JOIN two USING (column_name) GROUP BY column_name)
 SELECT column_name, minority_level, n / (SELECT count(*) FROM loans) AS minority_share
 FROM m WHERE n / (SELECT count(*) FROM loans) < 0.01"""
+
+
+def target_correlation(spark, base_dir) -> DataFrame:
+    """Correlation of each numeric-role column with the default flag,
+    most positive first: which measurements move with repayment trouble."""
+    df = loans(spark, base_dir)
+    return profile.target_correlation(df, col(TARGET), numeric_role_columns(df))
+
+
+def missing_vs_target(spark, base_dir) -> DataFrame:
+    """Default rate and rows where each incomplete column is missing and
+    where it is present: whether a gap itself carries signal."""
+    df = loans(spark, base_dir)
+    incomplete = [r["column_name"] for r in profile.null_counts(df).where("n_missing > 0").collect()]
+    return missing.missing_vs_target(df, col(TARGET), incomplete)
+
+
+TARGET_CORRELATION_SQL = f"""
+WITH {LOANS_WITH_ROLES_CTE},
+rows_ AS (SELECT row_number() OVER () AS rid, * FROM loans),
+l AS (UNPIVOT (SELECT rid, CAST(TARGET AS DOUBLE) AS _y, CAST(COLUMNS(* EXCLUDE (rid, {LOAN_TEXT_COLUMNS})) AS DOUBLE)
+               FROM rows_) ON COLUMNS(* EXCLUDE (rid, _y)) INTO NAME column_name VALUE x),
+c AS (SELECT column_name, CASE WHEN var_pop(x) > 0 AND var_pop(_y) > 0 THEN corr(_y, x) END AS corr
+      FROM l JOIN roles USING (column_name) WHERE role = 'numeric' AND column_name <> 'SK_ID_CURR'
+      GROUP BY column_name)
+SELECT column_name, corr, CAST(row_number() OVER (ORDER BY corr DESC NULLS LAST, column_name) AS INTEGER) AS rank
+FROM c"""

@@ -7,19 +7,30 @@ from pyspark.sql import DataFrame, SparkSession
 from ..core import col, fresh_path, nan_to_null
 from ..operators import outliers
 from ..plans import loan as L
-from ..sources.tables import read_stream
+from ..sources.tables import is_directory, read_stream
 from . import run
 
 CAPPED = ["AMT_INCOME_TOTAL", "AMT_CREDIT", "AMT_ANNUITY"]
 
 
+def fitted_fences(spark: SparkSession, base_dir: str, path: str) -> dict:
+    """The fences of the first run, stored beside the output; a restarted
+    job reuses them instead of refitting on a table that has grown."""
+    if is_directory(spark, path):
+        rows = spark.read.parquet(path).collect()
+        return {r["column_name"]: outliers.Fence(r["low_limit"], r["up_limit"]) for r in rows}
+    fences = outliers.fit_fences(L.loans(spark, base_dir), CAPPED, 0.05, 0.95)
+    outliers.fences_frame(spark, fences, 0.05, 0.95).coalesce(1).write.parquet(path)
+    return fences
+
+
 def capping_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                    files_per_batch: int | None = None) -> DataFrame:
     """Fit 0.05/0.95 fences once on the stored applications, then stream the
     table, drop re-delivered applications (by id, kept in disk-backed state)
     and append the capped rows to ``<out>/capped``."""
     out = out_dir or fresh_path(spark, "loan_stream_capping")
-    fences = outliers.fit_fences(L.loans(spark, base_dir), CAPPED, 0.05, 0.95)
+    fences = fitted_fences(spark, base_dir, f"{out}/fences")
     run.use_disk_state(spark)
     feed = nan_to_null(read_stream(spark, base_dir, L.TABLE, files_per_batch))
     capped = (feed.dropDuplicates([L.KEY])

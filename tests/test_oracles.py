@@ -33,6 +33,7 @@ CASES = [
     (loan.binary_columns, loan.BINARY_COLUMNS_SQL),
     (loan.one_hot_candidates, loan.ONE_HOT_CANDIDATES_SQL),
     (loan.near_constant_columns, loan.NEAR_CONSTANT_COLUMNS_SQL),
+    (loan.target_correlation, loan.TARGET_CORRELATION_SQL),
     (passengers.name_feature_table, passengers.NAME_FEATURES_SQL),
     (passengers.family_feature_table, passengers.FAMILY_FEATURES_SQL),
     (passengers.age_bands, passengers.AGE_BANDS_SQL),
