@@ -255,3 +255,15 @@ def test_roles_partition_columns(spark):
     roles = {r["column_name"]: r["role"] for r in profile.column_roles(df).collect()}
     assert roles == {"id": "numeric", "small": "categorical", "many": "cardinal",
                      "few": "categorical", "x": "numeric"}
+
+
+def test_lof_with_one_point_holding_a_third_of_rows(spark):
+    rng = np.random.default_rng(21)
+    pts = np.round(rng.normal(size=(900, 2)) * [3, 1], 2)
+    pts[:300] = [0.5, 0.25]
+    ids = rng.permutation(900) + 1
+    df = frame(spark, [(int(i), *map(float, p)) for i, p in zip(ids, pts)], "id bigint, a double, b double")
+    got = {r["id"]: r["lof_score"] for r in neighbours.lof_scores(df, "id", ["a", "b"], k=20).collect()}
+    want = brute_lof(pts, ids, 20)
+    assert len(got) == 900
+    assert all(math.isclose(got[i], want[i], rel_tol=1e-9, abs_tol=1e-9) for i in want)
