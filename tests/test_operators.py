@@ -267,3 +267,16 @@ def test_lof_with_one_point_holding_a_third_of_rows(spark):
     want = brute_lof(pts, ids, 20)
     assert len(got) == 900
     assert all(math.isclose(got[i], want[i], rel_tol=1e-9, abs_tol=1e-9) for i in want)
+
+
+def test_neighbours_across_many_partitions_and_cells(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "ROWS_PER_RANGE", 97)
+    monkeypatch.setattr(neighbours, "DEFAULT_CELL", 8)
+    rng = np.random.default_rng(8)
+    pts = np.round(rng.normal(size=(800, 3)) * [10, 1, 0.1], 2)
+    pts[40:60] = pts[3]
+    ids = rng.permutation(800) + 1
+    df = frame(spark, [(int(i), *map(float, p)) for i, p in zip(ids, pts)], "id bigint, a double, b double, c double")
+    got = {r["id"]: r["lof_score"] for r in neighbours.lof_scores(df, "id", ["a", "b", "c"], k=5).collect()}
+    want = brute_lof(pts, ids, 5)
+    assert all(math.isclose(got[i], want[i], rel_tol=1e-9, abs_tol=1e-9) for i in want)
