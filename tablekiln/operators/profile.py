@@ -74,17 +74,7 @@ def distinct_counts(df: DataFrame, columns=None) -> DataFrame:
     """
     columns = list(columns or df.columns)
     clean = nan_to_null(df, columns)
-    fam = _families(clean, columns)
-    parts = []
-    for kind, cols in fam.items():
-        if not cols:
-            continue
-        vt = "string" if kind == "other" else kind
-        long = _long_form(clean, cols, vt).where(F.col("value").isNotNull())
-        parts.append(long.distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("n_distinct")))
-    counts = parts[0]
-    for p in parts[1:]:
-        counts = counts.unionByName(p)
+    counts = _distinct_only(clean, columns)
     nulls = null_counts(clean, columns).select("column_name", "n_missing", "n_rows")
     order = df.sparkSession.createDataFrame(
         [(c, i, type_name(field_type(df, c))) for i, c in enumerate(columns)],
@@ -97,6 +87,21 @@ def distinct_counts(df: DataFrame, columns=None) -> DataFrame:
             .orderBy("_pos"))
 
 
+def _distinct_only(clean: DataFrame, columns) -> DataFrame:
+    """(column_name, n_distinct) for the columns that hold any value."""
+    parts = []
+    for kind, cols in _families(clean, columns).items():
+        if not cols:
+            continue
+        vt = "string" if kind == "other" else kind
+        long = _long_form(clean, cols, vt).where(F.col("value").isNotNull())
+        parts.append(long.distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("n_distinct")))
+    counts = parts[0]
+    for p in parts[1:]:
+        counts = counts.unionByName(p)
+    return counts
+
+
 def approx_distinct_counts(df: DataFrame, columns=None, rsd: float = 0.02) -> DataFrame:
     """HyperLogLog++ distinct estimates per column in one scan; exact for 0
     and for a single distinct value (checked with min = max)."""
@@ -135,11 +140,14 @@ def role_of(dt: T.DataType, n_distinct: int, cat_th: int = CAT_TH, car_th: int =
 def column_roles(df: DataFrame, cat_th: int = CAT_TH, car_th: int = CAR_TH) -> DataFrame:
     """Role of every column: (column_name, data_type, n_distinct, role,
     numeric_but_categorical), in table order."""
-    prof = distinct_counts(df).collect()
+    counts = {r["column_name"]: r["n_distinct"]
+              for r in _distinct_only(nan_to_null(df), df.columns).collect()}
     rows = []
-    for r in prof:
-        role, nbc = role_of(field_type(df, r["column_name"]), r["n_distinct"], cat_th, car_th)
-        rows.append((r["column_name"], r["data_type"], r["n_distinct"], role, nbc))
+    for c in df.columns:
+        dt = field_type(df, c)
+        n = counts.get(c, 0)
+        role, nbc = role_of(dt, n, cat_th, car_th)
+        rows.append((c, type_name(dt), n, role, nbc))
     return df.sparkSession.createDataFrame(
         rows, "column_name string, data_type string, n_distinct bigint, role string, "
               "numeric_but_categorical boolean")
