@@ -520,3 +520,67 @@ c AS (SELECT column_name, CASE WHEN var_pop(x) > 0 AND var_pop(_y) > 0 THEN corr
       GROUP BY column_name)
 SELECT column_name, corr, CAST(row_number() OVER (ORDER BY corr DESC NULLS LAST, column_name) AS INTEGER) AS rank
 FROM c"""
+
+TABLE_OVERVIEW_SQL = f"""
+WITH {LOANS_WITH_ROLES_CTE},
+cols AS (SELECT column_name, column_index,
+                CASE WHEN data_type = 'BIGINT' THEN 'bigint' WHEN data_type = 'DOUBLE' THEN 'double'
+                     ELSE 'string' END AS data_type
+         FROM duckdb_columns() WHERE table_name = 'loan_applications'),
+nulls AS (UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM loans) ON COLUMNS(*)
+          INTO NAME column_name VALUE n_null),
+q AS (SELECT column_name, quantile_cont(value, [0.0, 0.05, 0.5, 0.95, 0.99, 1.0]) AS qs
+      FROM num_long GROUP BY column_name)
+SELECT c.column_name, c.data_type, (SELECT count(*) FROM loans) AS n_rows, n.n_null,
+       q.qs[1] AS q00, q.qs[2] AS q05, q.qs[3] AS q50, q.qs[4] AS q95, q.qs[5] AS q99, q.qs[6] AS q100
+FROM cols c JOIN nulls n USING (column_name) LEFT JOIN q USING (column_name)"""
+
+COLUMN_HEALTH_SQL = f"""
+WITH {LOANS_WITH_ROLES_CTE},
+nulls AS (UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM loans) ON COLUMNS(*)
+          INTO NAME column_name VALUE n_null),
+q AS (SELECT column_name, quantile_cont(value, 0.25) AS a, quantile_cont(value, 0.75) AS b
+      FROM numeric_long GROUP BY column_name),
+o AS (SELECT column_name, count(*) FILTER (WHERE value < a - 1.5 * (b - a) OR value > b + 1.5 * (b - a))
+             AS n_outliers
+      FROM numeric_long JOIN q USING (column_name) GROUP BY column_name)
+SELECT r.column_name, r.role, r.n_distinct, n.n_null,
+       round_even(100.0 * n.n_null / (SELECT count(*) FROM loans), 2) AS null_pct, o.n_outliers
+FROM roles r JOIN nulls n USING (column_name) LEFT JOIN o USING (column_name)"""
+
+MISSING_CORRELATION_SQL = f"""
+WITH {LOANS_WITH_ROLES_CTE},
+rows_ AS (SELECT row_number() OVER () AS rid, * FROM loans),
+flags AS (UNPIVOT (SELECT rid, CAST(COLUMNS(* EXCLUDE (rid)) IS NULL AS DOUBLE) FROM rows_)
+          ON COLUMNS(* EXCLUDE (rid)) INTO NAME column_name VALUE f),
+pos AS (SELECT column_name, column_index FROM duckdb_columns() WHERE table_name = 'loan_applications'),
+partly AS (SELECT column_name FROM flags GROUP BY column_name HAVING min(f) = 0 AND max(f) = 1),
+fl AS (SELECT rid, column_name, column_index, f FROM flags JOIN partly USING (column_name) JOIN pos USING (column_name))
+SELECT a.column_name AS column_a, b.column_name AS column_b, corr(b.f, a.f) AS corr
+FROM fl a JOIN fl b ON a.rid = b.rid AND a.column_index < b.column_index
+GROUP BY a.column_name, b.column_name"""
+
+OUTLIER_REMOVE_SQL = f"""
+WITH {LOANS_WITH_ROLES_CTE},
+q AS (SELECT column_name, quantile_cont(value, 0.25) AS a, quantile_cont(value, 0.75) AS b
+      FROM numeric_long GROUP BY column_name),
+rows_ AS (SELECT row_number() OVER () AS rid, * FROM loans),
+vals AS (UNPIVOT (SELECT rid, CAST(COLUMNS(* EXCLUDE (rid, {LOAN_TEXT_COLUMNS})) AS DOUBLE) FROM rows_)
+         ON COLUMNS(* EXCLUDE (rid)) INTO NAME column_name VALUE v),
+bad AS (SELECT DISTINCT rid FROM vals JOIN q USING (column_name)
+        WHERE v < a - 1.5 * (b - a) OR v > b + 1.5 * (b - a))
+SELECT * EXCLUDE (rid) FROM rows_ WHERE rid NOT IN (SELECT rid FROM bad)"""
+
+RARE_ENCODE_SQL = f"""
+WITH {LOANS_WITH_ROLES_CTE},
+freq AS (SELECT column_name, value FROM txt_long GROUP BY column_name, value
+         HAVING count(*) >= 0.01 * (SELECT count(*) FROM loans)),
+rows_ AS (SELECT row_number() OVER () AS rid, SK_ID_CURR, {LOAN_TEXT_COLUMNS} FROM loans),
+l AS (UNPIVOT rows_ ON {LOAN_TEXT_COLUMNS} INTO NAME column_name VALUE value),
+m AS (SELECT rid, column_name,
+             CASE WHEN value IN (SELECT f.value FROM freq f WHERE f.column_name = l.column_name)
+                  THEN value ELSE 'Rare' END AS value FROM l),
+w AS (PIVOT m ON column_name IN ({', '.join(repr(c.strip()) for c in LOAN_TEXT_COLUMNS.split(','))})
+      USING first(value) GROUP BY rid)
+SELECT r.SK_ID_CURR, {', '.join('w.' + c.strip() for c in LOAN_TEXT_COLUMNS.split(','))}
+FROM rows_ r JOIN w USING (rid)"""

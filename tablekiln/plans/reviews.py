@@ -101,3 +101,14 @@ SELECT review_id, course_name, review_time, CAST(year(review_time) AS INTEGER) A
        CAST(2025 - year(review_time) AS INTEGER) AS year_diff,
        CAST(12 * (2025 - year(review_time)) + 1 - month(review_time) AS INTEGER) AS month_diff
 FROM d"""
+
+MONTHLY_REVIEWS_SQL = """
+WITH v AS (SELECT review_id, course_name, Rating, ingested_at,
+                  CASE WHEN regexp_full_match(Timestamp, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                       THEN try_strptime(Timestamp, '%Y-%m-%d %H:%M:%S') END AS review_time
+           FROM course_reviews),
+d AS (SELECT * FROM v WHERE review_time IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY ingested_at) = 1)
+SELECT course_name, CAST(year(review_time) AS INTEGER) AS year, CAST(month(review_time) AS INTEGER) AS month,
+       count(*) AS n_reviews, count(Rating) AS n_rated, avg(Rating) AS mean_rating
+FROM d GROUP BY ALL"""

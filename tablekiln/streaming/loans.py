@@ -38,3 +38,23 @@ def capping_stream(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     run.append_until_caught_up(capped, f"{out}/capped", f"{out}/_checkpoints/capped")
     return spark.read.schema("SK_ID_CURR bigint, AMT_INCOME_TOTAL double, AMT_CREDIT double, "
                              "AMT_ANNUITY double").parquet(f"{out}/capped")
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the final
+# state of the capped stream: one row per application id, capped at
+# 0.05 / 0.95 fences fitted on the stored table.
+CAPPED_STREAM_SQL = """
+WITH l AS (SELECT SK_ID_CURR,
+             CASE WHEN isnan(AMT_INCOME_TOTAL) THEN NULL ELSE AMT_INCOME_TOTAL END AS inc,
+             CASE WHEN isnan(AMT_CREDIT) THEN NULL ELSE AMT_CREDIT END AS cre,
+             CASE WHEN isnan(AMT_ANNUITY) THEN NULL ELSE AMT_ANNUITY END AS ann FROM loan_applications),
+q AS (SELECT quantile_cont(inc, 0.05) a1, quantile_cont(inc, 0.95) b1, quantile_cont(cre, 0.05) a2,
+             quantile_cont(cre, 0.95) b2, quantile_cont(ann, 0.05) a3, quantile_cont(ann, 0.95) b3 FROM l),
+f AS (SELECT a1 - 1.5 * (b1 - a1) lo1, b1 + 1.5 * (b1 - a1) up1, a2 - 1.5 * (b2 - a2) lo2,
+             b2 + 1.5 * (b2 - a2) up2, a3 - 1.5 * (b3 - a3) lo3, b3 + 1.5 * (b3 - a3) up3 FROM q),
+d AS (SELECT DISTINCT * FROM l)
+SELECT SK_ID_CURR,
+  CASE WHEN inc < lo1 THEN lo1 WHEN inc > up1 THEN up1 ELSE inc END AS AMT_INCOME_TOTAL,
+  CASE WHEN cre < lo2 THEN lo2 WHEN cre > up2 THEN up2 ELSE cre END AS AMT_CREDIT,
+  CASE WHEN ann < lo3 THEN lo3 WHEN ann > up3 THEN up3 ELSE ann END AS AMT_ANNUITY
+FROM d, f"""

@@ -17,10 +17,6 @@ from ..plans import reviews as R
 from ..sources.tables import read_stream
 from . import run
 
-# Reviews may arrive up to 90 days after they were written; one day of margin.
-LATENESS = "91 days"
-
-
 def date_features_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                          as_of: dt.date = R.AS_OF, files_per_batch: int | None = None) -> DataFrame:
     """Append date features of each new review to ``<out>/features`` and its
@@ -51,19 +47,16 @@ def monthly_reviews_stream(spark: SparkSession, base_dir: str, out_dir: str | No
     """Per course and calendar month of the review time: reviews, rated
     reviews and mean rating, kept current as reviews arrive.
 
-    Copies of a review are dropped with state bounded by the lateness
-    watermark; the aggregate itself has one row per course and month, so the
-    whole result is rewritten each batch as a new version of the table.
+    A review id is counted once however late its copy arrives (ids are kept
+    in disk-backed state). Late reviews update their own month: the
+    aggregate has one row per course and month, and the whole result is
+    rewritten each batch as a new version of the table.
     """
     out = out_dir or fresh_path(spark, "course_monthly_reviews_stream")
     run.use_disk_state(spark)
     feed = read_stream(spark, base_dir, R.TABLE, files_per_batch)
-    # The watermark needs a zoned timestamp; the zone only orders events here,
-    # calendar fields still come from the zone-free review time.
     valid = (R.with_review_time(feed).where(F.col("review_time").isNotNull())
-             .withColumn("_event_time", F.col("review_time").cast("timestamp"))
-             .withWatermark("_event_time", LATENESS)
-             .dropDuplicates([R.KEY, "_event_time"]))
+             .dropDuplicates([R.KEY]))
     agg = (valid.groupBy("course_name", F.year("review_time").cast("int").alias("year"),
                          F.month("review_time").cast("int").alias("month"))
            .agg(F.count(F.lit(1)).alias("n_reviews"), F.count("Rating").alias("n_rated"),

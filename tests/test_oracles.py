@@ -8,6 +8,8 @@ import os
 import pytest
 
 from tablekiln.plans import loan, passengers, patients, reviews, subscribers
+from tablekiln.streaming import loans as loan_stream
+from tablekiln.streaming import reviews as review_stream
 
 from conftest import data_root
 from oracle import compare
@@ -34,6 +36,11 @@ CASES = [
     (loan.one_hot_candidates, loan.ONE_HOT_CANDIDATES_SQL),
     (loan.near_constant_columns, loan.NEAR_CONSTANT_COLUMNS_SQL),
     (loan.target_correlation, loan.TARGET_CORRELATION_SQL),
+    (loan.table_overview, loan.TABLE_OVERVIEW_SQL),
+    (loan.column_health, loan.COLUMN_HEALTH_SQL),
+    (loan.missing_correlation, loan.MISSING_CORRELATION_SQL),
+    (loan.outlier_remove, loan.OUTLIER_REMOVE_SQL),
+    (loan.rare_encode, loan.RARE_ENCODE_SQL),
     (passengers.name_feature_table, passengers.NAME_FEATURES_SQL),
     (passengers.family_feature_table, passengers.FAMILY_FEATURES_SQL),
     (passengers.age_bands, passengers.AGE_BANDS_SQL),
@@ -81,3 +88,19 @@ def test_job_matches_reference_sql(spark, folder, job, sql):
     base = os.path.join(data_root(), folder)
     ok, msg = compare(job(spark, base), sql, base)
     assert ok, msg
+
+
+# Streams read the stored table as one increment here; copies of a review in
+# one increment are equal in the feed, so only the promised tables are used.
+STREAM_CASES = [
+    (review_stream.monthly_reviews_stream, reviews.MONTHLY_REVIEWS_SQL),
+    (review_stream.date_features_stream, reviews.REVIEW_DATE_FEATURES_SQL),
+    (loan_stream.capping_stream, loan_stream.CAPPED_STREAM_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", STREAM_CASES, ids=[j.__name__ for j, _ in STREAM_CASES])
+def test_stream_final_state_matches_reference_sql(spark, job, sql):
+    base = os.path.join(data_root(), "sf0.01")
+    ok, msg = compare(job(spark, base), sql, base)
+    assert ok, msg
