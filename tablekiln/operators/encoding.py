@@ -67,13 +67,16 @@ def near_constant_columns(df: DataFrame, columns, threshold: float = 0.01) -> Da
 
 
 class LabelEncoder:
-    """Codes sorted levels 0 .. k-1 and missing as k; unseen levels give null."""
+    """Codes sorted levels 0 .. k-1 and missing as k; unseen levels give null.
 
-    def __init__(self, columns, suffix: str = "_code"):
-        self.columns, self.suffix = list(columns), suffix
+    The fitted levels are literals of the model, so a column with more than
+    ``max_levels`` levels is refused rather than pulled to the driver."""
+
+    def __init__(self, columns, suffix: str = "_code", max_levels: int = 10_000):
+        self.columns, self.suffix, self.max_levels = list(columns), suffix, max_levels
 
     def fit(self, df: DataFrame) -> "LabelModel":
-        return LabelModel(fit_levels(df, self.columns), self.suffix)
+        return LabelModel(fit_levels(df, self.columns, self.max_levels), self.suffix)
 
 
 class LabelModel:

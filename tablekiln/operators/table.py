@@ -131,3 +131,27 @@ def apply_columns(df: DataFrame, test: Callable[[str, T.DataType], bool],
         return df
     row = df.agg(*[stat(col(c)).alias(f"_s{i}") for i, c in enumerate(chosen)]).first()
     return df.withColumns({c: fn(col(c), row[f"_s{i}"]) for i, c in enumerate(chosen)})
+
+
+def top_k_distinct(df: DataFrame, by: str, key: str, k: int) -> DataFrame:
+    """The k distinct rows with the largest ``by`` (ties by smaller key),
+    where repeated rows count once, without de-duplicating the table.
+
+    Each partition keeps only its own k best distinct rows (any row of the
+    overall top k is among its partition's top k), so at most k rows per
+    partition reach the final distinct and top-k.
+    """
+    schema = df.schema
+
+    def local(batches):
+        import pandas as pd
+        best = None
+        for pdf in batches:
+            cand = pdf if best is None else pd.concat([best, pdf], ignore_index=True)
+            cand = cand.drop_duplicates()
+            best = cand.sort_values([by, key], ascending=[False, True], kind="stable").head(k)
+        if best is not None:
+            yield best
+
+    candidates = df.mapInPandas(local, schema)
+    return candidates.distinct().orderBy(F.desc(quote(by)), col(key).asc()).limit(k)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..core import col, fresh_path, nan_to_null, text_columns
 from ..functions.stats import rint_round
-from ..operators import encoding, missing, outliers, profile, scaling
+from ..operators import encoding, missing, outliers, profile, scaling, table
 from ..operators.quantiles import approx_quantiles, column_quantiles, exact_quantiles
 from ..sources.tables import read_table
 
@@ -224,9 +224,9 @@ def score_group_median_fill(spark, base_dir) -> DataFrame:
 
 def top_incomes(spark, base_dir, k: int = 100) -> DataFrame:
     """The k applications with the highest income; repeated rows once."""
-    df = loans(spark, base_dir).select(KEY, "AMT_INCOME_TOTAL", "ORGANIZATION_TYPE").distinct()
+    df = loans(spark, base_dir).select(KEY, "AMT_INCOME_TOTAL", "ORGANIZATION_TYPE")
+    top = table.top_k_distinct(df, "AMT_INCOME_TOTAL", KEY, k)
     w = Window.orderBy(F.desc("AMT_INCOME_TOTAL"), F.asc(KEY))
-    top = df.orderBy(F.desc("AMT_INCOME_TOTAL"), F.asc(KEY)).limit(k)
     return top.select(F.row_number().over(w).cast("int").alias("rank"), KEY,
                       "AMT_INCOME_TOTAL", "ORGANIZATION_TYPE")
 
