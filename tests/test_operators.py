@@ -280,3 +280,16 @@ def test_neighbours_across_many_partitions_and_cells(spark, monkeypatch):
     got = {r["id"]: r["lof_score"] for r in neighbours.lof_scores(df, "id", ["a", "b", "c"], k=5).collect()}
     want = brute_lof(pts, ids, 5)
     assert all(math.isclose(got[i], want[i], rel_tol=1e-9, abs_tol=1e-9) for i in want)
+
+
+def test_approximate_lof_scores_every_row_and_tracks_exact(spark):
+    rng = np.random.default_rng(4)
+    pts = np.round(rng.normal(size=(600, 2)) * [5, 1], 2)
+    pts[:200] = [1.0, 1.0]
+    ids = np.arange(600) + 1
+    df = frame(spark, [(int(i), *map(float, p)) for i, p in zip(ids, pts)], "id bigint, a double, b double")
+    approx = {r["id"]: r["lof_score"] for r in neighbours.approx_lof_scores(df, "id", ["a", "b"], k=10).collect()}
+    exact = brute_lof(pts, ids, 10)
+    assert set(approx) == set(exact)
+    agree = np.mean([math.isclose(approx[i], exact[i], rel_tol=1e-9, abs_tol=1e-9) for i in exact])
+    assert agree > 0.9
