@@ -58,12 +58,20 @@ def field_type(df: DataFrame, name: str) -> T.DataType:
     return df.schema[name].dataType
 
 
+def sql_text(value: str) -> str:
+    """A Spark SQL string literal holding ``value`` exactly."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def value_or_null(name: str, dt: T.DataType) -> Column:
-    """The column with floating NaN turned into null (NaN means missing here)."""
-    c = col(name)
+    """The column with floating NaN turned into null (NaN means missing here).
+
+    Wide expressions are written as SQL text: one call builds the whole
+    expression instead of one call per node."""
+    q = quote(name)
     if isinstance(dt, FLOAT_TYPES):
-        return F.when(F.isnan(c), F.lit(None).cast(dt)).otherwise(c)
-    return c
+        return F.expr(f"CASE WHEN isnan({q}) THEN NULL ELSE {q} END")
+    return col(name)
 
 
 def nan_to_null(df: DataFrame, cols=None) -> DataFrame:
@@ -157,7 +165,10 @@ def melt(df: DataFrame, columns, value_type: str, ids=(), name: str = "column_na
     Column names are carried as literals, so names with dots, spaces or
     brackets are safe. ``expr(name)`` may supply the value expression.
     """
-    make = expr or (lambda c: col(c).cast(value_type))
-    pairs = F.array(*[F.struct(F.lit(c).alias(name), make(c).cast(value_type).alias(value))
+    if expr is None:
+        entries = ", ".join(f"named_struct({sql_text(name)}, {sql_text(c)}, {sql_text(value)}, "
+                            f"CAST({quote(c)} AS {value_type}))" for c in columns)
+        return df.select(*[col(i) for i in ids], F.expr(f"inline(array({entries}))"))
+    pairs = F.array(*[F.struct(F.lit(c).alias(name), expr(c).cast(value_type).alias(value))
                       for c in columns])
     return df.select(*[col(i) for i in ids], F.inline(pairs))

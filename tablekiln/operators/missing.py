@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..core import (broadcast_if_small, col, field_type, is_numeric, is_text,
-                    materialize, melt, nan_to_null, text_columns)
+                    materialize, melt, nan_to_null, quote, sql_text, text_columns)
 from ..functions.stats import rint_round
 from . import profile
 from .quantiles import exact_quantiles, quantile_dict
@@ -49,11 +49,28 @@ def partially_missing(df: DataFrame) -> list[str]:
 
 def missing_correlation(df: DataFrame) -> DataFrame:
     """Pearson correlation between the null indicators of the columns that
-    are partly missing, one row per unordered pair."""
+    are partly missing, one row per unordered pair (in table order).
+
+    For 0/1 indicators Pearson's r is exactly the phi coefficient
+    (n n_ab - n_a n_b) / sqrt(n_a (n - n_a) n_b (n - n_b)), so one pass of
+    counts replaces the co-moment sums.
+    """
     clean = nan_to_null(df)
     cols = partially_missing(clean)
-    flags = clean.select(*[col(c).isNull().cast("int").alias(c) for c in cols])
-    return profile.correlation_matrix(flags, cols, ordered=False)
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i + 1, len(cols))]
+    if not pairs:
+        return df.sparkSession.createDataFrame([], "column_a string, column_b string, corr double")
+    flags = clean.select(*[F.expr(f"CAST({quote(c)} IS NULL AS INT)").alias(f"f{i}") for i, c in enumerate(cols)])
+    row = flags.agg(F.count(F.lit(1)).alias("n"),
+                    *[F.expr(f"CAST(sum(f{i}) AS DOUBLE)").alias(f"m{i}") for i in range(len(cols))],
+                    *[F.expr(f"CAST(sum(f{i} * f{j}) AS DOUBLE)").alias(f"b{i}_{j}") for i, j in pairs])
+    entries = []
+    for i, j in pairs:
+        den = f"sqrt(m{i} * (n - m{i}) * m{j} * (n - m{j}))"
+        r = f"CASE WHEN {den} > 0 THEN least(1.0D, greatest(-1.0D, (n * b{i}_{j} - m{i} * m{j}) / {den})) END"
+        entries.append(f"named_struct('column_a', {sql_text(cols[i])}, 'column_b', {sql_text(cols[j])}, "
+                       f"'corr', CAST({r} AS DOUBLE))")
+    return row.select(F.expr(f"inline(array({', '.join(entries)}))"))
 
 
 def missing_flags(df: DataFrame, columns, suffix: str = "_NA_FLAG") -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..core import (col, field_type, is_numeric, is_text, melt, nan_to_null, quote,
-                    type_name)
+                    sql_text, type_name)
 from ..functions.stats import erfc, rint_round
 from .quantiles import column_quantiles, quantile_dict
 
@@ -55,10 +55,10 @@ def null_counts(df: DataFrame, columns=None) -> DataFrame:
     columns = list(columns or df.columns)
     clean = nan_to_null(df, columns)
     agg = clean.agg(F.count(F.lit(1)).alias("_n"),
-                    *[F.count_if(col(c).isNull()).alias(f"_m{i}") for i, c in enumerate(columns)])
-    rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_m{i}").alias("n_missing"))
-                     for i, c in enumerate(columns)])
-    return (agg.select("_n", F.inline(rows))
+                    *[F.expr(f"count_if({quote(c)} IS NULL)").alias(f"_m{i}") for i, c in enumerate(columns)])
+    rows = ", ".join(f"named_struct('column_name', {sql_text(c)}, 'n_missing', _m{i})"
+                     for i, c in enumerate(columns))
+    return (agg.select("_n", F.expr(f"inline(array({rows}))"))
             .select("column_name", "n_missing",
                     (F.col("_n") - F.col("n_missing")).alias("n_present"),
                     (F.col("n_missing") > 0).alias("any_missing"),
@@ -272,35 +272,32 @@ def _pair_corr(a: Column, b: Column):
 def correlation_matrix(df: DataFrame, columns, ordered: bool = True) -> DataFrame:
     """Pearson correlation of every pair over rows where both are present.
 
-    One aggregate of co-moments for all pairs; a pair with zero variance
-    gives null instead of raising.
+    Each row is spread into one (pair, x, y) entry per column pair and the
+    co-moments are aggregated per pair; the aggregation is partial, so each
+    task sends one small buffer per pair. A pair with zero variance gives
+    null instead of raising.
     """
     columns = list(columns)
     clean = nan_to_null(df, columns)
-    aggs, pairs = [], []
-    for i, a in enumerate(columns):
-        for j, b in enumerate(columns):
-            if j < i:
-                continue
-            sxy, sxx, syy = _pair_corr(col(a).cast("double"), col(b).cast("double"))
-            aggs += [sxy.alias(f"_xy{i}_{j}"), sxx.alias(f"_xx{i}_{j}"), syy.alias(f"_yy{i}_{j}")]
-            pairs.append((i, j))
-    row = clean.agg(*aggs)
-    structs = []
-    for i, j in pairs:
-        den = F.sqrt(F.col(f"_xx{i}_{j}") * F.col(f"_yy{i}_{j}"))
-        r = F.when(den > 0, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col(f"_xy{i}_{j}") / den)))
-        if i == j:
-            r = F.when(den > 0, F.lit(1.0))
-        structs.append(F.struct(F.lit(columns[i]).alias("column_a"),
-                                F.lit(columns[j]).alias("column_b"), r.alias("corr")))
-        if ordered and i != j:
-            structs.append(F.struct(F.lit(columns[j]).alias("column_a"),
-                                    F.lit(columns[i]).alias("column_b"), r.alias("corr")))
-    out = row.select(F.inline(F.array(*structs)))
+    pairs = [(i, j) for i in range(len(columns)) for j in range(i, len(columns))]
+    entries = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"),
+                                 col(columns[i]).cast("double").alias("x"),
+                                 col(columns[j]).cast("double").alias("y")) for i, j in pairs])
+    long = clean.select(F.inline(entries))
+    mom = long.groupBy("i", "j").agg(F.regr_sxy("y", "x").alias("sxy"), F.regr_sxx("y", "x").alias("sxx"),
+                                     F.regr_syy("y", "x").alias("syy"))
+    den = F.sqrt(F.col("sxx") * F.col("syy"))
+    r = F.when(F.col("i") == F.col("j"), F.when(den > 0, F.lit(1.0))).otherwise(
+        F.when(den > 0, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("sxy") / den))))
+    names = F.array(*[F.lit(c) for c in columns])
+    upper = mom.select(F.element_at(names, F.col("i") + 1).alias("column_a"),
+                       F.element_at(names, F.col("j") + 1).alias("column_b"), r.alias("corr"),
+                       F.col("i"), F.col("j"))
     if not ordered:
-        out = out.where(F.col("column_a") != F.col("column_b"))
-    return out
+        return upper.where(F.col("i") < F.col("j")).select("column_a", "column_b", "corr")
+    lower = upper.where(F.col("i") < F.col("j")).select(
+        F.col("column_b").alias("column_a"), F.col("column_a").alias("column_b"), "corr")
+    return upper.select("column_a", "column_b", "corr").unionByName(lower)
 
 
 def target_correlation(df: DataFrame, target: Column, columns) -> DataFrame:
