@@ -140,6 +140,13 @@ def materialize(df: DataFrame, local_limit: int = BROADCAST_ROW_LIMIT) -> DataFr
     return df.checkpoint(eager=True)
 
 
+def checkpoint_table(df: DataFrame) -> DataFrame:
+    """Write an intermediate table that grows with the data as a reliable
+    checkpoint in the shared working folder, cutting its lineage."""
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast a (materialized) side only when its row count is proven small."""
     n = getattr(df, "_known_rows", None)
