@@ -60,6 +60,16 @@ def outside(c: Column, f: Fence) -> Column:
     return below(c, f) | above(c, f)
 
 
+def outlier_preview(df: DataFrame, column: str, fence: Fence, key: str, limit: int = 5,
+                    threshold: int = 10) -> DataFrame:
+    """Rows outside the fences for a quick look: the first ``limit`` by key
+    when there are more than ``threshold`` of them, otherwise all."""
+    rows = df.where(outside(col(column), fence))
+    if rows.limit(threshold + 1).count() > threshold:
+        return rows.orderBy(col(key)).limit(limit)
+    return rows.orderBy(col(key))
+
+
 def cap(c: Column, f: Fence) -> Column:
     """Replace values beyond a fence by the fence; null stays null."""
     c = c.cast("double")

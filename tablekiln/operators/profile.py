@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from ..core import (col, field_type, is_numeric, is_text, melt, nan_to_null, quote,
                     sql_text, type_name)
-from ..functions.stats import erfc, rint_round
+from ..functions.stats import erfc
 from .quantiles import column_quantiles, quantile_dict
 
 CAT_TH = 10

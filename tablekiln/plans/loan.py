@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..core import col, fresh_path, nan_to_null, text_columns
 from ..functions.stats import rint_round
 from ..operators import encoding, missing, outliers, profile, scaling, table
-from ..operators.quantiles import approx_quantiles, column_quantiles, exact_quantiles
+from ..operators.quantiles import approx_quantiles, column_quantiles
 from ..sources.tables import read_table
 
 TABLE = "loan_applications"

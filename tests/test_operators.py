@@ -293,3 +293,13 @@ def test_approximate_lof_scores_every_row_and_tracks_exact(spark):
     assert set(approx) == set(exact)
     agree = np.mean([math.isclose(approx[i], exact[i], rel_tol=1e-9, abs_tol=1e-9) for i in exact])
     assert agree > 0.9
+
+
+def test_outlier_preview_shows_five_of_many(spark):
+    rows = [(i, float(i)) for i in range(50)] + [(50 + i, 1000.0 + i) for i in range(12)]
+    df = frame(spark, rows, "id int, x double")
+    f = outliers.fit_fences(df, ["x"])["x"]
+    assert [r["id"] for r in outliers.outlier_preview(df, "x", f, "id").collect()] == [50, 51, 52, 53, 54]
+    small = df.where("id < 53")
+    g = outliers.fit_fences(small, ["x"])["x"]
+    assert [r["id"] for r in outliers.outlier_preview(small, "x", g, "id").collect()] == [50, 51, 52]
