@@ -424,3 +424,31 @@ q AS (SELECT quantile_cont(Fare, 0.25) AS a, quantile_cont(Fare, 0.75) AS b FROM
 f AS (SELECT a - 1.5 * (b - a) AS lo, b + 1.5 * (b - a) AS up FROM q)
 SELECT PassengerId, Fare, CASE WHEN Fare < lo THEN 'low' ELSE 'high' END AS side
 FROM p, f WHERE Fare < lo OR Fare > up"""
+
+
+def rare_level_report(spark, base_dir) -> DataFrame:
+    """For each categorical-role passenger column: number of levels, and each
+    level's count, share of all rows and survival rate, to spot levels too
+    rare to keep apart."""
+    df = passengers(spark, base_dir)
+    cats = [c for c in profile.role_lists(df)["categorical"] if c != "Survived"]
+    return profile.rare_level_report(df, col("Survived"), cats)
+
+
+RARE_LEVEL_REPORT_SQL = f"""
+WITH {PASSENGERS_CTE},
+rows_ AS (SELECT row_number() OVER () AS rid, * FROM p),
+txt AS (UNPIVOT (SELECT rid, Survived AS _t, Name, Sex, Ticket, Cabin, Embarked FROM rows_)
+        ON Name, Sex, Ticket, Cabin, Embarked INTO NAME column_name VALUE level),
+num AS (UNPIVOT (SELECT rid, Survived AS _t, CAST(COLUMNS(* EXCLUDE (rid, Name, Sex, Ticket, Cabin, Embarked)) AS VARCHAR)
+                 FROM rows_)
+        ON COLUMNS(* EXCLUDE (rid, _t)) INTO NAME column_name VALUE level),
+nd AS (SELECT column_name, count(DISTINCT level) AS n FROM txt GROUP BY column_name),
+ndn AS (SELECT column_name, count(DISTINCT level) AS n FROM num GROUP BY column_name),
+cats AS (SELECT column_name FROM nd WHERE n <= 20 UNION ALL SELECT column_name FROM ndn WHERE n < 10),
+lv AS (SELECT * FROM txt UNION ALL SELECT * FROM num),
+s AS (SELECT column_name, level, count(*) AS n, avg(_t) AS target_mean
+      FROM lv JOIN cats USING (column_name) WHERE column_name <> 'Survived' GROUP BY column_name, level)
+SELECT column_name, count(*) OVER (PARTITION BY column_name) AS n_levels, level, n,
+       n / (SELECT count(*) FROM p) AS ratio, target_mean
+FROM s"""

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from tablekiln.plans import loan, passengers, patients, reviews, subscribers
+from tablekiln.plans import diamonds, loan, passengers, patients, reviews, subscribers
 from tablekiln.streaming import loans as loan_stream
 from tablekiln.streaming import reviews as review_stream
 
@@ -64,6 +64,8 @@ CASES = [
     (passengers.boxplot, passengers.BOXPLOT_STATS_SQL),
     (passengers.head_tail, passengers.HEAD_TAIL_SQL),
     (passengers.outlier_rows, passengers.OUTLIER_ROWS_SQL),
+    (passengers.rare_level_report, passengers.RARE_LEVEL_REPORT_SQL),
+    (diamonds.outlier_check, diamonds.OUTLIER_CHECK_SQL),
     (patients.zero_to_null, patients.ZERO_TO_NULL_SQL),
     (patients.impute_median, patients.IMPUTE_MEDIAN_SQL),
     (patients.fill_and_cap, patients.FILL_AND_CAP_SQL),
