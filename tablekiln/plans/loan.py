@@ -34,10 +34,12 @@ def numeric_role_columns(df: DataFrame) -> list[str]:
 
 
 def column_roles(spark, base_dir) -> DataFrame:
+    """Role of every column (categorical, numeric, cardinal) from its type and exact distinct count."""
     return profile.column_roles(loans(spark, base_dir))
 
 
 def table_overview(spark, base_dir) -> DataFrame:
+    """Type, row and null counts and the 0/5/50/95/99/100% exact quantiles of every column."""
     return profile.table_overview(loans(spark, base_dir))
 
 
@@ -45,6 +47,7 @@ QUANTILE_PROBS = [0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
 
 
 def quantile_table(spark, base_dir) -> DataFrame:
+    """Exact interpolated quantiles of every numeric column at six probabilities, long form."""
     df = loans(spark, base_dir)
     nums = [f.name for f in df.schema.fields if f.dataType.simpleString() in ("bigint", "double")]
     q = column_quantiles(df, nums, QUANTILE_PROBS)
@@ -54,6 +57,7 @@ def quantile_table(spark, base_dir) -> DataFrame:
 
 
 def quantile_table_approx(spark, base_dir) -> DataFrame:
+    """Quantiles from one sketch pass, each within 0.1% of rows in rank: for tables too large for exact ones."""
     df = loans(spark, base_dir)
     nums = [f.name for f in df.schema.fields if f.dataType.simpleString() in ("bigint", "double")]
     q = approx_quantiles(df, nums, QUANTILE_PROBS, accuracy=1000)
@@ -63,6 +67,7 @@ def quantile_table_approx(spark, base_dir) -> DataFrame:
 
 
 def distinct_counts_approx(spark, base_dir) -> DataFrame:
+    """HyperLogLog distinct estimates of every column, to screen roles cheaply on huge tables."""
     return profile.approx_distinct_counts(loans(spark, base_dir))
 
 
@@ -70,43 +75,51 @@ SUMMARY_PROBS = [0.05, 0.10, 0.20, 0.30, 0.40, 0.50, 0.60, 0.70, 0.80, 0.90, 0.9
 
 
 def numeric_summary(spark, base_dir) -> DataFrame:
+    """Count, mean, sample deviation, extremes and fixed exact percentiles of each numeric-role column."""
     df = loans(spark, base_dir)
     return profile.numeric_summary(df, numeric_role_columns(df), SUMMARY_PROBS)
 
 
 def category_summary(spark, base_dir) -> DataFrame:
+    """Count and percentage of every level of each categorical-role column, as behind a count plot."""
     df = loans(spark, base_dir)
     return profile.category_summary(df, profile.role_lists(df)["categorical"])
 
 
 def rare_level_report(spark, base_dir) -> DataFrame:
+    """Per categorical column: levels, and each level's count, share of rows and default rate."""
     df = loans(spark, base_dir)
     cats = [c for c in profile.role_lists(df)["categorical"] if c != TARGET]
     return profile.rare_level_report(df, col(TARGET), cats)
 
 
 def histogram(spark, base_dir) -> DataFrame:
+    """Twenty equal-width bin counts of each numeric-role column, empty bins included."""
     df = loans(spark, base_dir)
     return profile.histogram(df, numeric_role_columns(df), 20)
 
 
 def binary_columns(spark, base_dir) -> DataFrame:
+    """Text columns with exactly two levels, and the two levels in order: candidates for 0/1 codes."""
     df = loans(spark, base_dir)
     return encoding.binary_columns(df, text_columns(df))
 
 
 def one_hot_candidates(spark, base_dir) -> DataFrame:
+    """Columns of any type with three to ten levels: candidates for one-hot encoding."""
     roles = profile.column_roles(loans(spark, base_dir))
     return (roles.where((F.col("n_distinct") > 2) & (F.col("n_distinct") <= 10))
             .select("column_name", "data_type", "n_distinct"))
 
 
 def near_constant_columns(spark, base_dir) -> DataFrame:
+    """Two-level categorical columns whose rarer level holds under 1% of rows."""
     df = loans(spark, base_dir)
     return encoding.near_constant_columns(df, profile.role_lists(df)["categorical"], 0.01)
 
 
 def rare_encode(spark, base_dir) -> DataFrame:
+    """Every text column with levels under a 1% share merged into Rare."""
     df = loans(spark, base_dir)
     texts = text_columns(df)
     model = encoding.RareEncoder(texts, 0.01).fit(df)
@@ -114,6 +127,7 @@ def rare_encode(spark, base_dir) -> DataFrame:
 
 
 def outlier_fences(spark, base_dir) -> DataFrame:
+    """Interquartile fences of each numeric-role column for the 0.25/0.75 and 0.05/0.95 pairs."""
     df = loans(spark, base_dir)
     cols = numeric_role_columns(df)
     parts = []
@@ -123,6 +137,7 @@ def outlier_fences(spark, base_dir) -> DataFrame:
 
 
 def outlier_check(spark, base_dir) -> DataFrame:
+    """How many values of each numeric-role column lie below or above its interquartile fences."""
     df = loans(spark, base_dir)
     fences = outliers.fit_fences(df, numeric_role_columns(df))
     return (outliers.outlier_counts(df, fences)
@@ -130,6 +145,7 @@ def outlier_check(spark, base_dir) -> DataFrame:
 
 
 def outlier_remove(spark, base_dir) -> DataFrame:
+    """The applications with no value outside any numeric-role fence; missing values never remove a row."""
     raw = read_table(spark, base_dir, TABLE)
     df = nan_to_null(raw)
     fences = outliers.fit_fences(df, numeric_role_columns(df))
@@ -163,6 +179,7 @@ def capped_income_by_sector(spark, base_dir) -> DataFrame:
 
 
 def column_health(spark, base_dir) -> DataFrame:
+    """One health row per column: role, distinct and null counts, null share and outlier count."""
     df = loans(spark, base_dir)
     roles = profile.column_roles(df)
     lists = {r["column_name"]: r["role"] for r in roles.collect()}
@@ -178,30 +195,36 @@ def column_health(spark, base_dir) -> DataFrame:
 
 
 def missing_report(spark, base_dir) -> DataFrame:
+    """Columns with missing values, with count and percentage, most missing first."""
     return missing.missing_report(loans(spark, base_dir))
 
 
 def missing_patterns(spark, base_dir) -> DataFrame:
+    """Each combination of missing columns with its row count, as behind a nullity matrix."""
     return missing.missing_patterns(loans(spark, base_dir))
 
 
 def missing_correlation(spark, base_dir) -> DataFrame:
+    """Correlation between the missing-value indicators of the partly missing columns."""
     return missing.missing_correlation(loans(spark, base_dir))
 
 
 def scale_robust(spark, base_dir) -> DataFrame:
+    """Income, credit, annuity and one score centred on the median and divided by the IQR."""
     df = loans(spark, base_dir)
     model = scaling.RobustScaler(SCALED).fit(df)
     return model.transform(df).select(KEY, *SCALED)
 
 
 def scale_minmax(spark, base_dir) -> DataFrame:
+    """Income, credit, annuity and one score mapped to 0..1 by their minimum and maximum."""
     df = loans(spark, base_dir)
     model = scaling.MinMaxScaler(SCALED).fit(df)
     return model.transform(df).select(KEY, *SCALED)
 
 
 def scale_roundtrip(spark, base_dir) -> DataFrame:
+    """Income scaled to 0..1 and restored to its units by the same fitted scaler."""
     df = loans(spark, base_dir).select(KEY, "AMT_INCOME_TOTAL")
     model = scaling.MinMaxScaler(["AMT_INCOME_TOTAL"],
                                  output={"AMT_INCOME_TOTAL": "income_scaled"}).fit(df)
@@ -211,12 +234,14 @@ def scale_roundtrip(spark, base_dir) -> DataFrame:
 
 
 def quantile_bins(spark, base_dir) -> DataFrame:
+    """Credit amounts cut into five bins at exact quintile edges."""
     df = loans(spark, base_dir).select(KEY, "AMT_CREDIT")
     model = scaling.QuantileBinner("AMT_CREDIT", 5, "credit_bin").fit(df)
     return model.transform(df).select(KEY, "AMT_CREDIT", "credit_bin")
 
 
 def score_group_median_fill(spark, base_dir) -> DataFrame:
+    """Missing external scores filled with the exact median of the applicant's organization type."""
     df = loans(spark, base_dir).select(KEY, "ORGANIZATION_TYPE", "EXT_SOURCE_3")
     model = missing.GroupImputer(["EXT_SOURCE_3"], ["ORGANIZATION_TYPE"], "median").fit(df)
     return model.transform(df).select(KEY, "ORGANIZATION_TYPE", "EXT_SOURCE_3")

@@ -17,10 +17,12 @@ KEY = "PassengerId"
 
 
 def passengers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored passenger table with NaN read as null."""
     return nan_to_null(read_table(spark, base_dir, TABLE))
 
 
 def name_features(df: DataFrame) -> dict:
+    """Name length, word count, Dr-token count and title, as expressions."""
     name = col("Name")
     return {"NEW_NAME_COUNT": text.char_count(name),
             "NEW_NAME_WORD_COUNT": text.word_count(name),
@@ -29,6 +31,7 @@ def name_features(df: DataFrame) -> dict:
 
 
 def family_features() -> dict:
+    """Cabin flag, family size, age times class and travelling-alone label, as expressions."""
     relatives = col("SibSp") + col("Parch")
     return {"NEW_CABIN_BOOL": feat.presence_flag(col("Cabin")),
             "NEW_FAMILY_SIZE": relatives + F.lit(1),
@@ -45,6 +48,7 @@ SEX_AGE_BANDS = [feat.Band("young", None, 21, high_closed=True),
 
 
 def age_features() -> dict:
+    """Age band and age band crossed with sex, as expressions."""
     age, sex = col("Age"), col("Sex")
     sex_ok = F.when(sex.isin("male", "female"), sex)
     return {"NEW_AGE_CAT": feat.range_bands(age, AGE_BANDS),
@@ -52,21 +56,25 @@ def age_features() -> dict:
 
 
 def name_feature_table(spark, base_dir) -> DataFrame:
+    """Name-derived features per passenger."""
     df = passengers(spark, base_dir)
     return df.select(KEY, *[c.alias(n) for n, c in name_features(df).items()])
 
 
 def family_feature_table(spark, base_dir) -> DataFrame:
+    """Cabin, family and class-derived features per passenger."""
     df = passengers(spark, base_dir)
     return df.select(KEY, *[c.alias(n) for n, c in family_features().items()])
 
 
 def age_bands(spark, base_dir) -> DataFrame:
+    """Age band and age-by-sex band per passenger."""
     df = passengers(spark, base_dir)
     return df.select(KEY, *[c.alias(n) for n, c in age_features().items()])
 
 
 def title_summary(spark, base_dir) -> DataFrame:
+    """Survival rate and age statistics per title found in the names."""
     df = passengers(spark, base_dir).withColumn("NEW_TITLE", text.title(col("Name")))
     return (df.where(F.col("NEW_TITLE").isNotNull()).groupBy("NEW_TITLE")
             .agg(F.count(F.lit(1)).alias("n"), F.avg("Survived").alias("survival_mean"),
@@ -74,18 +82,21 @@ def title_summary(spark, base_dir) -> DataFrame:
 
 
 def alone_ztest(spark, base_dir) -> DataFrame:
+    """Two-proportion z-test: do passengers travelling alone survive at the same rate as families?"""
     df = passengers(spark, base_dir)
     return profile.proportion_ztest(df, (col("SibSp") + col("Parch")) == 0, col("Survived"),
                                     ("n_alone", "survived_alone", "n_family", "survived_family"))
 
 
 def cabin_ztest(spark, base_dir) -> DataFrame:
+    """Two-proportion z-test: do passengers with a recorded cabin survive at the same rate?"""
     df = passengers(spark, base_dir)
     return profile.proportion_ztest(df, col("Cabin").isNotNull(), col("Survived"),
                                     ("n_with", "survived_with", "n_without", "survived_without"))
 
 
 def null_counts(spark, base_dir) -> DataFrame:
+    """Missing and present counts of every column, as behind a completeness bar chart."""
     return profile.null_counts(passengers(spark, base_dir)).drop("n_rows")
 
 
@@ -97,11 +108,13 @@ def _any_null(df: DataFrame):
 
 
 def incomplete_rows(spark, base_dir) -> DataFrame:
+    """Passenger rows holding at least one missing value."""
     df = passengers(spark, base_dir)
     return df.where(_any_null(df))
 
 
 def complete_rows(spark, base_dir) -> DataFrame:
+    """Passenger rows with no missing value."""
     df = passengers(spark, base_dir)
     return df.where(~_any_null(df))
 
@@ -110,24 +123,28 @@ MAY_BE_MISSING = ["Age", "Cabin", "Embarked"]
 
 
 def missing_flags(spark, base_dir) -> DataFrame:
+    """0/1 missing-value flags for the columns that may be missing."""
     df = passengers(spark, base_dir)
     return missing.missing_flags(df, MAY_BE_MISSING).select(
         KEY, *[f"{c}_NA_FLAG" for c in MAY_BE_MISSING])
 
 
 def missing_vs_target(spark, base_dir) -> DataFrame:
+    """Survival rate and count where each incomplete column is missing and where present."""
     df = passengers(spark, base_dir)
     cols = [r["column_name"] for r in profile.null_counts(df).where("n_missing > 0").collect()]
     return missing.missing_vs_target(df, col("Survived"), cols)
 
 
 def impute_mean(spark, base_dir) -> DataFrame:
+    """Missing ages filled with the mean age."""
     df = passengers(spark, base_dir)
     return missing.SimpleImputer(["Age"], "mean").fit(df).transform(df).select(
         KEY, col("Age").cast("double").alias("Age"))
 
 
 def impute_mode(spark, base_dir) -> DataFrame:
+    """Missing values of low-cardinality text columns filled with their most frequent value."""
     df = passengers(spark, base_dir)
     cols = missing.low_cardinality_text(df, 10)
     out = missing.SimpleImputer(cols, "mode").fit(df).transform(df)
@@ -135,22 +152,26 @@ def impute_mode(spark, base_dir) -> DataFrame:
 
 
 def age_by_sex_mean(spark, base_dir) -> DataFrame:
+    """Missing ages filled with the mean age of the same sex."""
     df = passengers(spark, base_dir).select(KEY, "Sex", "Age")
     return missing.GroupImputer(["Age"], ["Sex"], "mean").fit(df).transform(df)
 
 
 def age_by_title_median(spark, base_dir) -> DataFrame:
+    """Missing ages filled with the median age of the same title."""
     df = passengers(spark, base_dir).select(KEY, text.title(col("Name")).alias("title"), "Age")
     return missing.GroupImputer(["Age"], ["title"], "median").fit(df).transform(df)
 
 
 def label_encode(spark, base_dir) -> DataFrame:
+    """Sex and port coded 0..k-1 in sorted order, missing as k."""
     df = passengers(spark, base_dir)
     model = encoding.LabelEncoder(["Sex", "Embarked"]).fit(df)
     return model.transform(df).select(KEY, "Sex_code", "Embarked_code")
 
 
 def label_roundtrip(spark, base_dir) -> DataFrame:
+    """Sex and port coded and decoded back, showing the coding is invertible."""
     df = passengers(spark, base_dir)
     model = encoding.LabelEncoder(["Sex", "Embarked"]).fit(df)
     coded = model.transform(df)
@@ -161,16 +182,19 @@ def label_roundtrip(spark, base_dir) -> DataFrame:
 
 
 def one_hot(spark, base_dir) -> DataFrame:
+    """Port and class as 0/1 columns, first level of each dropped."""
     df = passengers(spark, base_dir).select(KEY, "Embarked", "Pclass")
     return encoding.OneHotEncoder(["Embarked", "Pclass"], drop_first=True).fit(df).transform(df)
 
 
 def distinct_counts(spark, base_dir) -> DataFrame:
+    """Distinct values of every column, without and with missing counted as a value."""
     return profile.distinct_counts(passengers(spark, base_dir)).select(
         "column_name", "n_distinct", "n_distinct_with_null")
 
 
 def group_survival(spark, base_dir) -> DataFrame:
+    """Survival rate, count and age statistics per class and sex."""
     df = passengers(spark, base_dir).where(col("Pclass").isNotNull() & col("Sex").isNotNull())
     return df.groupBy("Pclass", "Sex").agg(
         F.count(F.lit(1)).alias("n"), F.avg("Survived").alias("survival_rate"),
@@ -178,10 +202,12 @@ def group_survival(spark, base_dir) -> DataFrame:
 
 
 def boxplot(spark, base_dir) -> DataFrame:
+    """Box-plot numbers of age and fare: quartiles, whiskers and points beyond."""
     return profile.boxplot_stats(passengers(spark, base_dir), ["Age", "Fare"])
 
 
 def head_tail(spark, base_dir, n: int = 5) -> DataFrame:
+    """The first and last five passengers by id."""
     raw = read_table(spark, base_dir, TABLE)
     head = raw.orderBy(F.asc(KEY)).limit(n).select(F.lit("head").alias("position"), *raw.columns)
     tail = raw.orderBy(F.desc(KEY)).limit(n).select(F.lit("tail").alias("position"), *raw.columns)
@@ -189,6 +215,7 @@ def head_tail(spark, base_dir, n: int = 5) -> DataFrame:
 
 
 def outlier_rows(spark, base_dir) -> DataFrame:
+    """Passengers whose fare lies outside the interquartile fences, with the side."""
     df = passengers(spark, base_dir)
     f = outliers.fit_fences(df, ["Fare"])["Fare"]
     side = F.when(outliers.below(col("Fare"), f), F.lit("low")).when(

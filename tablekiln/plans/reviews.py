@@ -24,6 +24,7 @@ FEATURE_COLUMNS = ["review_id", "course_name", "review_time", "year", "month", "
 
 
 def reviews(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored review feed."""
     return read_table(spark, base_dir, TABLE)
 
 
@@ -38,6 +39,7 @@ def first_delivery(df: DataFrame) -> DataFrame:
 
 
 def with_review_time(df: DataFrame) -> DataFrame:
+    """The feed with its Timestamp parsed strictly (null when it does not parse)."""
     return df.withColumn("review_time", dates.parse_timestamp(col("Timestamp")))
 
 
@@ -70,6 +72,7 @@ def review_date_features(spark, base_dir, out_dir: str | None = None,
 
 
 def course_rating_summary(spark, base_dir) -> DataFrame:
+    """Per course: reviews, rated reviews, mean rating, mean progress and comment share."""
     df = first_delivery(reviews(spark, base_dir))
     return df.groupBy("course_name").agg(
         F.count(F.lit(1)).alias("n_reviews"),

@@ -25,6 +25,7 @@ PROTECTION = ["OnlineBackup", "DeviceProtection", "TechSupport"]
 
 
 def subscribers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored subscriber table."""
     return read_table(spark, base_dir, TABLE)
 
 
@@ -35,14 +36,17 @@ def parse_number(c: Column) -> Column:
 
 
 def churn_label(df: DataFrame | None = None) -> Column:
+    """The 0/1 target: 1 where Churn is exactly Yes."""
     return feat.equals(col("Churn"), "Yes").cast("int")
 
 
 def total_services() -> Column:
+    """How many of the eight service columns are exactly Yes."""
     return feat.row_match_count([col(c) for c in SERVICES], "Yes")
 
 
 def service_flags() -> dict:
+    """Tenure band and the engagement, protection, streaming and payment flags, as expressions."""
     engaged = F.when(col("Contract").isin(*ENGAGED_CONTRACTS), F.lit(1)).otherwise(F.lit(0))
     return {
         "NEW_TENURE_YEAR": feat.range_bands(col("tenure"), TENURE_BANDS),
@@ -57,6 +61,7 @@ def service_flags() -> dict:
 
 
 def charge_ratios(total: Column) -> dict:
+    """Average charge per month of tenure, its ratio to the monthly charge, and fee per service."""
     avg = feat.ratio(total, col("tenure"), 1.0)
     return {"NEW_AVG_Charges": avg,
             "NEW_Increase": F.try_divide(avg, col("MonthlyCharges").cast("double")),
@@ -64,45 +69,54 @@ def charge_ratios(total: Column) -> dict:
 
 
 def filled_total() -> Column:
+    """Total charges parsed to a number, unparsable text as 0."""
     return F.coalesce(parse_number(col("TotalCharges")), F.lit(0.0))
 
 
 def service_flag_table(spark, base_dir) -> DataFrame:
+    """Tenure band, flags and service count per subscriber."""
     df = subscribers(spark, base_dir)
     return df.select(KEY, *[c.alias(n) for n, c in service_flags().items()])
 
 
 def charge_ratio_table(spark, base_dir) -> DataFrame:
+    """The three charge ratios per subscriber."""
     df = subscribers(spark, base_dir)
     return df.select(KEY, *[c.alias(n) for n, c in charge_ratios(filled_total()).items()])
 
 
 def total_charges_fill(spark, base_dir) -> DataFrame:
+    """Total charges parsed, the unparsable ones filled with 0."""
     df = subscribers(spark, base_dir)
     return df.select(KEY, "tenure", filled_total().alias("TotalCharges"))
 
 
 def train_test_split(spark, base_dir) -> DataFrame:
+    """A repeatable 70/30 split by seed and customer id with exactly ceil(0.3 n) test rows."""
     df = subscribers(spark, base_dir).select(KEY)
     return models.test_flags(df, KEY, 17, 0.3).select(KEY, "is_test")
 
 
 def rule_metrics(spark, base_dir) -> DataFrame:
+    """Metrics of the rule "month-to-month contract predicts churn"."""
     df = subscribers(spark, base_dir)
     pred = feat.equals(col("Contract"), "Month-to-month").cast("int")
     return models.classification_metrics(df, churn_label(), pred)
 
 
 def summary_columns(df: DataFrame) -> list[str]:
+    """The categorical columns summarised against churn."""
     return [c for c in text_columns(df) if c not in (KEY, "TotalCharges", "Churn")] + ["SeniorCitizen"]
 
 
 def target_category_summary(spark, base_dir) -> DataFrame:
+    """Churn rate, count and share of rows for each level of every categorical column."""
     df = subscribers(spark, base_dir)
     return profile.target_category_summary(df, churn_label(), summary_columns(df))
 
 
 def target_correlation(spark, base_dir) -> DataFrame:
+    """Correlation of each numeric column with churn, most positive first."""
     df = subscribers(spark, base_dir).withColumn("TotalCharges", parse_number(col("TotalCharges")))
     return profile.target_correlation(df, churn_label(),
                                       ["SeniorCitizen", "tenure", "MonthlyCharges", "TotalCharges"])
@@ -123,6 +137,7 @@ def baseline_features(train: DataFrame):
 
 
 def boosted_trees(spark, base_dir) -> DataFrame:
+    """Boosted trees fitted on 70% of subscribers, predicting churn for the held-out 30%."""
     df = baseline_frame(subscribers(spark, base_dir))
     flagged = models.test_flags(df, KEY, 17, 0.3)
     train, test = flagged.where(~F.col("is_test")), flagged.where(F.col("is_test"))
