@@ -164,6 +164,8 @@ def order_statistic(df: DataFrame, value: str, k: int, n: int, *,
     if not 0 <= k < n:
         raise ValueError(f"rank {k} outside 0..{n - 1}")
     _, keys, data = _prepare(df, value, ())
+    if n <= limit:
+        return data.agg(F.element_at(F.array_sort(F.collect_list("_v")), k + 1)).first()[0]
     p = k / max(n - 1, 1)
     eps = 2.0 / accuracy
     rank_fn = lambda counted: counted.withColumn("_k", F.lit(k).cast("long"))
