@@ -314,3 +314,13 @@ def test_screened_roles_equal_exact_roles(spark, monkeypatch):
     screened = profile.role_lists(df)
     for role in ("categorical", "numeric", "cardinal", "other"):
         assert screened[role] == exact[role]
+
+
+def test_order_statistic_on_both_paths(spark):
+    rng = np.random.default_rng(9)
+    vals = np.concatenate([rng.normal(size=3000), np.full(500, 0.25)])
+    df = frame(spark, [(float(v),) for v in vals], "v double")
+    ordered = np.sort(vals)
+    for k in (0, 1, 1750, 2999, len(vals) - 1):
+        for limit in (1_000_000, 16):
+            assert quantiles.order_statistic(df, "v", k, len(vals), limit=limit) == ordered[k]
