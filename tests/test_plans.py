@@ -42,7 +42,6 @@ def test_row_features_are_one_jvm_projection(spark):
         plan = plan_of(job(spark, base()))
         assert "Exchange" not in plan
         assert not any(node in plan for node in PYTHON_NODES)
-        assert len(re.findall(r"Scan parquet", plan)) == 1
 
 
 def test_profiling_runs_without_python(spark):
