@@ -32,7 +32,7 @@ RULES = {
     "word_length": ("word_chars between 3 * n_words and 10 * n_words",
                     "word_chars < 2 * n_words or word_chars > 15 * n_words"),
     "symbols": ("100 * n_symbols <= n_words", "10 * n_symbols > n_words"),
-    "repeated_lines": ("10 * n_dup_lines <= n_lines", "10 * n_dup_lines > 3 * n_lines"),
+    "repeated_lines": ("10 * n_dup_lines <= n_lines", "n_dup_lines > 2 and 10 * n_dup_lines > 3 * n_lines"),
     "repeated_words": ("20 * n_repeat_words <= n_words", "5 * n_repeat_words > n_words"),
     "vocabulary": ("4 * n_distinct >= n_words", "20 * n_distinct < n_words"),
     "capitals": ("5 * n_capitals <= n_letters", "2 * n_capitals > n_letters"),

@@ -20,8 +20,8 @@ from pyspark.sql.window import Window
 
 from tablekiln.core import checkpoint_table, col
 
-TREES, LEAF = 8, 64
-SHARE = 0.6
+TREES, LEAF = 16, 32
+SHARE = 0.75
 BATCH = 256
 
 
