@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekiln.core import checkpoint_table
+from tablekiln.core import checkpoint_table, unique_name
 from tablekiln.sources.tables import read_table
 
 from . import bpe, langid, neardup, packing, pages, quality, sharding, toxicity, urls, vectors
@@ -31,7 +31,8 @@ def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word, symbol and repetition counts of every document, the probability
     that it is good text, and whether to keep it."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
-    return quality.quality(docs, quality.fit(docs)).select("doc_id", "quality.*")
+    counted = checkpoint_table(docs.select("doc_id", quality.measures(F.col("text")).alias("counts")))
+    return quality.judge(counted, quality.fit(counted, "counts"), "counts").select("doc_id", "counts.*", "quality.*")
 
 
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -107,13 +108,18 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """The documents whose text is in a recognisable language."""
-    found = langid.identify(docs, langid.fit(docs), name="_language")
-    return found.where(F.col("_language.lang_pred") != langid.UNKNOWN).select(*docs.columns)
+    name = unique_name(docs, "language")
+    return langid.identify(docs, langid.fit(docs), name=name) \
+        .where(F.col(f"{name}.lang_pred") != langid.UNKNOWN).select(*docs.columns)
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """The documents that the quality rules keep."""
-    return quality.quality(docs, quality.fit(docs), name="_quality").where("_quality.kept").select(*docs.columns)
+    counts = unique_name(docs, "counts")
+    counted = docs.withColumn(counts, quality.measures(F.col("text")))
+    verdict = unique_name(counted, "verdict")
+    return quality.judge(counted, quality.fit(counted, counts), counts, verdict) \
+        .where(F.col(f"{verdict}.kept")).select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

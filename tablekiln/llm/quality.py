@@ -16,15 +16,17 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablekiln.core import col, unique_name
+from tablekiln.core import quote
 
 from .words import hash_words, windows
 
-SYMBOLS = re.compile(r"[#*$%&|<>]")
-WHITE = re.compile(r"[ \t-\r]+")
+SYMBOLS = "#*$%&|<>"
+WHITE = " \t\n\v\f\r"
+# Signs that end a word, other than those that end a sentence or a clause.
+MARKS = re.compile(r"[!?*#$%&|](?!\S)")
 WINDOW = 5
 MEASURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-            "n_lines long, n_distinct long, n_letters long, n_capitals long, n_marks long")
+            "n_lines long, n_distinct long, n_capitals long, n_marks long")
 
 # Each rule: what speaks for a text, and what against it; otherwise it abstains.
 RULES = {
@@ -35,7 +37,7 @@ RULES = {
     "repeated_lines": ("10 * n_dup_lines <= n_lines", "n_dup_lines > 2 and 10 * n_dup_lines > 3 * n_lines"),
     "repeated_words": ("20 * n_repeat_words <= n_words", "5 * n_repeat_words > n_words"),
     "vocabulary": ("4 * n_distinct >= n_words", "20 * n_distinct < n_words"),
-    "capitals": ("5 * n_capitals <= n_letters", "2 * n_capitals > n_letters"),
+    "capitals": ("5 * n_capitals <= n_words", "2 * n_capitals > n_words"),
     "sentences": ("5 * n_marks <= n_words", "2 * n_marks > n_words"),
 }
 BASE_FAILED = "n_words < 10 or 100 * n_repeat_words > 20 * n_words"
@@ -53,12 +55,11 @@ def repeated_words(words: np.ndarray) -> int:
 
 
 def _measure(text: str, words: np.ndarray) -> tuple:
-    lines = [part for part in text.split("\n") if WHITE.sub("", part)]
-    letters = sum(map(str.isalpha, text)) if not text.isascii() else len(re.findall("[A-Za-z]", text))
-    return (len(words), len(WHITE.sub("", text)), len(SYMBOLS.findall(text)), len(lines) - len(set(lines)),
-            repeated_words(words), len(lines), len(np.unique(words)), letters,
-            sum(map(str.isupper, text)) if not text.isascii() else len(re.findall("[A-Z]", text)),
-            len(re.findall(r"[!?*#$%&|]+(?=\s|$)", text)))
+    lines = [line for line in text.split("\n") if line.strip(WHITE)]
+    spaces = sum(map(text.count, WHITE))
+    return (len(words), len(text) - spaces, sum(map(text.count, SYMBOLS)), len(lines) - len(set(lines)),
+            repeated_words(words), len(lines), len(np.unique(words)), sum(map(str.isupper, text.split())),
+            len(MARKS.findall(text)))
 
 
 def measures(text: Column) -> Column:
@@ -70,11 +71,14 @@ def measures(text: Column) -> Column:
     return run(text)
 
 
+def _at(measured: str, rule: str) -> str:
+    """A rule over the fields of a struct column."""
+    return re.sub(r"\b(n_\w+|word_chars)\b", lambda m: f"{quote(measured)}.{m[1]}", rule)
+
+
 def votes(measured: str) -> dict[str, Column]:
     """Each rule's vote on a struct column of measures: 1 for, -1 against, 0 abstains."""
-    def at(rule: str) -> str:
-        return re.sub(r"\b(n_\w+|word_chars)\b", rf"{measured}.\1", rule)
-    return {name: F.expr(f"case when {at(bad)} then -1 when {at(good)} then 1 else 0 end")
+    return {name: F.expr(f"case when {_at(measured, bad)} then -1 when {_at(measured, good)} then 1 else 0 end")
             for name, (good, bad) in RULES.items()}
 
 
@@ -105,28 +109,27 @@ def estimate(counts: pd.DataFrame, rounds: int = 200) -> tuple[float, dict[str,
     return before, {r: dict(zip((-1, 0, 1), map(float, odds[i]))) for i, r in enumerate(names)}
 
 
-def fit(docs: DataFrame, text: str = "text") -> tuple[float, dict[str, dict[int, float]]]:
-    """Estimate the vote model from every text. At most 3 ** (number of rules) patterns reach the driver."""
-    measured = docs.select(measures(col(text).cast("string")).alias("m"))
-    patterns = measured.select(*[v.alias(k) for k, v in votes("m").items()]).groupBy(*RULES).agg(F.count("*").alias("n"))
+def fit(counted: DataFrame, counts: str) -> tuple[float, dict[str, dict[int, float]]]:
+    """Estimate the vote model from the struct column ``counts`` of ``measures`` of every text.
+
+    At most 3 ** (number of rules) vote patterns reach the driver.
+    """
+    patterns = counted.select(*[v.alias(k) for k, v in votes(counts).items()]).groupBy(*RULES).agg(F.count("*").alias("n"))
     return estimate(patterns.toPandas().sort_values(list(RULES)))
 
 
-def quality(docs: DataFrame, model, text: str = "text", name: str = "quality") -> DataFrame:
-    """``docs`` with a struct column ``name``: the measures, ``base_failed``,
+def judge(counted: DataFrame, model, counts: str, name: str = "quality") -> DataFrame:
+    """``counted`` with a struct column ``name``: ``base_failed``, the
     ``probability`` of a good text, and ``kept``.
 
     ``kept`` needs a probability of at least 0.5 and no failed base rule. Null
     and empty texts have no words and fail the base rule.
     """
     before, odds = model
-    held = unique_name(docs, "measured")
-    with_measures = docs.withColumn(held, measures(col(text).cast("string")))
     total = F.lit(before)
-    for rule, vote in votes(held).items():
+    for rule, vote in votes(counts).items():
         total = total + F.when(vote == 1, odds[rule][1]).when(vote == -1, odds[rule][-1]).otherwise(odds[rule][0])
-    failed = F.expr(re.sub(r"\b(n_\w+)\b", rf"{held}.\1", BASE_FAILED))
+    failed = F.expr(_at(counts, BASE_FAILED))
     chance = 1 / (1 + F.exp(-total))
-    return with_measures.withColumn(name, F.struct(
-        F.col(f"{held}.*"), failed.alias("base_failed"), chance.alias("probability"),
-        (~failed & (chance >= 0.5)).alias("kept"))).drop(held)
+    return counted.withColumn(name, F.struct(failed.alias("base_failed"), chance.alias("probability"),
+                                             (~failed & (chance >= 0.5)).alias("kept")))
