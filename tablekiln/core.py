@@ -8,8 +8,6 @@ name instead of letting Spark parse it.
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,11 +42,6 @@ def type_name(dt: T.DataType) -> str:
     return dt.simpleString()
 
 
-def numeric_columns(df: DataFrame, exclude=()) -> list[str]:
-    return [f.name for f in df.schema.fields
-            if is_numeric(f.dataType) and f.name not in set(exclude)]
-
-
 def text_columns(df: DataFrame, exclude=()) -> list[str]:
     return [f.name for f in df.schema.fields
             if is_text(f.dataType) and f.name not in set(exclude)]
@@ -87,31 +80,18 @@ def nan_to_null(df: DataFrame, cols=None) -> DataFrame:
     return df.withColumns(changes) if changes else df
 
 
-def as_double(name: str) -> Column:
-    return col(name).cast("double")
-
-
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    Uses the cluster's ``spark.checkpoint.dir``. Only when the session names
-    none (a local test session) is a fresh private folder created and set.
+    This is ``spark.checkpoint.dir``. A session that names none gets a folder
+    in its warehouse, which all its executors can reach as well.
     """
     sc = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        if sc.getCheckpointDir() is None:
-            sc.setCheckpointDir(configured)
-        return configured.rstrip("/")
-    current = sc.getCheckpointDir()
-    if current:
-        # Spark appends a per-application folder; use its parent.
-        return os.path.dirname(current.rstrip("/"))
-    base = tempfile.mkdtemp(prefix="tablekiln-")
-    sc.setCheckpointDir(base)
-    return base
+    folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None) \
+        or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work"
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(folder)
+    return folder.rstrip("/")
 
 
 def fresh_path(spark: SparkSession, label: str) -> str:

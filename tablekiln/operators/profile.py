@@ -153,41 +153,13 @@ def column_roles(df: DataFrame, cat_th: int = CAT_TH, car_th: int = CAR_TH) -> D
               "numeric_but_categorical boolean")
 
 
-# Role screening: above this many cells (rows x columns) a HyperLogLog pass
-# first rules out columns estimated at SCREEN_BOUND levels or more; its
-# relative error (about 2%) cannot bring such a column near a threshold.
-SCREEN_CELLS = 50_000_000
-SCREEN_BOUND = 200
-
-
 def role_lists(df: DataFrame, cat_th: int = CAT_TH, car_th: int = CAR_TH) -> dict:
     """``{'categorical': [...], 'numeric': [...], 'cardinal': [...], 'other': [...],
-    'distinct': {col: n}}`` with columns in table order.
-
-    Small tables get exact distinct counts for every column. Large ones are
-    screened first, so the exact count (a shuffle of every distinct value)
-    runs only for columns that could fall near the 10 / 20 thresholds;
-    ``distinct`` then holds estimates for the screened-out columns.
-    """
-    columns = df.columns
+    'distinct': {col: n}}`` with columns in table order and exact distinct counts."""
     out = {"categorical": [], "numeric": [], "cardinal": [], "other": [], "distinct": {}}
-    if df.count() * len(columns) <= SCREEN_CELLS:
-        for r in column_roles(df, cat_th, car_th).collect():
-            out[r["role"]].append(r["column_name"])
-            out["distinct"][r["column_name"]] = r["n_distinct"]
-        return out
-    est = {r["column_name"]: r["approx_distinct"]
-           for r in approx_distinct_counts(df, columns, rsd=0.05).collect()}
-    small = [c for c in columns if est[c] < SCREEN_BOUND]
-    exact = {}
-    if small:
-        exact = {r["column_name"]: r["n_distinct"]
-                 for r in _distinct_only(nan_to_null(df, small), small).collect()}
-    for c in columns:
-        n = exact.get(c, 0) if c in small else est[c]
-        role, _ = role_of(field_type(df, c), n, cat_th, car_th)
-        out[role].append(c)
-        out["distinct"][c] = n
+    for r in column_roles(df, cat_th, car_th).collect():
+        out[r["role"]].append(r["column_name"])
+        out["distinct"][r["column_name"]] = r["n_distinct"]
     return out
 
 

@@ -41,6 +41,11 @@ REFINE_GRID = 64
 INF = float("inf")
 
 
+def _between(low: Column, high: Column, share: Column) -> Column:
+    """Linear interpolation that never leaves [low, high], and is exact where both are equal."""
+    return F.when(low == high, low).otherwise(F.least(high, low + (high - low) * share))
+
+
 def _inside(v: Column, lo: Column, hi: Column) -> Column:
     """v lies in the open interval (lo, hi); the ends may be infinite."""
     return (v > lo) & (v < hi)
@@ -141,8 +146,7 @@ def exact_quantiles(df: DataFrame, value: str, probs, by=(), *,
     fv = solved.select(*keys, F.col("_k").alias("_f"), F.col("_val").alias("_vf"))
     cv = solved.select(*keys, F.col("_k").alias("_cl"), F.col("_val").alias("_vc"))
     out = per_p.join(fv, keys + ["_f"]).join(cv, keys + ["_cl"])
-    value_expr = F.when(F.col("_f") == F.col("_cl"), F.col("_vf")).otherwise(
-        F.col("_vf") * (F.col("_cl") - F.col("_rn")) + F.col("_vc") * (F.col("_rn") - F.col("_f")))
+    value_expr = _between(F.col("_vf"), F.col("_vc"), F.col("_rn") - F.col("_f"))
     return out.select(*[F.col(k) for k in by], "p", value_expr.alias("value"))
 
 
@@ -153,7 +157,7 @@ def _direct(data: DataFrame, keys, by, probs) -> DataFrame:
     rn = (n - 1) * F.col("p")
     lo, hi = F.floor(rn).cast("int"), F.ceil(rn).cast("int")
     vf, vc = F.element_at("_s", lo + 1), F.element_at("_s", hi + 1)
-    value = F.when(lo == hi, vf).otherwise(vf * (hi - rn) + vc * (rn - lo))
+    value = _between(vf, vc, rn - lo)
     return (arr.withColumn("p", F.explode(F.array(*[F.lit(p) for p in probs])))
             .select(*[F.col(k) for k in by], "p", value.alias("value")))
 

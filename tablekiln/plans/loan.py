@@ -18,6 +18,7 @@ from ..operators.quantiles import approx_quantiles, column_quantiles
 from ..sources.tables import read_table
 
 TABLE = "loan_applications"
+LATER_TABLE = "loan_applications_later"
 KEY = "SK_ID_CURR"
 TARGET = "TARGET"
 SCALED = ["AMT_INCOME_TOTAL", "AMT_CREDIT", "AMT_ANNUITY", "EXT_SOURCE_2"]
@@ -126,6 +127,15 @@ def rare_encode(spark, base_dir) -> DataFrame:
     return model.transform(df).select(KEY, *texts)
 
 
+def rare_encode_oneway(spark, base_dir) -> DataFrame:
+    """Text columns of the later delivery, where every level with under a 1%
+    share of the stored applications, or unknown to them, becomes Rare."""
+    df = loans(spark, base_dir)
+    texts = text_columns(df)
+    model = encoding.RareEncoder(texts, 0.01).fit(df)
+    return model.transform(read_table(spark, base_dir, LATER_TABLE)).select(KEY, *texts)
+
+
 def outlier_fences(spark, base_dir) -> DataFrame:
     """Interquartile fences of each numeric-role column for the 0.25/0.75 and 0.05/0.95 pairs."""
     df = loans(spark, base_dir)
@@ -158,7 +168,7 @@ def outlier_capping(spark, base_dir, out_dir: str | None = None) -> DataFrame:
     df = loans(spark, base_dir)
     fences = outliers.fit_fences(df, numeric_role_columns(df))
     target = out_dir or fresh_path(spark, "loan_outlier_capping")
-    outliers.cap_columns(df, fences).write.mode("errorifexists").parquet(target)
+    outliers.cap_columns(read_table(spark, base_dir, TABLE), fences).write.mode("errorifexists").parquet(target)
     report = outliers.outlier_counts(df, fences)
     limits = spark.createDataFrame([(c, f.low, f.up) for c, f in fences.items()],
                                    "column_name string, low_limit double, up_limit double")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ..core import col, nan_to_null
 from ..functions import features as feat
 from ..functions import text
-from ..operators import encoding, missing, models, outliers, profile
+from ..operators import encoding, missing, models, outliers, profile, scaling
 from ..sources.tables import read_table
 
 TABLE = "passengers"
@@ -201,6 +201,15 @@ def group_survival(spark, base_dir) -> DataFrame:
         F.avg("Age").alias("age_mean"), F.count("Age").alias("age_count"))
 
 
+def age_scaling_summary(spark, base_dir) -> DataFrame:
+    """Age beside its standard, robust and min-max scaled copies: the same shape in other units."""
+    df = passengers(spark, base_dir).select("Age")
+    for name, scaler in (("standard", scaling.StandardScaler), ("robust", scaling.RobustScaler),
+                         ("min_max", scaling.MinMaxScaler)):
+        df = scaler(["Age"], output={"Age": f"Age_{name}_scaler"}).fit(df).transform(df)
+    return profile.numeric_summary(df, df.columns, [0.05, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 0.95, 0.99])
+
+
 def boxplot(spark, base_dir) -> DataFrame:
     """Box-plot numbers of age and fare: quartiles, whiskers and points beyond."""
     return profile.boxplot_stats(passengers(spark, base_dir), ["Age", "Fare"])

@@ -29,13 +29,19 @@ def reviews(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def first_delivery(df: DataFrame) -> DataFrame:
-    """One row per review id: the earliest delivered copy (ties broken by the
-    remaining columns). A struct minimum aggregates map-side, so a review id
-    delivered many times never gathers its copies in one task."""
-    rest = [c for c in df.columns if c not in (KEY, "ingested_at")]
-    first = F.min(F.struct("ingested_at", *rest)).alias("_first")
-    return df.groupBy(KEY).agg(first).select(KEY, *[F.col(f"_first.{c}").alias(c) for c in ["ingested_at"] + rest]) \
-        .select(*df.columns)
+    """One row per review id: the earliest delivered copy, ties to the smallest
+    Timestamp, course and rating. A struct minimum aggregates map-side, so a
+    review delivered many times never gathers its copies in one task; select
+    the needed columns first, as all of them are shuffled."""
+    order = ["ingested_at", *[c for c in ("Timestamp", "course_name", "Rating") if c in df.columns]]
+    rest = [c for c in df.columns if c not in (KEY, *order)]
+    fields = []
+    for c in order:
+        if c == "Rating":
+            fields.append(F.col(c).isNull().alias("_unrated"))
+        fields.append(F.col(c))
+    first = F.min(F.struct(*fields, *rest)).alias("_first")
+    return df.groupBy(KEY).agg(first).select(*[KEY if c == KEY else F.col(f"_first.{c}").alias(c) for c in df.columns])
 
 
 def with_review_time(df: DataFrame) -> DataFrame:
@@ -66,14 +72,17 @@ def review_date_features(spark, base_dir, out_dir: str | None = None,
     feed = reviews(spark, base_dir)
     good, bad = split_valid(feed)
     bad.write.mode("errorifexists").parquet(f"{target}/quarantine")
-    feats = date_features(first_delivery(good.drop("review_time")).transform(with_review_time), as_of)
+    feats = date_features(
+        first_delivery(good.select(KEY, "course_name", "Timestamp", "ingested_at")).transform(with_review_time), as_of)
     feats.write.mode("errorifexists").parquet(f"{target}/features")
     return spark.read.parquet(f"{target}/features")
 
 
 def course_rating_summary(spark, base_dir) -> DataFrame:
     """Per course: reviews, rated reviews, mean rating, mean progress and comment share."""
-    df = first_delivery(reviews(spark, base_dir))
+    df = first_delivery(reviews(spark, base_dir).select(
+        KEY, "course_name", "Timestamp", "Rating", "Progress", "ingested_at",
+        F.when(F.col("comment").isNotNull(), True).alias("comment")))
     return df.groupBy("course_name").agg(
         F.count(F.lit(1)).alias("n_reviews"),
         F.count("Rating").alias("n_rated"),

@@ -13,7 +13,7 @@ from ..sources.tables import read_table
 
 TABLE = "subscribers"
 KEY = "customerID"
-NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 SERVICES = ["PhoneService", "InternetService", "OnlineSecurity", "OnlineBackup",
             "DeviceProtection", "TechSupport", "StreamingTV", "StreamingMovies"]
 # Tenure bands in months: '0-1 Year' is [0, 12], then (12, 24] ... (60, 72].

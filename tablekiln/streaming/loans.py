@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..core import col, fresh_path, nan_to_null
 from ..operators import outliers
 from ..plans import loan as L
-from ..sources.tables import is_directory, read_stream
+from ..sources.tables import read_stream
 from . import run
 
 CAPPED = ["AMT_INCOME_TOTAL", "AMT_CREDIT", "AMT_ANNUITY"]
@@ -16,11 +16,12 @@ CAPPED = ["AMT_INCOME_TOTAL", "AMT_CREDIT", "AMT_ANNUITY"]
 def fitted_fences(spark: SparkSession, base_dir: str, path: str) -> dict:
     """The fences of the first run, stored beside the output; a restarted
     job reuses them instead of refitting on a table that has grown."""
-    if is_directory(spark, path):
-        rows = spark.read.parquet(path).collect()
+    schema = "column_name string, q1 double, q3 double, low_limit double, up_limit double"
+    rows = run.read_parts(spark, path, schema).collect()
+    if rows:
         return {r["column_name"]: outliers.Fence(r["low_limit"], r["up_limit"]) for r in rows}
     fences = outliers.fit_fences(L.loans(spark, base_dir), CAPPED, 0.05, 0.95)
-    outliers.fences_frame(spark, fences, 0.05, 0.95).coalesce(1).write.parquet(path)
+    run.write_part(outliers.fences_frame(spark, fences, 0.05, 0.95).coalesce(1), path, "fitted")
     return fences
 
 

@@ -17,29 +17,38 @@ from ..plans import reviews as R
 from ..sources.tables import read_stream
 from . import run
 
+FEATURES = ("review_id bigint, course_name string, review_time timestamp_ntz, year int, month int, "
+            "day_name string, year_diff int, month_diff int")
+COUNTS = "course_name string, year int, month int, n_reviews bigint, n_rated bigint, total double"
+
+
+def _new_reviews(batch: DataFrame, seen: DataFrame) -> DataFrame:
+    """The earliest valid copy of each review of an increment that no earlier increment held."""
+    valid = R.with_review_time(batch).where(F.col("review_time").isNotNull()).drop("review_time")
+    return R.with_review_time(R.first_delivery(valid)).join(seen.select(R.KEY), R.KEY, "left_anti")
+
+
 def date_features_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                          as_of: dt.date = R.AS_OF, files_per_batch: int | None = None) -> DataFrame:
     """Append date features of each new review to ``<out>/features`` and its
     raw row to ``<out>/quarantine`` when the Timestamp does not parse.
 
-    A review id is kept in the deduplication state once seen (the RocksDB
-    state store spills it to disk), so copies in later batches are dropped
-    however late they come. Both sinks are exactly-once file sinks.
+    The feed is in order of arrival, so the first copy of a review is the one
+    to keep. Later copies are recognised by the ids already written, however
+    late they come, and no state is held in memory between increments.
     """
     out = out_dir or fresh_path(spark, "review_date_features_stream")
-    run.use_disk_state(spark)
     feed = read_stream(spark, base_dir, R.TABLE, files_per_batch)
-    parsed = R.with_review_time(feed)
-    good = parsed.where(F.col("review_time").isNotNull()).dropDuplicates([R.KEY])
-    bad = parsed.where(F.col("review_time").isNull()).drop("review_time")
-    run.append_until_caught_up(R.date_features(good, as_of), f"{out}/features", f"{out}/_checkpoints/features")
-    run.append_until_caught_up(bad, f"{out}/quarantine", f"{out}/_checkpoints/quarantine")
-    return spark.read.schema(_feature_schema(spark)).parquet(f"{out}/features")
 
+    def write(batch: DataFrame, name: str) -> None:
+        seen = run.read_parts(spark, f"{out}/features", FEATURES, before=name)
+        new = _new_reviews(batch.select(R.KEY, "course_name", "Timestamp", "ingested_at"), seen)
+        run.write_part(R.date_features(new, as_of), f"{out}/features", name)
 
-def _feature_schema(spark):
-    return ("review_id bigint, course_name string, review_time timestamp_ntz, year int, month int, "
-            "day_name string, year_diff int, month_diff int")
+    run.batches_until_caught_up(feed, write, f"{out}/_checkpoints/features")
+    bad = R.with_review_time(feed).where(F.col("review_time").isNull()).drop("review_time")
+    run.append_until_caught_up(bad, f"{out}/quarantine", f"{out}/_checkpoints/quarantine")
+    return run.read_parts(spark, f"{out}/features", FEATURES)
 
 
 def monthly_reviews_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
@@ -47,19 +56,22 @@ def monthly_reviews_stream(spark: SparkSession, base_dir: str, out_dir: str | No
     """Per course and calendar month of the review time: reviews, rated
     reviews and mean rating, kept current as reviews arrive.
 
-    A review id is counted once however late its copy arrives (ids are kept
-    in disk-backed state). Late reviews update their own month: the
-    aggregate has one row per course and month, and the whole result is
-    rewritten each batch as a new version of the table.
+    Each increment adds its counts of new reviews to ``<out>/counts`` and their
+    ids to ``<out>/ids``; the result is the sum of all increments. A review
+    counts once, with its earliest copy, and a late one in its own month.
     """
     out = out_dir or fresh_path(spark, "course_monthly_reviews_stream")
-    run.use_disk_state(spark)
     feed = read_stream(spark, base_dir, R.TABLE, files_per_batch)
-    valid = (R.with_review_time(feed).where(F.col("review_time").isNotNull())
-             .dropDuplicates([R.KEY]))
-    agg = (valid.groupBy("course_name", F.year("review_time").cast("int").alias("year"),
-                         F.month("review_time").cast("int").alias("month"))
-           .agg(F.count(F.lit(1)).alias("n_reviews"), F.count("Rating").alias("n_rated"),
-                F.avg("Rating").alias("mean_rating")))
-    run.rewrite_until_caught_up(agg, f"{out}/table", f"{out}/_checkpoints/monthly")
-    return run.latest_version(spark, f"{out}/table")
+
+    def write(batch: DataFrame, name: str) -> None:
+        seen = run.read_parts(spark, f"{out}/ids", "review_id bigint", before=name)
+        new = _new_reviews(batch.select(R.KEY, "course_name", "Timestamp", "Rating", "ingested_at"), seen)
+        run.write_part(new.groupBy("course_name", F.year("review_time").alias("year"), F.month("review_time").alias("month"))
+                       .agg(F.count("*").alias("n_reviews"), F.count("Rating").alias("n_rated"),
+                            F.sum("Rating").alias("total")), f"{out}/counts", name)
+        run.write_part(new.select(R.KEY), f"{out}/ids", name)
+
+    run.batches_until_caught_up(feed, write, f"{out}/_checkpoints/monthly")
+    return run.read_parts(spark, f"{out}/counts", COUNTS).groupBy("course_name", "year", "month").agg(
+        F.sum("n_reviews").alias("n_reviews"), F.sum("n_rated").alias("n_rated"),
+        (F.sum("total") / F.sum("n_rated")).alias("mean_rating"))

@@ -7,6 +7,8 @@ up only what arrived since.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -29,25 +31,35 @@ def append_until_caught_up(df: DataFrame, path: str, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def rewrite_until_caught_up(df: DataFrame, path: str, checkpoint: str) -> None:
-    """Write the complete aggregate of each batch as a new version folder.
+def finished_parts(spark: SparkSession, path: str) -> dict[str, str]:
+    """The completely written parts under ``path``: name to folder.
 
-    A replayed batch rewrites its own version, so a restart never counts a
-    batch twice and readers always see a whole version.
+    A part may have been tried more than once; any finished try will do, as
+    all hold the same rows. Unfinished ones are ignored.
     """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/v={batch_id:012d}")
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return {}
+    tries = sorted((st.getPath() for st in fs.listStatus(folder) if st.isDirectory()), key=str)
+    done = [t for t in tries if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(t, "_SUCCESS"))]
+    return {t.getName().split("-")[0]: t.toString() for t in reversed(done)}
 
-    q = (df.writeStream.outputMode("complete").foreachBatch(write)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
+
+def write_part(df: DataFrame, path: str, name: str) -> None:
+    """Write one part, unless a finished try of it is there already."""
+    if name not in finished_parts(df.sparkSession, path):
+        df.write.parquet(f"{path}/{name}-{uuid.uuid4().hex}")
 
 
-def latest_version(spark: SparkSession, path: str) -> DataFrame:
-    """The newest complete version written by :func:`rewrite_until_caught_up`."""
-    jvm = spark.sparkContext._jvm
-    hp = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    versions = sorted(st.getPath().getName() for st in fs.listStatus(hp)
-                      if st.isDirectory() and st.getPath().getName().startswith("v="))
-    return spark.read.parquet(f"{path}/{versions[-1]}")
+def read_parts(spark: SparkSession, path: str, schema: str, before: str | None = None) -> DataFrame:
+    """All finished parts as one table, or those named before ``before``."""
+    found = [p for n, p in sorted(finished_parts(spark, path).items()) if before is None or n < before]
+    return spark.read.schema(schema).parquet(*found) if found else spark.createDataFrame([], schema)
+
+
+def batches_until_caught_up(df: DataFrame, write, checkpoint: str) -> None:
+    """Call ``write(batch, name)`` for each increment; a repeated increment has the same name."""
+    q = (df.writeStream.foreachBatch(lambda batch, number: write(batch, f"{number:012d}"))
+         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    q.awaitTermination()

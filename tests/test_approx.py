@@ -10,7 +10,7 @@ import pandas as pd
 
 from tablekiln.plans import loan
 
-from conftest import data_root
+from oracle import data_root
 
 
 def _loans(folder):

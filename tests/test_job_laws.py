@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tablekiln.plans import diamonds, loan, passengers, pipelines
 
-from conftest import data_root
+from oracle import data_root
 
 
 def base(folder="sf0.01"):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablekiln.plans import passengers, patients, subscribers
 
-from conftest import data_root
+from oracle import data_root
 
 
 def _accuracy_and_majority(df, label, prediction):

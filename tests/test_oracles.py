@@ -11,7 +11,7 @@ from tablekiln.plans import diamonds, loan, passengers, patients, reviews, subsc
 from tablekiln.streaming import loans as loan_stream
 from tablekiln.streaming import reviews as review_stream
 
-from conftest import data_root
+from oracle import data_root
 from oracle import compare
 
 CASES = [

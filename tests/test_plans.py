@@ -11,7 +11,7 @@ import re
 
 from tablekiln.plans import loan, passengers, subscribers
 
-from conftest import data_root
+from oracle import data_root
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 
