@@ -30,6 +30,8 @@ START, SPACE, LETTERS, NUMBERS, OTHERS, WHITES, ONE_MORE, TWO_MORE = range(8)
 WIDTH = 256
 CHUNK = 1 << 16
 REMEMBERED = 1_000_000
+SHORT_PIECE = 64
+NO_RANK = 1 << 31
 SAFE_CUT = re.compile(r"[^\s](?= [^\W\d_])")
 
 
@@ -191,6 +193,8 @@ class Tokenizer:
         ranks = self.ranks
         if piece in ranks:
             return [ranks[piece]]
+        if len(piece) <= SHORT_PIECE:
+            return self._merge_short(piece)
         end = len(piece)
         after = list(range(1, end + 1))
         before = list(range(-1, end - 1))
@@ -215,6 +219,24 @@ class Tokenizer:
                     heapq.heappush(heap, (rank, before[i], stop))
         return [ranks[piece[i:after[i]]] for i in range(end) if alive[i]]
 
+    def _merge_short(self, piece: bytes) -> list[int]:
+        """The same by looking at all pairs each time, which is faster for a word."""
+        rank = self.ranks.get
+        parts = [piece[i:i + 1] for i in range(len(piece))]
+        pairs = [rank(piece[i:i + 2], NO_RANK) for i in range(len(piece) - 1)]
+        while pairs:
+            lowest = min(pairs)
+            if lowest == NO_RANK:
+                break
+            at = pairs.index(lowest)
+            joined = parts[at] = parts[at] + parts.pop(at + 1)
+            del pairs[at]
+            if at < len(pairs):
+                pairs[at] = rank(joined + parts[at + 1], NO_RANK)
+            if at:
+                pairs[at - 1] = rank(parts[at - 1] + joined, NO_RANK)
+        return [self.ranks[p] for p in parts]
+
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each whole text as little-endian 32-bit integers."""
         for found in pieces(texts):
