@@ -46,9 +46,8 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     is held out from the labels the model learns from."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text") \
         .withColumn("held_out", F.coalesce(_checksum_part(4) == 2, F.lit(False)))
-    labels = read_table(spark, base_dir, "labels").select("doc_id", "toxic").where("toxic is not null") \
-        .dropDuplicates(["doc_id"])
-    model = toxicity.fit(docs.where("not held_out").join(labels, "doc_id"))
+    labels = read_table(spark, base_dir, "labels").where(~F.coalesce(_checksum_part(4) == 2, F.lit(False)))
+    model = toxicity.fit(docs, labels)
     return model.score(docs).select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 

@@ -176,14 +176,15 @@ class ToxicityModel:
         return scored.select(F.col(f"`{row}`.*"), chance.alias(name))
 
 
-def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", doc_id: str = "doc_id",
+def fit(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "toxic", doc_id: str = "doc_id",
         sample: int = SAMPLE) -> ToxicityModel:
-    """Fit on about ``sample`` labelled rows of each class, drawn by a hash of the id.
+    """Fit on the texts of about ``sample`` rows of ``labels`` of each class, drawn by a hash of the id.
 
-    Rows without a label are left out.
+    Rows without a 0/1 label are left out. The drawn ids are few, so they are
+    broadcast and no text moves for the join.
     """
-    rows = labelled.select(col(doc_id).alias("doc_id"), col(text).cast("string").alias("text"),
-                           col(label).cast("int").alias("label")).where("label in (0, 1)")
+    rows = labels.select(col(doc_id).alias("doc_id"), col(label).cast("int").alias("label")) \
+        .where("label in (0, 1)").dropDuplicates(["doc_id"])
     counts = {r["label"]: r["n"] for r in rows.groupBy("label").agg(F.count("*").alias("n")).collect()}
     total = sum(counts.values())
     if len(counts) < 2:
@@ -191,8 +192,10 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", doc_id: s
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20))
     share = F.when(F.col("label") == 1, min(1.0, sample / counts[1])).otherwise(min(1.0, sample / counts[0]))
     part = F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(10))
-    chosen = checkpoint_table(rows.where(draw < share * (1 << 20)).withColumn("part", part)
-                              .withColumn("half", (F.col("part") % 2).cast("int")))
+    drawn = rows.where(draw < share * (1 << 20)).withColumn("part", part) \
+        .withColumn("half", (F.col("part") % 2).cast("int"))
+    chosen = checkpoint_table(docs.select(col(doc_id).alias("doc_id"), col(text).cast("string").alias("text"))
+                              .join(F.broadcast(drawn), "doc_id"))
     # A drawn row stands for as many rows as its class has in the table.
     weight = F.when(F.col("label") == 1, max(1.0, counts[1] / sample)).otherwise(max(1.0, counts[0] / sample))
     lexicons = learn_lexicons(chosen)
