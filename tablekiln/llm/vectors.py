@@ -21,16 +21,23 @@ from pyspark.sql.window import Window
 from tablekiln.core import checkpoint_table, col
 
 TREES, LEAF = 16, 32
+LEAVES = 64
 SHARE = 0.75
 BATCH = 256
 
 
 class Forest:
-    """Random-projection trees over the rows of a matrix."""
+    """Random-projection trees over the rows of a matrix.
 
-    def __init__(self, vectors: np.ndarray, trees: int = TREES, leaf: int = LEAF, seed: int = 5) -> None:
+    A leaf holds at most ``leaf`` rows. By default leaves grow with the
+    matrix, to about ``LEAVES`` a tree, so that a query opens no more of them
+    in a large one.
+    """
+
+    def __init__(self, vectors: np.ndarray, trees: int = TREES, leaf: int | None = None, seed: int = 5) -> None:
         rng = np.random.default_rng(seed)
         self.size = len(vectors)
+        leaf = leaf or max(LEAF, math.ceil(self.size / LEAVES))
         self.planes: list[np.ndarray] = []
         self.cuts: list[float] = []
         self.sides: list[tuple[int, int]] = []
