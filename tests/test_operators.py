@@ -73,6 +73,14 @@ def test_knn_fill(spark):
     assert [(r["id"], r["filled"]) for r in filled] == [(4, 15.0)]
 
 
+def test_knn_fill_with_text_keys_and_without_donors(spark):
+    df = frame(spark, [("a", 0.0, 10.0), ("b", 1.0, 20.0), ("c", 9.0, 90.0), ("d", 0.4, None)],
+               "id string, x double, y double")
+    filled = neighbours.knn_impute(df, "id", "y", ["x"], k=2).collect()
+    assert [(r["id"], r["filled"]) for r in filled] == [("d", 15.0)]
+    assert neighbours.knn(df, df.limit(0), "id", ["x"], k=2).collect() == []
+
+
 def test_zero_to_null_needs_zero_minimum(spark):
     df = frame(spark, [(1, -1), (2, 0), (3, 2)], "id int, x bigint")
     assert column(missing.zero_to_null(df, exclude=["id"]), "x") == [-1, 0, 2]
@@ -269,9 +277,10 @@ def test_lof_with_one_point_holding_a_third_of_rows(spark):
     assert all(math.isclose(got[i], want[i], rel_tol=1e-9, abs_tol=1e-9) for i in want)
 
 
-def test_neighbours_across_many_partitions_and_cells(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "ROWS_PER_RANGE", 97)
-    monkeypatch.setattr(neighbours, "DEFAULT_CELL", 8)
+def test_neighbours_across_many_regions_tasks_and_cells(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "REGION_ROWS", 97)
+    monkeypatch.setattr(neighbours, "QUERIES_PER_TASK", 40)
+    monkeypatch.setattr(neighbours, "CELL_ROWS", 8)
     rng = np.random.default_rng(8)
     pts = np.round(rng.normal(size=(800, 3)) * [10, 1, 0.1], 2)
     pts[40:60] = pts[3]
