@@ -31,7 +31,7 @@ def loans(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def numeric_role_columns(df: DataFrame) -> list[str]:
     """Numeric-role columns (by the 10/20 distinct-count rule) except the id."""
-    return [c for c in profile.role_lists(df)["numeric"] if c != KEY]
+    return profile.role_lists(df.drop(KEY, *text_columns(df)))["numeric"]
 
 
 def column_roles(spark, base_dir) -> DataFrame:
