@@ -66,3 +66,19 @@ def test_encoding_prep_keeps_rows_and_encodes_text(spark):
     out = loan.encoding_prep(spark, base())
     assert out.count() == spark.read.parquet(os.path.join(base(), "loan_applications.parquet")).count()
     assert not [f.name for f in out.schema.fields if f.dataType.simpleString() == "string"]
+
+
+def test_encoded_survival_features_are_reviewed_level_by_level(spark):
+    for folder in ("sf0.01", "odd"):
+        total = passengers.passengers(spark, base(folder)).count()
+        report = pipelines.survival_rare_report(spark, base(folder)).toPandas()
+        assert not report.duplicated(["feature", "level"]).any()
+        assert not report["feature"].str.endswith(".0").any()
+        assert {"PCLASS_3", "NEW_TITLE_Mr"} <= set(report["feature"]) and "SURVIVED" not in set(report["feature"])
+        for _, rows in report.groupby("feature"):
+            assert (rows["n_levels"] == len(rows)).all() and rows["n"].sum() <= total
+            assert (rows["near_constant"] == (len(rows) == 2 and rows["n"].min() < 0.01 * total)).all()
+        classes = passengers.passengers(spark, base(folder)).where("Pclass = 3").agg(
+            F.count("*").alias("n"), F.avg("Survived").alias("rate")).first()
+        third = report[(report["feature"] == "PCLASS_3") & (report["level"] == "1")].iloc[0]
+        assert third["n"] == classes["n"] and abs(third["survival_rate"] - classes["rate"]) < 1e-9

@@ -314,15 +314,12 @@ def test_outlier_preview_shows_five_of_many(spark):
     assert [r["id"] for r in outliers.outlier_preview(small, "x", g, "id").collect()] == [50, 51, 52]
 
 
-def test_screened_roles_equal_exact_roles(spark, monkeypatch):
+def test_role_lists_hold_exact_distinct_counts(spark):
     rows = [(i, i % 3, f"t{i % 25}", f"c{i % 4}", float(i) / 7, None if i % 5 else "x") for i in range(400)]
     df = frame(spark, rows, "id bigint, small bigint, many string, few string, x double, sparse string")
-    exact = profile.role_lists(df)
-    monkeypatch.setattr(profile, "SCREEN_CELLS", 10)
-    monkeypatch.setattr(profile, "SCREEN_BOUND", 30)
-    screened = profile.role_lists(df)
-    for role in ("categorical", "numeric", "cardinal", "other"):
-        assert screened[role] == exact[role]
+    assert profile.role_lists(df) == {
+        "categorical": ["small", "few", "sparse"], "numeric": ["id", "x"], "cardinal": ["many"], "other": [],
+        "distinct": {"id": 400, "small": 3, "many": 25, "few": 4, "x": 400, "sparse": 1}}
 
 
 def test_order_statistic_on_both_paths(spark):
