@@ -25,8 +25,3 @@ def rint_round(x: Column, places: int = 2) -> Column:
     NumPy does (``round(0.125, 2)`` gives 0.12, ``1.015`` gives 1.01)."""
     scale = float(10 ** places)
     return F.rint(x * F.lit(scale)) / F.lit(scale)
-
-
-def safe_ratio(a: Column, b: Column) -> Column:
-    """a / b, null when b is zero or either side is null."""
-    return F.try_divide(a.cast("double"), b.cast("double"))
