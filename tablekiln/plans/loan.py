@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..core import col, fresh_path, nan_to_null, text_columns
+from ..core import checkpoint_table, col, fresh_path, nan_to_null, text_columns
 from ..functions.stats import rint_round
-from ..operators import encoding, missing, outliers, profile, scaling, table
+from ..operators import encoding, missing, neighbours, outliers, profile, scaling, table
 from ..operators.quantiles import approx_quantiles, column_quantiles
 from ..sources.tables import read_table
 
@@ -257,6 +257,24 @@ def score_group_median_fill(spark, base_dir) -> DataFrame:
     return model.transform(df).select(KEY, "ORGANIZATION_TYPE", "EXT_SOURCE_3")
 
 
+def knn_score_fill(spark, base_dir) -> DataFrame:
+    """Missing external scores filled from the five most similar applications,
+    which may have gaps themselves. Similar are those whose scaled numbers and
+    text levels differ least over the columns both have."""
+    df = loans(spark, base_dir).dropDuplicates([KEY])
+    texts = text_columns(df)
+    levelled = profile.role_lists(df.select(*texts))["categorical"]
+    numbers = [c for c in df.columns if c not in (KEY, *texts)]
+    scaled = {c: f"scaled_{c}" for c in numbers}
+    scores = [c for c in numbers if c.startswith("EXT_SOURCE_")]
+    model = scaling.MinMaxScaler(numbers, output=scaled).fit(df)
+    onehot = encoding.OneHotEncoder(levelled, drop_first=True).fit(df)
+    table_ = checkpoint_table(onehot.transform(model.transform(df)).select(
+        KEY, *scores, *scaled.values(), *map(col, onehot.output_columns())))
+    features = {scaled[c]: c if c in scores else None for c in numbers} | dict.fromkeys(onehot.output_columns())
+    return neighbours.knn_impute_gaps(table_, KEY, scores, features).select(KEY, *scores)
+
+
 def top_incomes(spark, base_dir, k: int = 100) -> DataFrame:
     """The k applications with the highest income; repeated rows once."""
     df = loans(spark, base_dir).select(KEY, "AMT_INCOME_TOTAL", "ORGANIZATION_TYPE")

@@ -265,6 +265,38 @@ def test_roles_partition_columns(spark):
                      "few": "categorical", "x": "numeric"}
 
 
+def test_knn_fill_with_gaps_matches_brute_force(spark, monkeypatch):
+    """Made-up rows with gaps, searched in many small regions."""
+    monkeypatch.setattr(neighbours, "REGION_ROWS", 64)
+    rng = np.random.default_rng(4)
+    names = ["a", "b", "c", "d"]
+    values = np.round(rng.random((500, 4)), 2)
+    values[:, 2:][rng.random((500, 2)) < 0.3] = np.nan
+    rows = [(i, *(None if np.isnan(v) else float(v) for v in row)) for i, row in enumerate(values)]
+    df = spark.createDataFrame(rows, "id long, a double, b double, c double, d double")
+    got = neighbours.knn_impute_gaps(df, "id", ["c", "d"], {n: n if n in "cd" else None for n in names}, k=3).collect()
+    assert len(got) == len(rows)
+    for r in got:
+        for t in (2, 3):
+            if not np.isnan(values[r["id"], t]):
+                assert r[names[t]] == values[r["id"], t]
+                continue
+            used = [0, 1, 5 - t]
+            donors = np.flatnonzero(~np.isnan(values[:, t]))
+            far = np.nanmean((values[donors][:, used] - values[r["id"], used]) ** 2, axis=1)
+            kth = np.sort(far)[2]
+            sure, tied = donors[far < kth - 1e-12], donors[np.abs(far - kth) <= 1e-12]
+            lowest, highest = (sum(sorted(values[tied, t], reverse=way)[:3 - len(sure)]) for way in (False, True))
+            total = 3 * r[names[t]] - values[sure, t].sum()
+            assert lowest - 1e-9 <= total <= highest + 1e-9
+
+
+def test_knn_fill_with_gaps_without_donors(spark):
+    df = spark.createDataFrame([(1, None, 0.5), (2, None, None)], "id long, y double, x double")
+    got = neighbours.knn_impute_gaps(df, "id", ["y"], {"x": None}).collect()
+    assert sorted(r["id"] for r in got) == [1, 2] and all(r["y"] is None for r in got)
+
+
 def test_lof_with_one_point_holding_a_third_of_rows(spark):
     rng = np.random.default_rng(21)
     pts = np.round(rng.normal(size=(900, 2)) * [3, 1], 2)
