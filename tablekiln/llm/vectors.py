@@ -24,6 +24,8 @@ TREES, LEAF = 16, 32
 LEAVES = 64
 SHARE = 0.75
 BATCH = 256
+# At most this many scores are held at once, so a larger block takes fewer queries at a time.
+SCORES = 1 << 23
 
 
 class Forest:
@@ -157,8 +159,9 @@ def nearest(table: DataFrame, queries: DataFrame, k: int = 20, share: float = SH
                     ids = np.concatenate([p["vec_id"].to_numpy() for p in parts])
                     vectors = np.stack([v for p in parts for v in p["v"]])
                     forest = Forest(vectors)
-                for start in range(0, len(asking), BATCH):
-                    cut = asking.iloc[start:start + BATCH]
+                step = max(1, min(BATCH, SCORES // len(ids)))
+                for start in range(0, len(asking), step):
+                    cut = asking.iloc[start:start + step]
                     yield search_block(ids, vectors, forest, cut["vec_id"].to_numpy(), np.stack(cut["v"].to_list()),
                                        k, share)
 
