@@ -285,6 +285,14 @@ def encoded(text: Column, shared) -> Column:
     return run(text)
 
 
+def token_count(text: Column, shared) -> Column:
+    """Number of ids of whole texts, without keeping the ids; a null text has none."""
+    @F.pandas_udf("long")
+    def run(texts: pd.Series) -> pd.Series:
+        return pd.Series([len(p) // 4 for p in _tokenizer(shared).encode(texts)], dtype="int64")
+    return run(text)
+
+
 def decoded(ids: Column, shared) -> Column:
     """The bytes of an ``array<int>`` of ids; null stays null."""
     @F.pandas_udf("binary")

@@ -16,7 +16,6 @@ from . import bpe, langid, neardup, packing, pages, quality, sharding, toxicity,
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 SHARDS = [f"shard-{i:03d}" for i in range(64)]
-BYTES_PER_TOKEN = 4
 URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow",
              "net/es/": "block", "net/fr/": "block"}
 BLOCKED_TERMS = ["adult", "ads", "bets", "casino", "pills", "porn", "spam", "xxx"]
@@ -54,11 +53,11 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """The training sequence and position of every piece of every document.
     Documents with the same text are one duplicate cluster."""
-    return _pack(read_table(spark, base_dir, "documents"))
+    return _pack(spark, read_table(spark, base_dir, "documents"))
 
 
-def _pack(docs: DataFrame) -> DataFrame:
-    size = F.ceil(F.octet_length("text") / BYTES_PER_TOKEN)
+def _pack(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    size = bpe.token_count(F.col("text"), bpe.share_ranks(spark, VOCABULARY))
     return packing.pack(docs.select("doc_id", "source", size.alias("n_tokens"),
                                     F.xxhash64(F.when(F.col("text") != "", F.lower("text"))).alias("cluster")))
 
@@ -131,4 +130,4 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str)
 
 def pack_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """The training sequence and position of every piece of the documents."""
-    return _pack(docs)
+    return _pack(spark, docs)

@@ -12,7 +12,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from tablekiln.llm import bpe, langid, neardup, packing, quality, toxicity
+from tablekiln.llm import bpe, jobs, langid, neardup, packing, quality, toxicity
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WORDS = [f"w{i}" for i in range(3000)]
@@ -182,6 +182,13 @@ def test_packing_keeps_every_token_and_every_rule(spark):
     assert packing.pack(docs.limit(0)).count() == 0
 
 
+def test_packed_lengths_are_those_of_the_tokenizer(spark, vocabulary):
+    texts = ["the house of the people", "die Straßenbahnhaltestelle", _text(1, 3000), "", None]
+    docs = _docs(spark, texts).withColumn("source", F.lit("a"))
+    got = jobs.pack_documents(spark, docs, "").toPandas().groupby("doc_id").n_tokens.sum().to_dict()
+    assert got == {i: len(vocabulary[1].encode_ordinary(t or "")) for i, t in enumerate(texts)}
+
+
 def test_best_fit_takes_the_tightest_compatible_sequence():
     bins = packing.Bins(100, 2)
     assert bins.put(60, 1, 0) == (0, 0) and bins.put(70, 2, 0) == (1, 0)
