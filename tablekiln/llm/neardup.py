@@ -12,7 +12,9 @@ of 0.8, a pair fails to meet with a probability of 2 in 100,000.
 
 Documents of a bucket are not paired with one another. They are gathered
 around the bucket's smallest id in blocks of bounded size, and each block
-yields only the links that connect its documents.
+yields only the links that connect its documents. Documents that many others
+resemble only in part, such as filled-in forms, are told apart by their rarest
+shingles before they are compared further.
 """
 
 from __future__ import annotations
@@ -32,6 +34,7 @@ from .words import grouped, hash_words, mix, shingles
 CHUNKS, CHUNK = 10, 6
 BLOCK = 512
 SALTS = 32
+SLOTS = 1 << 18
 _FACTORS = np.random.default_rng(60).integers(1, 2**63, CHUNKS * CHUNK, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _PLACES = np.random.default_rng(61).integers(1, 2**63, CHUNKS * CHUNK, dtype=np.uint64) | np.uint64(1)
 
@@ -116,6 +119,68 @@ def _links_in_blocks(members: DataFrame, texts: DataFrame, length: int, percent:
             .mapInPandas(run, "a long, b long"))
 
 
+def _gather(keyed: DataFrame) -> DataFrame:
+    """``(leader, doc_id)``: the documents of each bucket of ``keys`` around its smallest id."""
+    buckets = keyed.select("doc_id", F.explode("keys").alias("key"))
+    leaders = buckets.groupBy("key").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")) \
+        .where("leader < last").select("key", "leader")
+    return checkpoint_table(buckets.join(leaders, "key").select("leader", "doc_id").distinct())
+
+
+def _rare_shingles(texts: DataFrame, length: int, percent: int) -> DataFrame:
+    """``(doc_id, keys)``: so many of each document's rarest shingles that any
+    two documents as similar as ``percent`` have one of them in common.
+
+    That holds for any order of shingles that all documents share. This one
+    goes by counts of ``SLOTS`` groups of shingles, so its size is fixed.
+    """
+    def count(batches):
+        totals = np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            for words in hash_words(batch["text"], lower=True):
+                np.add.at(totals, _slots(shingles(words, length)), 1)
+        used = np.flatnonzero(totals)
+        yield pd.DataFrame({"slot": used, "n": totals[used]})
+
+    totals = np.zeros(SLOTS, np.int64)
+    for slot, n in texts.mapInPandas(count, "slot long, n long").groupBy("slot").agg(F.sum("n")).collect():
+        totals[slot] = n
+    shared = texts.sparkSession.sparkContext.broadcast(totals)
+
+    def choose(batches):
+        for batch in batches:
+            keys = []
+            for words in hash_words(batch["text"], lower=True):
+                found = shingles(words, length)
+                order = np.lexsort((found, shared.value[_slots(found)]))
+                keys.append(found[order[:len(found) + 1 + -percent * len(found) // 100]].view(np.int64))
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "keys": keys})
+
+    return checkpoint_table(texts.mapInPandas(choose, "doc_id long, keys array<long>"))
+
+
+def _slots(found: np.ndarray) -> np.ndarray:
+    return (found % np.uint64(SLOTS)).astype(np.int64)
+
+
+def _block_pairs(around: DataFrame, groups: DataFrame) -> DataFrame:
+    """``(leader, block, doc_id)``: blocks of bounded size in which every two
+    documents around a leader meet, unless both are in its largest component."""
+    members = checkpoint_table(around.join(groups.toDF("doc_id", "own"), "doc_id", "left")
+                               .select("leader", "doc_id", F.coalesce("own", "doc_id").alias("own")))
+    sizes = members.groupBy("leader", "own").agg(F.count("*").alias("n")) \
+        .groupBy("leader").agg(F.max(F.struct("n", "own")).alias("main"), F.sum("n").alias("n")) \
+        .where("n > main.n") \
+        .select("leader", F.col("main.own").alias("main"), F.ceil((F.col("n") - F.col("main.n")) * 2 / BLOCK).alias("others"),
+                F.ceil(F.col("main.n") * 2 / BLOCK).alias("mains"))
+    halves = members.join(sizes, "leader").withColumn("half", F.expr(
+        "if(own = main, others + pmod(xxhash64(doc_id), mains), pmod(xxhash64(doc_id), others))"))
+    return halves.withColumn("with", F.explode(F.expr("sequence(0L, others + if(own = main, 0L, mains) - 1)"))) \
+        .where("half <> with") \
+        .select("leader", (F.least("half", "with") * (F.col("others") + F.col("mains")) + F.greatest("half", "with"))
+                .alias("block"), "doc_id")
+
+
 def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
                     length: int = 5, percent: int = 80) -> DataFrame:
     """One row ``(doc_id, n_shingles, component_id, kept)`` per row of ``docs``.
@@ -138,10 +203,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     alike = checkpoint_table(alike)
     firsts = known.join(alike.select(F.col("first_id").alias("doc_id"), "digest"), ["doc_id", "digest"], "left_semi")
 
-    buckets = firsts.select("doc_id", F.explode("keys").alias("key"))
-    leaders = buckets.groupBy("key").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")) \
-        .where("leader < last").select("key", "leader")
-    around = checkpoint_table(buckets.join(leaders, "key").select("leader", "doc_id").distinct())
+    around = _gather(firsts)
     sizes = around.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     placed = checkpoint_table(around.join(sizes, "leader").withColumn(
         "block", F.pmod(F.xxhash64("doc_id"), F.col("blocks"))))
@@ -154,18 +216,18 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
         .union(everywhere.select("leader", "block", "doc_id")), texts, length, percent))
     groups = connected_components(links)
 
-    # Where a group has several blocks, documents not connected with the leader meet all blocks.
-    split = placed.where("blocks > 1") \
+    # Blocks of one group share only their leader. Where some documents are not connected with it,
+    # the group's documents are gathered anew, around the shingles that few of them have.
+    apart = placed.where("blocks > 1") \
         .join(groups.toDF("doc_id", "own"), "doc_id", "left") \
         .join(groups.toDF("leader", "main"), "leader", "left") \
-        .withColumn("apart", F.coalesce("own", "doc_id") != F.coalesce("main", "leader"))
-    open_groups = split.where("apart").select("leader").distinct()
-    crossing = split.join(open_groups, "leader", "left_semi").withColumn(
-        "block", F.explode(F.expr("if(apart, sequence(0L, blocks - 1), array(block))")))
-    more = checkpoint_table(_links_in_blocks(
-        crossing.select("leader", "block", "doc_id"), texts, length, percent))
-    if not more.isEmpty():
-        groups = connected_components(links.union(more))
+        .where(F.coalesce("own", "doc_id") != F.coalesce("main", "leader")).select("leader").distinct()
+    mixed = checkpoint_table(placed.join(apart, "leader", "left_semi").select("doc_id").distinct())
+    if not mixed.isEmpty():
+        rare = _rare_shingles(texts.join(mixed, "doc_id", "left_semi"), length, percent)
+        more = checkpoint_table(_links_in_blocks(_block_pairs(_gather(rare), groups), texts, length, percent))
+        if not more.isEmpty():
+            groups = connected_components(links.union(more))
 
     # A hot digest is spread over salts before its component is joined to its rows.
     found = alike.join(groups.toDF("first_id", "component"), "first_id", "left") \

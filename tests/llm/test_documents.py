@@ -63,6 +63,24 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch):
         assert got[i]["kept"] == (group[i] == i)
 
 
+def test_texts_that_share_a_long_passage_stay_in_small_blocks(spark, monkeypatch):
+    monkeypatch.setattr(neardup, "BLOCK", 16)
+    sizes = []
+    compare = neardup._links_in_blocks
+
+    def watched(members, *args):
+        sizes.extend(r["count"] for r in members.groupBy("leader", "block").count().collect())
+        return compare(members, *args)
+
+    monkeypatch.setattr(neardup, "_links_in_blocks", watched)
+    passage = _text(1, 100)
+    texts = [f"{passage} {_text(100 + i, 60)}" for i in range(300)]
+    texts += [f"{t} end" for t in texts[::10]]
+    got = {r["doc_id"]: r["component_id"] for r in neardup.near_duplicates(_docs(spark, texts), length=4).collect()}
+    assert [got[i] for i in range(len(texts))] == _plain_groups(texts, 4, 80)[1]
+    assert max(sizes) <= 3 * 16
+
+
 def test_near_duplicates_of_odd_tables(spark):
     rows = spark.createDataFrame([(None, "a b c d e f"), (3, "a b c d e f"), (3, "a b c d e f"), (4, None)],
                                  "doc_id long, text string")
