@@ -15,6 +15,7 @@ from tablekiln.sources.tables import read_table
 from . import bpe, langid, neardup, packing, pages, quality, sharding, toxicity, urls, vectors
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+LABELLED = 100_000
 SHARDS = [f"shard-{i:03d}" for i in range(64)]
 URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow",
              "net/es/": "block", "net/fr/": "block"}
@@ -105,10 +106,26 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The documents whose text is in a recognisable language."""
+    """The documents whose text is in a recognisable language.
+
+    A fifth of the texts is kept out of the language profiles and shows how
+    well a text fits languages that are not its own; it must fit better to stay. Where no language can be learned, every
+    text with a letter stays, and so does one labelled with a language that
+    has no profile.
+    """
     name = unique_name(docs, "language")
-    return langid.identify(docs, langid.fit(docs), name=name) \
-        .where(F.col(f"{name}.lang_pred") != langid.UNKNOWN).select(*docs.columns)
+    kept_out = F.coalesce(F.pmod(F.xxhash64("text"), F.lit(5)) == 0, F.lit(False))
+    profiles = langid.fit(docs.where(~kept_out))
+    if not profiles:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    labelled = docs.where(kept_out & F.col("lang").isin(*profiles)) \
+        .where(F.pmod(F.xxhash64("text", F.lit(1)), F.greatest(F.lit(1), F.lit(docs.count() // LABELLED))) == 0)
+    lows = langid.lowest_scores(labelled, profiles)
+    low = F.array(*map(F.lit, lows))[langid.length_band()]
+    return langid.identify(docs, profiles, name=name) \
+        .where(F.col(f"{name}.lang_pred") != langid.UNKNOWN) \
+        .where((F.col(f"{name}.score") >= low) | F.coalesce(~F.col("lang").isin(*profiles), F.lit(False))) \
+        .select(*docs.columns)
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

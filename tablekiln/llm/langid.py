@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablekiln.core import col
@@ -19,6 +19,8 @@ SIZE = 2048
 GRAM = 3
 UNKNOWN = "und"
 SAMPLE = 2000
+SPREAD = 3
+ENOUGH = 10
 _BITS = np.uint64(21)
 _LETTERS: dict[int, np.ndarray] = {}
 
@@ -105,7 +107,8 @@ def fit(docs: DataFrame, text: str = "text", lang: str = "lang", doc_id: str = "
 
 
 def predictor(profiles: dict[str, np.ndarray]):
-    """A column function ``text -> (lang_pred, score)``.
+    """A column function ``text, left out -> (lang_pred, score)``; the language
+    that ``left out`` names, if any, is not considered.
 
     ``score`` is the cosine with the language's profile, not below 0. A null
     text, one without letters, and any text when no language is known give
@@ -115,7 +118,7 @@ def predictor(profiles: dict[str, np.ndarray]):
     matrix = np.stack(list(profiles.values())).T.astype(np.float32) if names else None
 
     @F.pandas_udf("lang_pred string, score double")
-    def predict(batches: pd.Series) -> pd.DataFrame:
+    def predict(batches: pd.Series, left_out: pd.Series) -> pd.DataFrame:
         counted = [gram_counts(t) for t in batches]
         known = np.unique(np.concatenate([g for g, _ in counted] or [np.zeros(0, np.uint64)]))
         if not names or not len(known):
@@ -124,7 +127,7 @@ def predictor(profiles: dict[str, np.ndarray]):
         parts = np.concatenate([gram_vectors(known[i:i + 1024]).astype(np.float32) @ matrix
                                 for i in range(0, len(known), 1024)]).astype(float)
         langs, scores = [], []
-        for grams, counts in counted:
+        for (grams, counts), without in zip(counted, left_out):
             if not len(grams):
                 langs.append(UNKNOWN)
                 scores.append(0.0)
@@ -132,6 +135,8 @@ def predictor(profiles: dict[str, np.ndarray]):
             # Vectors of different runs are nearly orthogonal, each of squared length SIZE.
             length = np.sqrt(SIZE * (counts.astype(float) ** 2).sum())
             cosines = counts @ parts[np.searchsorted(known, grams)] / length
+            if without in profiles:
+                cosines[names.index(without)] = -1
             best = int(np.argmax(cosines))
             langs.append(names[best])
             scores.append(float(min(1.0, max(0.0, cosines[best]))))
@@ -140,6 +145,37 @@ def predictor(profiles: dict[str, np.ndarray]):
     return predict
 
 
-def identify(docs: DataFrame, profiles: dict[str, np.ndarray], text: str = "text", name: str = "language") -> DataFrame:
-    """``docs`` with a struct column ``name`` of ``lang_pred`` and ``score``."""
-    return docs.withColumn(name, predictor(profiles)(col(text).cast("string")))
+def identify(docs: DataFrame, profiles: dict[str, np.ndarray], text: str = "text", name: str = "language",
+             left_out: str | None = None) -> DataFrame:
+    """``docs`` with a struct column ``name`` of ``lang_pred`` and ``score``.
+
+    The column ``left_out`` names a language that is not considered for its row.
+    """
+    without = col(left_out) if left_out else F.lit(None)
+    return docs.withColumn(name, predictor(profiles)(col(text).cast("string"), without.cast("string")))
+
+
+def lowest_scores(docs: DataFrame, profiles: dict[str, np.ndarray], text: str = "text", lang: str = "lang") -> list[float]:
+    """The score below which a text is in none of the known languages, by the
+    power of two its length reaches.
+
+    ``docs`` holds labelled texts that no profile was made from. Scored without
+    their own language, they show how texts in an unlearned one score; the
+    bound is ``SPREAD`` standard deviations above that mean. A length with few
+    texts takes the bound of the next shorter one; without any, all scores are
+    accepted.
+    """
+    score = F.col("language.score")
+    rows = identify(docs.select(col(text).alias("text"), col(lang).alias("lang")), profiles, left_out="lang") \
+        .groupBy(length_band().alias("band")) \
+        .agg(F.count("*").alias("n"), (F.avg(score) + SPREAD * F.stddev_pop(score)).alias("low")).collect()
+    found = {r["band"]: r["low"] for r in rows if r["n"] >= ENOUGH}
+    lows = [0.0]
+    for band in range(32):
+        lows.append(found.get(band, lows[-1]))
+    return lows[1:]
+
+
+def length_band(text: str = "text") -> Column:
+    """The power of two that a text's length reaches, 0 to 31."""
+    return F.floor(F.log2(F.greatest(F.length(col(text)), F.lit(1)))).cast("int")

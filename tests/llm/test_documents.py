@@ -13,6 +13,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from tablekiln.llm import bpe, jobs, langid, neardup, packing, quality, toxicity
+from tablekiln.sources.tables import read_table
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WORDS = [f"w{i}" for i in range(3000)]
@@ -131,6 +132,21 @@ def test_languages_are_told_apart(spark):
     assert langid.identify(docs, {}).first()["language"]["lang_pred"] == "und"
 
 
+def test_only_texts_in_a_learned_language_stay(spark, sf001):
+    docs = read_table(spark, sf001, "documents").select("doc_id", "text", "lang")
+    # Made up for the test: French without labels stands for an unlearned language, shuffled letters for noise.
+    noise = spark.createDataFrame([(-i, "".join(random.Random(i).choices("abcdefghijklmnopqrstuvwxyz   ", k=2000)), None)
+                                   for i in range(1, 21)], docs.schema)
+    french = docs.where("lang = 'fr'").withColumn("lang", F.lit(None).cast("string"))
+    mixed = docs.where("lang <> 'fr'").union(french).union(noise)
+    kept = {r["lang"]: r["count"] for r in jobs.keep_known_languages(spark, mixed, "").groupBy("lang").count().collect()}
+    had = {r["lang"]: r["count"] for r in mixed.groupBy("lang").count().collect()}
+    assert kept.pop(None, 0) <= 0.05 * had.pop(None), (kept, had)
+    assert sum(kept.values()) >= 0.995 * sum(had.values()), (kept, had)
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert jobs.keep_known_languages(spark, unlabelled, "").count() == docs.where(r"text rlike '\\p{L}'").count() > 0
+
+
 def test_toxic_texts_score_higher(spark):
     # Made-up insults stand for toxic words.
     rows = []
