@@ -19,6 +19,7 @@ SILENT = frozenset("script style noscript template title svg math iframe object
                    "datalist audio video canvas".split())
 BOILERPLATE = frozenset("nav footer aside form menu dialog".split())
 CONTENT = frozenset("article main".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 BLOCKS = frozenset("address article aside blockquote body center dd details dialog div dl dt fieldset figcaption "
                    "figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol option p pre "
                    "section summary table tbody td tfoot th thead tr ul".split())
@@ -37,7 +38,7 @@ LONG, DENSE, LINKED = 70, 0.1, 0.5
 
 
 class _Blocks(HTMLParser):
-    """Collects the text blocks of a page as ``[parts, characters in links, region]``.
+    """Collects the text blocks of a page as ``[parts, characters in links, region, heading]``.
 
     The region is 0 outside any article, -1 in boilerplate, and else the
     number of the article the block belongs to.
@@ -51,6 +52,7 @@ class _Blocks(HTMLParser):
         self.articles = 0
         self.links = 0
         self.fresh = True
+        self.heading = False
 
     def handle_starttag(self, tag, attrs):
         if tag == "a":
@@ -60,6 +62,7 @@ class _Blocks(HTMLParser):
         if tag in BLOCKS:
             self.fresh = True
             self.links = 0
+            self.heading = tag in HEADINGS
         if tag not in CONTAINERS:
             return
         inside = self.region
@@ -90,6 +93,7 @@ class _Blocks(HTMLParser):
         if tag in BLOCKS:
             self.fresh = True
             self.links = 0
+            self.heading = False
         if tag in CONTAINERS and any(t == tag for t, _ in self.open):
             while True:
                 name, self.region = self.open.pop()
@@ -100,31 +104,36 @@ class _Blocks(HTMLParser):
         if self.region is None:
             return
         if self.fresh or not self.blocks:
-            self.blocks.append([[], 0, self.region])
+            self.blocks.append([[], 0, self.region, self.heading])
             self.fresh = False
         block = self.blocks[-1]
         if block[2] != self.region:
-            block = [[], 0, self.region]
+            block = [[], 0, self.region, self.heading]
             self.blocks.append(block)
         block[0].append(data)
         if self.links:
             block[1] += len(data)
 
 
-def _first_pass(text: str, linked: int, region: int, has_article: bool) -> bool | None:
-    """Keep, drop, or undecided."""
-    if region < 0 or (has_article and not region):
+def _first_pass(text: str, linked: int, region: int, heading: bool) -> bool | None:
+    """Keep, drop, or undecided. An article speaks for a long block whose words are in no known language."""
+    if region < 0:
         return False
-    words = text.lower().split()
     if linked > LINKED * len(text):
-        return None if region else False
-    if len(text) >= LONG and sum(w.strip(".,;:!?") in STOP_WORDS for w in words) >= DENSE * len(words):
+        return None if heading else False
+    if len(text) < LONG:
+        return None
+    words = text.lower().split()
+    if region or sum(w.strip(".,;:!?") in STOP_WORDS for w in words) >= DENSE * len(words):
         return True
     return None
 
 
 def main_text(html: str | None) -> str:
-    """The article of a page, one line per block, in page order; empty if there is none.
+    """The main text of a page, one line per block, in page order; empty if there is none.
+
+    Long running text is kept wherever it stands, and blocks of links are
+    dropped also within articles. Articles decide where words do not.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts,
     styles and comments are left out. Character references are decoded, white
@@ -139,10 +148,10 @@ def main_text(html: str | None) -> str:
     parser = _Blocks()
     parser.feed(html)
     parser.close()
-    blocks = [(" ".join("".join(parts).split()), linked, region) for parts, linked, region in parser.blocks]
+    blocks = [(" ".join("".join(parts).split()), *about) for parts, *about in parser.blocks]
     blocks = [b for b in blocks if b[0]]
-    has_article = any(region > 0 for _, _, region in blocks)
-    labels = [_first_pass(*b, has_article) for b in blocks]
+    has_article = any(b[2] > 0 for b in blocks)
+    labels = [_first_pass(*b) for b in blocks]
 
     # The nearest decided block before and after, within the same region.
     before: list[tuple[int, bool] | None] = []
@@ -155,11 +164,11 @@ def main_text(html: str | None) -> str:
                 held[blocks[i][2]] = (i, labels[i])
     after.reverse()
     kept = []
-    for i, (text, _, _) in enumerate(blocks):
+    for i, (text, _, region, _) in enumerate(blocks):
         label = labels[i]
         if label is None:
             near = sorted((abs(j - i), not good) for j, good in filter(None, (before[i], after[i])))
-            label = not near[0][1] if near else True
+            label = not near[0][1] if near else region > 0 or not has_article
         if label:
             kept.append(text)
     return "\n".join(kept)

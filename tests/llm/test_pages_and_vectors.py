@@ -24,6 +24,15 @@ def test_only_the_article_is_left():
     assert pages.main_text("<article><p>Cut</artic") == "Cut"
 
 
+def test_words_and_links_decide_inside_and_outside_articles():
+    long = "It is the main text of the page, and it is long enough to be decided by its words alone."
+    links = "<ul><li><a href='/a'>Ten of the best kettles</a></li><li><a href='/b'>More of this</a></li></ul>"
+    teaser = "<article><h2><a href='/x'>Other news</a></h2><a href='/x'>Read on</a></article>"
+    assert pages.main_text(f"<div><p>{long}</p></div>{links}{teaser}") == long
+    assert pages.main_text(f"<article><h1><a href='/'>Title</a></h1><p>{long}</p>{links}</article><p>Short.</p>") == f"Title\n{long}"
+    assert pages.main_text(f"<div><h1>Title</h1><p>{long}</p></div>{links}") == f"Title\n{long}"
+
+
 def _plain_verdict(host, path, rules, blocked):
     fits = [k for k in rules if (host == k.split("/")[0] or host.endswith("." + k.split("/")[0]))
             and path.startswith(k[k.index("/"):])]
