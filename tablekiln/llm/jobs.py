@@ -77,8 +77,8 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     """The shard of every document among 64."""
-    docs = read_table(spark, base_dir, "documents").select("doc_id")
-    return sharding.place(docs, "doc_id", SHARDS)
+    docs = read_table(spark, base_dir, "documents")
+    return sharding.place(docs, "doc_id", SHARDS).select("doc_id", "slot", "shard")
 
 
 def token_digests(spark: SparkSession, base_dir: str) -> DataFrame:

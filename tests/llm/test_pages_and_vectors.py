@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tablekiln.llm import pages, sharding, urls, vectors
+from tablekiln.llm import jobs, pages, sharding, urls, vectors
 
 PAGE = """<!DOCTYPE html><html><head><title>No</title><style>p{}</style><script>var a="</p>";</script></head><body>
 <header>Site name</header><nav><ul><li><a href="/">Home</a></li></ul></nav><div class="ad">Buy the best of the best now.</div>
@@ -113,6 +113,13 @@ def test_shards_are_even_and_mostly_stay(spark):
     assert placed[placed.k.isna()].shard.nunique() > 5
 
 
+def test_documents_without_an_id_are_spread_over_shards(spark, tmp_path):
+    spark.range(100).selectExpr("cast(null as long) as doc_id", "cast(id as string) as text") \
+        .write.parquet(f"{tmp_path}/documents.parquet")
+    placed = jobs.document_shards(spark, str(tmp_path))
+    assert placed.columns == ["doc_id", "slot", "shard"] and placed.select("shard").distinct().count() > 5
+
+
 def test_shards_are_written_whole(spark, tmp_path):
     rows = spark.range(200).selectExpr("id as doc_id")
     sharding.write_shards(rows, "doc_id", ["a", "b"], f"{tmp_path}/out")
