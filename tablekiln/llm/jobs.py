@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekiln.core import checkpoint_table, unique_name
+from tablekiln.core import checkpoint_table, col, unique_name
 from tablekiln.sources.tables import read_table
 
 from . import bpe, langid, neardup, packing, pages, quality, sharding, toxicity, urls, vectors
@@ -78,7 +78,9 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     """The shard of every document among 64."""
     docs = read_table(spark, base_dir, "documents")
-    return sharding.place(docs, "doc_id", SHARDS).select("doc_id", "slot", "shard")
+    slot, shard = unique_name(docs, "slot"), unique_name(docs, "shard")
+    return sharding.place(docs, "doc_id", SHARDS, slot_name=slot, shard_name=shard) \
+        .select("doc_id", F.col(slot).alias("slot"), F.col(shard).alias("shard"))
 
 
 def token_digests(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -125,7 +127,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) ->
     return langid.identify(docs, profiles, name=name) \
         .where(F.col(f"{name}.lang_pred") != langid.UNKNOWN) \
         .where((F.col(f"{name}.score") >= low) | F.coalesce(~F.col("lang").isin(*profiles), F.lit(False))) \
-        .select(*docs.columns)
+        .select(*map(col, docs.columns))
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -134,15 +136,20 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> Data
     counted = docs.withColumn(counts, quality.measures(F.col("text")))
     verdict = unique_name(counted, "verdict")
     return quality.judge(counted, quality.fit(counted, counts), counts, verdict) \
-        .where(F.col(f"{verdict}.kept")).select(*docs.columns)
+        .where(F.col(f"{verdict}.kept")).select(*map(col, docs.columns))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """One document of each group of near-duplicates, on five-word shingles.
-    Of rows that repeat an id, one stays; rows without an id all stay."""
-    copies = checkpoint_table(neardup.near_duplicates(docs).where("not kept").select("doc_id").distinct())
-    with_id = docs.where("doc_id is not null").dropDuplicates(["doc_id"]).join(copies, "doc_id", "left_anti")
-    return with_id.select(*docs.columns).union(docs.where("doc_id is null"))
+
+    Rows with the same id and text are one document, of which one row stays.
+    Different texts that share an id, or have none, are judged each by itself.
+    """
+    key = unique_name(docs, "text_key")
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+    copies = checkpoint_table(neardup.near_duplicates(keyed, doc_id=key).where("not kept")
+                              .select(F.col("doc_id").alias(key)).distinct())
+    return keyed.dropDuplicates([key]).join(copies, key, "left_anti").select(*map(col, docs.columns))
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

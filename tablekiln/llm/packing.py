@@ -86,22 +86,25 @@ def pack(docs: DataFrame, doc_id: str = "doc_id", length: str = "n_tokens", sour
 
     Documents are dealt by hash into groups of about ``group`` pieces, which
     are packed side by side, so a task's memory does not grow with the table.
+    Each row is dealt by itself, so rows without an id or with the same one
+    spread as well as others.
     """
     rows = checkpoint_table(docs.select(
         col(doc_id).alias("doc_id"), F.coalesce(F.greatest(col(length).cast("long"), F.lit(0)), F.lit(0)).alias("size"),
         F.xxhash64(col(source)).alias("source"), col(source).isNull().alias("no_source"),
-        F.xxhash64(col(cluster)).alias("cluster"), col(cluster).isNull().alias("no_cluster")))
+        F.xxhash64(col(cluster)).alias("cluster"), col(cluster).isNull().alias("no_cluster"),
+        F.monotonically_increasing_id().alias("row")))
     groups = rows.count() // group + 1
     full = rows.where(f"size >= {capacity}").select(
-        "doc_id", F.explode(F.expr(f"sequence(0L, size div {capacity} - 1)")).alias("n")).select(
+        "doc_id", "row", F.explode(F.expr(f"sequence(0L, size div {capacity} - 1)")).alias("n")).select(
         "doc_id", (F.col("n") * capacity).alias("start"), F.lit(capacity).cast("long").alias("n_tokens"),
-        F.concat_ws("-", F.lit("full"), "doc_id", "n").alias("sequence"), F.lit(0).cast("long").alias("position"))
+        F.concat_ws("-", F.lit("full"), "row", "n").alias("sequence"), F.lit(0).cast("long").alias("position"))
     empty = rows.where("size = 0").select("doc_id", F.lit(0).cast("long").alias("start"), F.col("size").alias("n_tokens"),
                                           F.lit(None).cast("string").alias("sequence"),
                                           F.lit(None).cast("long").alias("position"))
     rest = rows.where(f"size % {capacity} > 0").withColumn("start", F.expr(f"size div {capacity} * {capacity}")) \
         .withColumn("n_tokens", F.col("size") % capacity) \
-        .withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(groups)))
+        .withColumn("part", F.pmod(F.xxhash64("row", F.lit(3)), F.lit(groups)))
 
     def run(batches):
         for part in grouped(batches, ["part"]):

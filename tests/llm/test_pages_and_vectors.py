@@ -114,7 +114,7 @@ def test_shards_are_even_and_mostly_stay(spark):
 
 
 def test_documents_without_an_id_are_spread_over_shards(spark, tmp_path):
-    spark.range(100).selectExpr("cast(null as long) as doc_id", "cast(id as string) as text") \
+    spark.range(100).selectExpr("cast(null as long) as doc_id", "cast(id as string) as text", "id as slot") \
         .write.parquet(f"{tmp_path}/documents.parquet")
     placed = jobs.document_shards(spark, str(tmp_path))
     assert placed.columns == ["doc_id", "slot", "shard"] and placed.select("shard").distinct().count() > 5
