@@ -1,20 +1,21 @@
 """Near-duplicate documents: a multi-index join of MinHash signatures in
 Hamming space, confirmed on the full sets of word shingles.
 
-Each distinct shingle set gets a signature of ``CHUNKS * CHUNK`` symbols of
-eight bits; two sets agree in a symbol with about their Jaccard similarity.
-The signature is split into chunks. By the pigeonhole principle, two
-signatures that differ in fewer than ``CHUNKS * (errors + 1)`` symbols have a
-chunk with at most ``errors`` of them. With one error allowed, a chunk is
-indexed once for each symbol that may be wrong, leaving that symbol out, so
-every pair under that distance meets in at least one bucket. At a similarity
-of 0.8, a pair fails to meet with a probability of 2 in 100,000.
+Each distinct shingle set gets a signature of ``SYMBOLS`` symbols of eight
+bits; two sets agree in a symbol with about their Jaccard similarity. The first
+``CHUNKS * CHUNK`` symbols are split into chunks. By the pigeonhole principle,
+signatures that differ there in fewer than ``CHUNKS * (errors + 1)`` symbols
+have a chunk with at most ``errors`` of them. With one error allowed, a chunk
+is indexed once for each symbol that may be wrong, leaving that symbol out, so
+every pair under that distance meets in at least one bucket. At a similarity of
+0.8, a pair fails to meet with a probability of 2 in 100,000.
 
 Documents of a bucket are not paired with one another. They are gathered
-around the bucket's smallest id in blocks of bounded size, and each block
-yields only the links that connect its documents. Documents that many others
-resemble only in part, such as filled-in forms, are told apart by their rarest
-shingles before they are compared further.
+around the bucket's smallest id in blocks of bounded size. There the distances
+of whole signatures tell which documents may have a partner, and only their
+texts are fetched. Each block yields only the links that connect its documents.
+Documents that many others resemble only in part, such as filled-in forms, are
+told apart by their rarest shingles before they are compared further.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ import hashlib
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablekiln.core import checkpoint_table, col
@@ -31,27 +32,27 @@ from tablekiln.core import checkpoint_table, col
 from .components import connected_components
 from .words import grouped, hash_words, mix, shingles
 
-CHUNKS, CHUNK = 10, 6
+SYMBOLS, CHUNKS, CHUNK = 160, 10, 6
+SLACK = 4.3
 BLOCK = 512
 SALTS = 32
 SLOTS = 1 << 18
-_FACTORS = np.random.default_rng(60).integers(1, 2**63, CHUNKS * CHUNK, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_PLACES = np.random.default_rng(61).integers(1, 2**63, CHUNKS * CHUNK, dtype=np.uint64) | np.uint64(1)
+_FACTORS = np.random.default_rng(60).integers(1, 2**32, SYMBOLS, dtype=np.uint32) | np.uint32(1)
 
 
 def signature(found: np.ndarray) -> np.ndarray:
     """The eight-bit MinHash symbols of a non-empty shingle set."""
-    lowest = np.full(len(_FACTORS), np.iinfo(np.uint64).max, np.uint64)
-    for start in range(0, len(found), 4096):
-        np.minimum(lowest, (found[start:start + 4096, None] * _FACTORS).min(axis=0), out=lowest)
-    return (mix(lowest) >> np.uint64(56)).astype(np.uint8)
+    short = (found >> np.uint64(32)).astype(np.uint32)
+    lowest = np.full(SYMBOLS, np.iinfo(np.uint32).max, np.uint32)
+    for start in range(0, len(short), 4096):
+        np.minimum(lowest, (short[start:start + 4096, None] * _FACTORS).min(axis=0), out=lowest)
+    return (mix(lowest.astype(np.uint64)) >> np.uint64(56)).astype(np.uint8)
 
 
-def chunk_keys(symbols: np.ndarray) -> np.ndarray:
-    """One key for each chunk and each symbol of it that is left out."""
-    parts = (mix(symbols.astype(np.uint64) + _PLACES)).reshape(CHUNKS, CHUNK)
-    left_out = parts.sum(axis=1, keepdims=True, dtype=np.uint64) - parts
-    return mix(left_out + _PLACES.reshape(CHUNKS, CHUNK)).ravel().view(np.int64)
+def chunk_keys() -> Column:
+    """One key for each chunk of ``symbols`` and each symbol of it that is left out."""
+    return F.expr(f"""transform(sequence(0, {CHUNKS * CHUNK - 1}), i -> xxhash64(i,
+        substring(symbols, i - i % {CHUNK} + 1, i % {CHUNK}), substring(symbols, i + 2, {CHUNK - 1} - i % {CHUNK})))""")
 
 
 def _describe(length: int):
@@ -62,10 +63,43 @@ def _describe(length: int):
                 "doc_id": batch["doc_id"],
                 "n_shingles": [len(s) for s in sets],
                 "digest": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets],
-                "keys": [chunk_keys(signature(s)) if len(s) else None for s in sets]})
+                "symbols": [signature(s).tobytes() if len(s) else None for s in sets]})
     return run
 
 
+def fewest_equal(percent: int) -> int:
+    """Texts as similar as ``percent`` agree in at least so many symbols, but for 1 pair in 100,000."""
+    share = min(percent, 100) / 100
+    return int(SYMBOLS * share - SLACK * np.sqrt(SYMBOLS * share * (1 - share)))
+
+
+def _has_partner(symbols: np.ndarray, own: np.ndarray, fewest: int) -> np.ndarray:
+    """Which signatures of a block agree in ``fewest`` symbols with one of another component."""
+    found = np.zeros(len(symbols), bool)
+    step = max(1, (1 << 22) // symbols.size)
+    for at in range(0, len(symbols), step):
+        equal = np.count_nonzero(symbols[at:at + step, None] == symbols[None], axis=2)
+        found[at:at + step] = ((equal >= fewest) & (own[at:at + step, None] != own[None])).any(axis=1)
+    return found
+
+
+def _screen(members: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
+    """The rows of ``members(leader, block, doc_id, own)`` whose signature is near
+    one of another component ``own`` in their block."""
+    fewest = fewest_equal(percent)
+
+    def run(batches):
+        for group in grouped(batches, ["leader", "block"]):
+            symbols = np.frombuffer(b"".join(group["symbols"]), np.uint8).reshape(len(group), SYMBOLS)
+            near = _has_partner(symbols, group["own"].to_numpy(), fewest)
+            if near.any():
+                yield group.loc[near, ["leader", "block", "doc_id"]]
+
+    return checkpoint_table(
+        members.join(signed.select("doc_id", "symbols"), "doc_id").repartition("leader", "block")
+        .sortWithinPartitions("leader", "block").mapInPandas(run, "leader long, block long, doc_id long"))
+
+
 def _connecting_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that connect the documents of one block as all its links would.
 
@@ -119,6 +153,13 @@ def _links_in_blocks(members: DataFrame, texts: DataFrame, length: int, percent:
             .mapInPandas(run, "a long, b long"))
 
 
+def _join_few(rows: DataFrame, few: DataFrame, how: str) -> DataFrame:
+    """``rows`` joined by leader to a small row of each; a leader with very many
+    documents is spread over ``SALTS`` tasks."""
+    spread = few.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return rows.withColumn("salt", F.pmod(F.hash("doc_id"), F.lit(SALTS))).join(spread, ["leader", "salt"], how).drop("salt")
+
+
 def _gather(keyed: DataFrame) -> DataFrame:
     """``(leader, doc_id)``: the documents of each bucket of ``keys`` around its smallest id."""
     buckets = keyed.select("doc_id", F.explode("keys").alias("key"))
@@ -164,21 +205,26 @@ def _slots(found: np.ndarray) -> np.ndarray:
 
 
 def _block_pairs(around: DataFrame, groups: DataFrame) -> DataFrame:
-    """``(leader, block, doc_id)``: blocks of bounded size in which every two
+    """``(leader, block, doc_id, own)``: blocks of bounded size in which every two
     documents around a leader meet, unless both are in its largest component."""
-    members = checkpoint_table(around.join(groups.toDF("doc_id", "own"), "doc_id", "left")
-                               .select("leader", "doc_id", F.coalesce("own", "doc_id").alias("own")))
+    members = checkpoint_table(_with_component(around, groups))
     sizes = members.groupBy("leader", "own").agg(F.count("*").alias("n")) \
         .groupBy("leader").agg(F.max(F.struct("n", "own")).alias("main"), F.sum("n").alias("n")) \
         .where("n > main.n") \
         .select("leader", F.col("main.own").alias("main"), F.ceil((F.col("n") - F.col("main.n")) * 2 / BLOCK).alias("others"),
                 F.ceil(F.col("main.n") * 2 / BLOCK).alias("mains"))
-    halves = members.join(sizes, "leader").withColumn("half", F.expr(
+    halves = _join_few(members, sizes, "inner").withColumn("half", F.expr(
         "if(own = main, others + pmod(xxhash64(doc_id), mains), pmod(xxhash64(doc_id), others))"))
     return halves.withColumn("with", F.explode(F.expr("sequence(0L, others + if(own = main, 0L, mains) - 1)"))) \
         .where("half <> with") \
         .select("leader", (F.least("half", "with") * (F.col("others") + F.col("mains")) + F.greatest("half", "with"))
-                .alias("block"), "doc_id")
+                .alias("block"), "doc_id", "own")
+
+
+def _with_component(around: DataFrame, groups: DataFrame) -> DataFrame:
+    """``around`` with the component ``own`` of each document, itself if it has no link."""
+    return around.join(groups.toDF("doc_id", "own"), "doc_id", "left") \
+        .select("leader", "doc_id", F.coalesce("own", "doc_id").alias("own"))
 
 
 def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
@@ -197,42 +243,39 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     """
     rows = docs.select(col(doc_id).cast("long").alias("doc_id"), col(text).cast("string").alias("text"))
     described = checkpoint_table(rows.mapInPandas(
-        _describe(length), "doc_id long, n_shingles long, digest binary, keys array<long>"))
-    known = described.where("doc_id is not null and digest is not null")
-    alike = known.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
-    alike = checkpoint_table(alike)
-    firsts = known.join(alike.select(F.col("first_id").alias("doc_id"), "digest"), ["doc_id", "digest"], "left_semi")
-
-    around = _gather(firsts)
-    sizes = around.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    placed = checkpoint_table(around.join(sizes, "leader").withColumn(
-        "block", F.pmod(F.xxhash64("doc_id"), F.col("blocks"))))
-    texts = rows.join(firsts.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-
+        _describe(length), "doc_id long, n_shingles long, digest binary, symbols binary"))
+    alike = checkpoint_table(described.where("doc_id is not null and digest is not null").groupBy("digest")
+                             .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"), F.first("symbols").alias("symbols")))
+
+    around = _gather(alike.select("doc_id", chunk_keys().alias("keys")))
+    large = checkpoint_table(around.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")).where("blocks > 1"))
+    placed = _join_few(around, large, "left").select(
+        "leader", "doc_id", F.col("doc_id").alias("own"), F.coalesce("blocks", F.lit(1)).alias("blocks"))
     # The leader joins every block, so that most documents are connected through it.
-    everywhere = placed.where("doc_id = leader").withColumn("block", F.explode(F.expr("sequence(0L, blocks - 1)")))
-    links = checkpoint_table(_links_in_blocks(
-        placed.where("doc_id <> leader").select("leader", "block", "doc_id")
-        .union(everywhere.select("leader", "block", "doc_id")), texts, length, percent))
+    members = _screen(placed.withColumn("block", F.explode(F.expr(
+        "if(doc_id = leader, sequence(0L, blocks - 1), array(pmod(xxhash64(doc_id), blocks)))"))).drop("blocks"), alike, percent)
+    busy = checkpoint_table(_join_few(around, large.select("leader"), "left_semi"))
+    needed = members.select("doc_id").union(busy.select("doc_id")).distinct()
+    texts = checkpoint_table(rows.join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    links = checkpoint_table(_links_in_blocks(members, texts, length, percent))
     groups = connected_components(links)
 
     # Blocks of one group share only their leader. Where some documents are not connected with it,
     # the group's documents are gathered anew, around the shingles that few of them have.
-    apart = placed.where("blocks > 1") \
-        .join(groups.toDF("doc_id", "own"), "doc_id", "left") \
-        .join(groups.toDF("leader", "main"), "leader", "left") \
-        .where(F.coalesce("own", "doc_id") != F.coalesce("main", "leader")).select("leader").distinct()
-    mixed = checkpoint_table(placed.join(apart, "leader", "left_semi").select("doc_id").distinct())
+    apart = _with_component(busy, groups).groupBy("leader").agg(F.min("own").alias("low"), F.max("own").alias("high")) \
+        .where("low < high").select("leader")
+    mixed = checkpoint_table(_join_few(busy, apart, "left_semi").select("doc_id").distinct())
     if not mixed.isEmpty():
         rare = _rare_shingles(texts.join(mixed, "doc_id", "left_semi"), length, percent)
-        more = checkpoint_table(_links_in_blocks(_block_pairs(_gather(rare), groups), texts, length, percent))
+        more = checkpoint_table(_links_in_blocks(
+            _screen(_block_pairs(_gather(rare), groups), alike, percent), texts, length, percent))
         if not more.isEmpty():
             groups = connected_components(links.union(more))
 
     # A hot digest is spread over salts before its component is joined to its rows.
-    found = alike.join(groups.toDF("first_id", "component"), "first_id", "left") \
+    found = alike.join(groups.toDF("doc_id", "component"), "doc_id", "left") \
         .where("n > 1 or component is not null") \
-        .select("digest", F.coalesce("component", "first_id").alias("component"),
+        .select("digest", F.coalesce("component", "doc_id").alias("component"),
                 F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
     return (described.select("doc_id", "n_shingles", "digest")
             .withColumn("salt", F.pmod(F.hash("doc_id"), F.lit(SALTS)))

@@ -82,6 +82,42 @@ def test_texts_that_share_a_long_passage_stay_in_small_blocks(spark, monkeypatch
     assert max(sizes) <= 3 * 16
 
 
+def test_variants_that_resemble_in_part_move_few_texts(spark, monkeypatch):
+    monkeypatch.setattr(neardup, "BLOCK", 64)
+    moved = []
+    compare = neardup._links_in_blocks
+
+    def watched(members, *args):
+        moved.append(members.count())
+        return compare(members, *args)
+
+    monkeypatch.setattr(neardup, "_links_in_blocks", watched)
+    passage = _text(1, 140)
+    texts = [f"{passage} {_text(100 + i, 70)}" for i in range(600)]
+    texts += [f"{t} end" for t in texts[::20]]
+    got = {r["doc_id"]: r["component_id"] for r in neardup.near_duplicates(_docs(spark, texts), length=4).collect()}
+    assert [got[i] for i in range(len(texts))] == [*range(600), *range(0, 600, 20)]
+    assert sum(moved) <= len(texts)
+
+
+def test_different_texts_with_one_id_are_judged_apart(spark):
+    base = _text(1, 80)
+    rows = [(1, base), (2, base + " end"), (2, _text(2, 80)), (None, _text(3, 80)), (None, _text(3, 80)), (None, base)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("meta.url", F.lit("x")) \
+        .withColumn("text_key", F.lit(1))
+    kept = jobs.keep_one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    texts = sorted(r["text"] for r in kept.collect())
+    assert len(texts) == 3 and {_text(2, 80), _text(3, 80)} < set(texts)
+
+
+def test_stages_keep_columns_with_unusual_names(spark, sf001):
+    docs = read_table(spark, sf001, "documents").withColumn("meta.url", F.lit("x")).withColumn("counts", F.lit(1))
+    for stage in (jobs.keep_known_languages, jobs.keep_good_texts):
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns and 0 < kept.count() <= docs.count()
+
+
 def test_near_duplicates_of_odd_tables(spark):
     rows = spark.createDataFrame([(None, "a b c d e f"), (3, "a b c d e f"), (3, "a b c d e f"), (4, None)],
                                  "doc_id long, text string")
@@ -201,6 +237,9 @@ def test_packing_keeps_every_token_and_every_rule(spark):
     rows = [(i, f"s{min(rng.randint(0, 9), 4)}", rng.choice([None, "c1", f"u{i}"]), rng.randint(1, 300)) for i in range(900)]
     rows += [(1000, None, None, 0), (1001, "s1", None, None), (1002, "s1", "c1", 2500)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, cluster string, n_tokens long")
+    unnamed = packing.pack(docs.withColumn("doc_id", F.lit(None).cast("long")), capacity=500, group=200).toPandas()
+    assert unnamed.n_tokens.sum() == sum(r[3] or 0 for r in rows)
+    assert unnamed.groupby("sequence").n_tokens.sum().max() <= 500 and unnamed.groupby("sequence").size().max() < 50
     got = packing.pack(docs, capacity=500, group=200).toPandas()
     about = {r[0]: r for r in rows}
     assert got.groupby("doc_id").n_tokens.sum().to_dict() == {r[0]: r[3] or 0 for r in rows}
