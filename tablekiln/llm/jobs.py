@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tablekiln.core import checkpoint_table, col, unique_name
 from tablekiln.sources.tables import read_table
 
-from . import bpe, langid, neardup, packing, pages, quality, sharding, toxicity, urls, vectors
+from . import bpe, codes, infill, langid, neardup, packing, pages, quality, secrets, sharding, toxicity, urls, vectors
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 LABELLED = 100_000
@@ -107,6 +107,34 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     return langid.identify(docs, profiles).select("doc_id", "held_out", "language.*")
 
 
+def infill_digests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each document is rearranged for fill-in-the-middle training, with
+    digests of the result and of the text restored from it."""
+    made = infill.rearrange(read_table(spark, base_dir, "documents"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(infill.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The credentials in every document: counts and a digest of those known by
+    their form alone, and all spans, those proven by a checksum included."""
+    found = read_table(spark, base_dir, "documents").select("doc_id", secrets.spans(F.col("text")).alias("found"))
+    known = {kind: F.filter("found", lambda s, k=kind: s["kind"] == k) for kind in ("assign", "access", "hex")}
+    return found.select(
+        "doc_id", *[F.size(spans).cast("long").alias(f"n_{kind}") for kind, spans in known.items()],
+        F.sha2(secrets.listed(F.filter("found", lambda s: s["kind"].isin(*known))), 256).alias("base_sha256"),
+        secrets.listed(F.col("found")).alias("spans"))
+
+
+def vector_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The code of every vector, how far it is from what the code stands for, and
+    the sum of that over the vectors with its label."""
+    table = read_table(spark, base_dir, "embeddings").select("vec_id", "embedding", "label")
+    model = codes.fit(table)
+    return codes.with_group_error(model.encode(table, keep=["vec_id", "label"]), "label") \
+        .select("vec_id", "code", "error", "label_error", F.lit(model.digest()).alias("codebooks_sha256"))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """The documents whose text is in a recognisable language.
 
