@@ -119,10 +119,10 @@ def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
     """The credentials in every document: counts and a digest of those known by
     their form alone, and all spans, those proven by a checksum included."""
     found = read_table(spark, base_dir, "documents").select("doc_id", secrets.spans(F.col("text")).alias("found"))
-    known = {kind: F.filter("found", lambda s, k=kind: s["kind"] == k) for kind in ("assign", "access", "hex")}
+    by_form = ("assign", "access", "hex")
     return found.select(
-        "doc_id", *[F.size(spans).cast("long").alias(f"n_{kind}") for kind, spans in known.items()],
-        F.sha2(secrets.listed(F.filter("found", lambda s: s["kind"].isin(*known))), 256).alias("base_sha256"),
+        "doc_id", *[F.expr(f"cast(size(filter(found, s -> s.kind = '{kind}')) as long)").alias(f"n_{kind}") for kind in by_form],
+        F.sha2(secrets.listed(F.filter("found", lambda s: s["kind"].isin(*by_form))), 256).alias("base_sha256"),
         secrets.listed(F.col("found")).alias("spans"))
 
 

@@ -88,6 +88,17 @@ def test_credentials_equal_plain_search():
         assert secrets.find(text) == _plain_spans(text)
 
 
+def test_found_credentials_are_counted(spark, tmp_path):
+    # Made-up credentials.
+    texts = ["é token: abcdef1 " + "0a" * 15 + " AKIA" + "Z" * 16, "password=short1, api_key='0123456'", "none", "", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    for r in jobs.document_secrets(spark, str(tmp_path)).collect():
+        spans = _plain_spans(texts[r["doc_id"]])
+        assert (r["n_assign"], r["n_access"], r["n_hex"]) == tuple(sum(s[0] == k for s in spans) for k in ("assign", "access", "hex"))
+        assert r["spans"] == ",".join(f"{k}:{a}:{b}" for k, a, b in spans)
+        assert r["base_sha256"] == hashlib.sha256(r["spans"].encode()).hexdigest()
+
+
 def test_tokens_are_reported_only_with_their_checksum(spark):
     # Made-up tokens with a computed checksum.
     body = "abcdefghijABCDEFGHIJ0123456789"
