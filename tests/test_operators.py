@@ -7,6 +7,7 @@ import datetime as dt
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -291,6 +292,49 @@ def test_knn_fill_with_gaps_matches_brute_force(spark, monkeypatch):
             assert lowest - 1e-9 <= total <= highest + 1e-9
 
 
+def test_search_work_grows_far_slower_than_the_table_when_most_features_have_gaps():
+    """Distances computed per query, for a table and one 16 times as large."""
+    class Counting(neighbours.MeanOfShared):
+        compared = 0
+
+        def squared(self, a, b):
+            Counting.compared += len(a) * len(b)
+            return super().squared(a, b)
+
+    rng = np.random.default_rng(3)
+    per_query = []
+    for n in (4_000, 64_000):
+        points = rng.random((n + 200, 5))
+        points[:, 1:][rng.random((n + 200, 4)) < 0.3] = np.nan
+        donors, queries = points[200:], points[:200]
+        Counting.compared = 0
+        region = neighbours.Region(pa.array(np.arange(n)), donors, 5, Counting(1))
+        q, x, d2 = region.search(queries, np.full(200, -1), np.full(200, np.inf), 5)
+        per_query.append(Counting.compared / 200)
+        far = neighbours.MeanOfShared(1).squared(queries, donors)
+        assert np.allclose(d2.reshape(200, 5), np.sort(far, axis=1)[:, :5])
+    assert per_query[1] < 5 * per_query[0] and per_query[1] < 0.12 * 64_000
+
+
+def test_copies_of_one_point_are_dealt_over_tasks(spark):
+    """No task gets all copies, although adaptive execution is off."""
+    names = ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")
+    before = {n: spark.conf.get(n) for n in names}
+    try:
+        spark.conf.set(names[0], "false")
+        spark.conf.set(names[1], "-1")
+        df = spark.range(3000).selectExpr("id", "if(id < 2000, 1D, id + 0.5) as a", "if(id % 3 = 0, null, 1D * id) as y")
+        lof = neighbours.lof_scores(df, "id", ["a"], k=5).where("id < 2000")
+        fills = neighbours.knn_impute(df, "id", "y", ["a"], k=2).where("id < 2000")
+        for found, n in ((lof, 2000), (fills, 667)):
+            sizes = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+            assert sum(sizes) == n and max(sizes) < n / 3
+        assert {r["filled"] for r in fills.collect()} == {1.5}
+    finally:
+        for n, v in before.items():
+            spark.conf.set(n, v)
+
+
 def test_knn_fill_with_gaps_without_donors(spark):
     df = spark.createDataFrame([(1, None, 0.5), (2, None, None)], "id long, y double, x double")
     got = neighbours.knn_impute_gaps(df, "id", ["y"], {"x": None}).collect()
