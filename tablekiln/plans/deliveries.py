@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..core import col, field_type, is_text, melt, nan_to_null, text_columns
-from ..operators import encoding, missing, outliers, profile, scaling
+from ..core import col, field_type, fresh_path, is_text, melt, nan_to_null, text_columns
+from ..operators import encoding, missing, outliers, profile, scaling, sketches
 from ..sources.tables import read_table
 from .loan import KEY, LATER_TABLE, LOAN_TEXT_COLUMNS, TARGET, loans, numeric_role_columns
 from .pipelines import Chain, Learn, write_table
@@ -79,6 +79,30 @@ def delivery_prepare(spark, base_dir, out_dir: str | None = None) -> DataFrame:
     return write_table(prepared, "loan_delivery", out_dir)
 
 
+def save_profile(spark, base_dir, out_dir: str | None = None) -> str:
+    """Profile the stored applications once and write the profile; returns its folder."""
+    target = out_dir or fresh_path(spark, "loan_profile")
+    sketches.column_profile(loans(spark, base_dir)).coalesce(1).write.mode("errorifexists").parquet(target)
+    return target
+
+
+def add_to_profile(spark, profile_dir: str, delivery: DataFrame, out_dir: str | None = None) -> str:
+    """Write the profile in ``profile_dir`` with a delivery's rows added; returns the new folder."""
+    target = out_dir or fresh_path(spark, "loan_profile")
+    merged = sketches.merge_profiles(spark.read.parquet(profile_dir), sketches.column_profile(delivery))
+    merged.coalesce(1).write.mode("errorifexists").parquet(target)
+    return target
+
+
+def profile_refresh(spark, base_dir, profile_dir: str | None = None) -> DataFrame:
+    """Row, gap and distinct counts and quantiles of every column over the stored
+    applications and the later delivery together. With the folder of a saved
+    profile, the stored applications are not read."""
+    saved = profile_dir or save_profile(spark, base_dir)
+    updated = add_to_profile(spark, saved, later_loans(spark, base_dir))
+    return sketches.read_profile(spark.read.parquet(updated), [0.05, 0.25, 0.5, 0.75, 0.95])
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, tables as views under their names) stating what the
 # check returns.

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..core import col, fresh_path
 from ..functions import dates
+from ..operators import sketches
 from ..sources.tables import read_table
 
 TABLE = "course_reviews"
@@ -91,6 +92,14 @@ def course_rating_summary(spark, base_dir) -> DataFrame:
         (F.count("comment") / F.count(F.lit(1))).alias("comment_share"))
 
 
+def frequent_levels(spark, base_dir) -> DataFrame:
+    """Values that at least 1% of the reviews hold, with their share and mean
+    rating: those worth keeping as categories of text columns with very many levels."""
+    df = reviews(spark, base_dir).select("course_name", "Timestamp", "comment", "Rating")
+    return sketches.frequent_levels(df, ["course_name", "Timestamp", "comment"], 0.01, "Rating") \
+        .withColumnRenamed("mean", "rating_mean")
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, tables as views under their names) stating what the
 # jobs above return; the test suite compares each job with its statement.
@@ -101,6 +110,12 @@ SELECT course_name, count(*) AS n_reviews, count(Rating) AS n_rated, avg(Rating)
        avg(Progress) AS mean_progress, count(comment) / count(*) AS comment_share
 FROM d GROUP BY course_name"""
 
+FREQUENT_LEVELS_SQL = """
+WITH l AS (UNPIVOT (SELECT course_name, Timestamp, comment, CASE WHEN NOT isnan(Rating) THEN Rating END AS r FROM course_reviews)
+           ON course_name, Timestamp, comment INTO NAME column_name VALUE level)
+SELECT column_name, level, count(*) AS n, count(*) / (SELECT count(*) FROM course_reviews) AS ratio, avg(r) AS rating_mean
+FROM l GROUP BY ALL HAVING count(*) >= 0.01 * (SELECT count(*) FROM course_reviews)"""
+
 REVIEW_DATE_FEATURES_SQL = """
 WITH v AS (SELECT review_id, course_name, ingested_at,
                   CASE WHEN regexp_full_match(Timestamp, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')

@@ -81,6 +81,7 @@ CASES = [
     (subscribers.target_correlation, subscribers.TARGET_CORRELATION_SQL),
     (reviews.course_rating_summary, reviews.COURSE_RATING_SUMMARY_SQL),
     (reviews.review_date_features, reviews.REVIEW_DATE_FEATURES_SQL),
+    (reviews.frequent_levels, reviews.FREQUENT_LEVELS_SQL),
 ]
 
 
