@@ -50,12 +50,12 @@ def with_review_time(df: DataFrame) -> DataFrame:
     return df.withColumn("review_time", dates.parse_timestamp(col("Timestamp")))
 
 
-def date_features(df: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
+def date_features(df: DataFrame, as_of: dt.date = AS_OF, keep=()) -> DataFrame:
     """Feature rows for reviews whose Timestamp parses (others are dropped
-    here; see :func:`split_valid`)."""
+    here; see :func:`split_valid`), with the columns ``keep`` beside them."""
     parts = dates.date_parts(F.col("review_time"), as_of)
     return (df.where(F.col("review_time").isNotNull())
-            .select(KEY, "course_name", "review_time", *[c.alias(n) for n, c in parts.items()]))
+            .select(KEY, "course_name", "review_time", *[c.alias(n) for n, c in parts.items()], *keep))
 
 
 def split_valid(df: DataFrame):

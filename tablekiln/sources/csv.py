@@ -41,14 +41,24 @@ LOANS_SCHEMA = ("SK_ID_CURR bigint, TARGET bigint, NAME_CONTRACT_TYPE string, CO
                 "FLAG_DOCUMENT_3 bigint, FLAG_DOCUMENT_12 bigint, AMT_REQ_CREDIT_BUREAU_YEAR double")
 
 
+def has_fields_over_lines(spark: SparkSession, path: str) -> bool:
+    """Whether some quoted field goes on in the next line: only then does a line
+    hold an odd number of quotes. The files are scanned in parallel."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def read_csv(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
     """CSV files under ``path`` as typed rows; empty fields are null and
     quoted empty fields are empty strings. Floating ``NaN`` text reads as
-    NaN (see :func:`tablekiln.core.nan_to_null`)."""
+    NaN (see :func:`tablekiln.core.nan_to_null`).
+
+    A large file is read by several tasks, unless a field holds a line break;
+    then its records can only be told apart from the start."""
     df = (spark.read.schema(schema)
           .option("header", True).option("sep", ",")
           .option("quote", '"').option("escape", '"')
-          .option("multiLine", True).option("mode", "FAILFAST")
+          .option("multiLine", has_fields_over_lines(spark, path)).option("mode", "FAILFAST")
           .option("nullValue", "").option("emptyValue", EMPTY_MARK)
           .option("nanValue", "NaN")
           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)

@@ -81,6 +81,8 @@ CASES = [
     (subscribers.target_correlation, subscribers.TARGET_CORRELATION_SQL),
     (reviews.course_rating_summary, reviews.COURSE_RATING_SUMMARY_SQL),
     (reviews.review_date_features, reviews.REVIEW_DATE_FEATURES_SQL),
+    (passengers.parties, passengers.PARTIES_SQL),
+    (patients.bmi_age_class, patients.BMI_AGE_CLASS_SQL),
     (reviews.frequent_levels, reviews.FREQUENT_LEVELS_SQL),
 ]
 
@@ -93,8 +95,7 @@ def test_job_matches_reference_sql(spark, folder, job, sql):
     assert ok, msg
 
 
-# Streams read the stored table as one increment here; copies of a review in
-# one increment are equal in the feed, so only the promised tables are used.
+# Streams read the stored table as one increment here.
 STREAM_CASES = [
     (review_stream.monthly_reviews_stream, reviews.MONTHLY_REVIEWS_SQL),
     (review_stream.date_features_stream, reviews.REVIEW_DATE_FEATURES_SQL),
@@ -102,8 +103,9 @@ STREAM_CASES = [
 ]
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", STREAM_CASES, ids=[j.__name__ for j, _ in STREAM_CASES])
-def test_stream_final_state_matches_reference_sql(spark, job, sql):
-    base = os.path.join(data_root(), "sf0.01")
+def test_stream_final_state_matches_reference_sql(spark, folder, job, sql):
+    base = os.path.join(data_root(), folder)
     ok, msg = compare(job(spark, base), sql, base)
     assert ok, msg

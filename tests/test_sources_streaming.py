@@ -30,6 +30,20 @@ def test_csv_keeps_text_and_nulls_apart(spark):
     assert rows[5] == (None, 3.0)
 
 
+def test_large_csv_is_read_by_several_tasks(spark, tmp_path):
+    spark.range(20_000).selectExpr("id", "concat('a \"b\", ', id) as t").coalesce(1).write.option("header", True) \
+        .option("escape", '"').csv(f"{tmp_path}/plain")
+    name = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "65536")
+    try:
+        df = csv.read_csv(spark, f"{tmp_path}/plain", "id bigint, t string")
+        assert df.rdd.getNumPartitions() > 2
+        assert df.where("t = concat('a \"b\", ', id)").count() == df.select("id").distinct().count() == 20_000
+    finally:
+        spark.conf.set(name, before)
+
+
 def test_table_helpers(spark):
     df = spark.createDataFrame([(1, "x", None), (2, "y", 3.0), (3, None, 5.0)], "id int, s string, v double")
     assert table.filter_rows(df, F.col("s") != "x").count() == 1
@@ -82,6 +96,18 @@ def test_review_streams_survive_restart(spark):
     assert got == {("A", 2024, 3): (2, 2), ("B", 2024, 4): (1, 1), ("A", 2024, 2): (1, 0)}
 
 
+def test_earliest_copy_wins_across_increments(spark, tmp_path):
+    """Made-up copies that arrived at the same time, in different increments."""
+    t0 = dt.datetime(2024, 3, 5, 12)
+    feed, out = f"{tmp_path}/feed", f"{tmp_path}/out"
+    for part, (course, stamp) in enumerate([("B", "2024-03-01 10:00:00"), ("A", "2024-02-01 10:00:00"), ("C", "2024-02-01 10:00:00")]):
+        _write_feed(spark, feed, [_review(1, course, stamp, t0)], part)
+        feats = review_stream.date_features_stream(spark, feed, f"{out}/f").collect()
+        monthly = review_stream.monthly_reviews_stream(spark, feed, f"{out}/m").collect()
+        assert feats == R.review_date_features(spark, feed, f"{out}/batch{part}").collect()
+        assert [(r["course_name"], r["month"], r["n_reviews"]) for r in monthly] == [("A", 2, 1) if part else ("B", 3, 1)]
+
+
 def test_loan_capping_stream_dedupes_across_runs(spark):
     base = tempfile.mkdtemp(prefix="loans-")
     schema = "SK_ID_CURR bigint, AMT_INCOME_TOTAL double, AMT_CREDIT double, AMT_ANNUITY double"
