@@ -8,8 +8,11 @@ naming rules the rest of the library relies on.
 
 from __future__ import annotations
 
-from typing import Callable
+import pickle
+from typing import Callable, Protocol
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -121,37 +124,77 @@ def apply_rows(df: DataFrame, columns, fn: Callable[..., Column], output: str) -
     return df.withColumn(output, fn(*[col(c) for c in columns]))
 
 
+class ColumnStatistic(Protocol):
+    """A user-defined aggregate over one column: tasks build states from batches
+    of its values, states merge in any order, and the last one gives the result."""
+
+    def add(self, values: np.ndarray) -> object: ...
+
+    def merge(self, a, b) -> object: ...
+
+    def finish(self, state) -> object: ...
+
+
+MERGE_TASKS = 32
+
+
+def column_statistics(df: DataFrame, columns, stat: ColumnStatistic) -> dict[str, object]:
+    """The statistic of each column over its values that are neither null nor NaN.
+
+    Each task merges its own batches, ``MERGE_TASKS`` tasks merge the tasks'
+    states, and the driver only the few that these leave.
+    """
+    columns = list(columns)
+
+    def fold(parts) -> pd.DataFrame:
+        states: dict[int, object] = {}
+        for i, state in parts:
+            states[i] = stat.merge(states[i], state) if i in states else state
+        return pd.DataFrame({"column": list(states), "state": [pickle.dumps(s) for s in states.values()]})
+
+    def start(batches):
+        yield fold((i, stat.add(batch[f"c{i}"].dropna().to_numpy(np.float64))) for batch in batches for i in range(len(columns)))
+
+    def join(batches):
+        yield fold((i, pickle.loads(s)) for batch in batches for i, s in zip(batch["column"], batch["state"]))
+
+    schema = "column int, state binary"
+    states = df.select(*[col(c).cast("double").alias(f"c{i}") for i, c in enumerate(columns)]).mapInPandas(start, schema) \
+        .repartition(MERGE_TASKS, F.spark_partition_id()).mapInPandas(join, schema).collect()
+    last = fold((r["column"], pickle.loads(r["state"])) for r in states)
+    found = {columns[i]: stat.finish(pickle.loads(s)) for i, s in zip(last["column"], last["state"])}
+    return {c: found.get(c) for c in columns}
+
+
 def apply_columns(df: DataFrame, test: Callable[[str, T.DataType], bool],
-                  stat: Callable[[Column], Column],
+                  stat: Callable[[Column], Column] | ColumnStatistic | dict[str, object],
                   fn: Callable[[Column, object], Column]) -> DataFrame:
-    """For every column passing ``test``: compute ``stat`` in one shared
-    aggregate, then rewrite the column as ``fn(column, statistic)``."""
+    """Rewrite every column passing ``test`` as ``fn(column, statistic)``.
+
+    ``stat`` is an aggregate expression of a column, computed for all columns
+    at once, a :class:`ColumnStatistic`, or a dict of statistics known already.
+    """
     chosen = [c for c in df.columns if test(c, field_type(df, c))]
     if not chosen:
         return df
-    row = df.agg(*[stat(col(c)).alias(f"_s{i}") for i, c in enumerate(chosen)]).first()
-    return df.withColumns({c: fn(col(c), row[f"_s{i}"]) for i, c in enumerate(chosen)})
+    if isinstance(stat, dict):
+        found = stat
+    elif callable(stat):
+        row = df.agg(*[stat(col(c)).alias(f"_s{i}") for i, c in enumerate(chosen)]).first()
+        found = {c: row[f"_s{i}"] for i, c in enumerate(chosen)}
+    else:
+        found = column_statistics(df, chosen, stat)
+    return df.withColumns({c: fn(col(c), found[c]) for c in chosen})
 
 
 def top_k_distinct(df: DataFrame, by: str, key: str, k: int) -> DataFrame:
-    """The k distinct rows with the largest ``by`` (ties by smaller key),
-    where repeated rows count once, without de-duplicating the table.
+    """The k distinct rows with the largest ``by`` (ties by smaller key), where
+    repeated rows count once, without de-duplicating the table.
 
-    Each partition keeps only its own k best distinct rows (any row of the
-    overall top k is among its partition's top k), so at most k rows per
-    partition reach the final distinct and top-k.
+    The k-th largest distinct value of ``by`` is a bound that all of them reach,
+    so only rows that reach it are compared with each other.
     """
-    schema = df.schema
-
-    def local(batches):
-        import pandas as pd
-        best = None
-        for pdf in batches:
-            cand = pdf if best is None else pd.concat([best, pdf], ignore_index=True)
-            cand = cand.drop_duplicates()
-            best = cand.sort_values([by, key], ascending=[False, True], kind="stable").head(k)
-        if best is not None:
-            yield best
-
-    candidates = df.mapInPandas(local, schema)
-    return candidates.distinct().orderBy(F.desc(quote(by)), col(key).asc()).limit(k)
+    bound = df.select(col(by).alias("v")).where("v is not null").distinct().orderBy(F.desc("v")).limit(k).agg(
+        F.min("v"), F.count("v")).first()
+    rows = df.where(col(by) >= F.lit(bound[0])) if bound[1] == k else df
+    return rows.distinct().orderBy(F.desc(quote(by)), col(key).asc()).limit(k)

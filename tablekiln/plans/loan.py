@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..core import checkpoint_table, col, fresh_path, nan_to_null, text_columns
 from ..functions.stats import rint_round
-from ..operators import encoding, missing, neighbours, outliers, profile, scaling, table
+from ..operators import encoding, missing, neighbours, outliers, power, profile, scaling, table
 from ..operators.quantiles import approx_quantiles, column_quantiles
 from ..sources.tables import read_table
 
@@ -284,6 +284,27 @@ def top_incomes(spark, base_dir, k: int = 100) -> DataFrame:
                       "AMT_INCOME_TOTAL", "ORGANIZATION_TYPE")
 
 
+SKEWED_AMOUNTS = ["AMT_INCOME_TOTAL", "AMT_CREDIT", "AMT_ANNUITY", "AMT_GOODS_PRICE"]
+
+
+def power_transform(spark, base_dir, out_dir: str | None = None) -> DataFrame:
+    """The power that makes each skewed amount most nearly normal, with the
+    skewness before and after; writes the applications with the amounts transformed."""
+    df = loans(spark, base_dir)
+    powers = table.column_statistics(df, SKEWED_AMOUNTS, power.BestPower())
+    changed = table.apply_columns(df, lambda name, _: name in SKEWED_AMOUNTS, powers, power.power_of)
+    changed.write.mode("errorifexists").parquet(out_dir or fresh_path(spark, "loan_power_transform"))
+    shapes = []
+    for c, k in powers.items():
+        x = F.when(col(c) > 0, col(c).cast("double"))
+        # Skewness does not depend on shift and scale, so x**k is precise enough for any power.
+        after = F.skewness(F.log(x) if k == 0 else F.exp(F.lit(k or 1.0) * F.log(x))) * (-1 if (k or 1) < 0 else 1)
+        known = F.lit(k is not None)
+        shapes.append(F.struct(F.lit(c).alias("column_name"), F.count(x).alias("n"), F.lit(k).cast("double").alias("power"),
+                               F.when(known, F.skewness(x)).alias("skew_before"), F.when(known, after).alias("skew_after")))
+    return df.agg(F.array(*shapes).alias("shapes")).select(F.inline("shapes"))
+
+
 def encoding_prep(spark, base_dir, out_dir: str | None = None) -> DataFrame:
     """Rare-level analysis, rare merge at 1% and one-hot encoding of the
     text columns; writes the model-ready table and returns it."""

@@ -3,13 +3,15 @@ missing-value reports and fills, encodings, tests and a survival model."""
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ..core import col, nan_to_null
+from ..core import checkpoint_table, col, nan_to_null
 from ..functions import features as feat
 from ..functions import text
-from ..operators import encoding, missing, models, outliers, profile, scaling
+from ..operators import encoding, missing, models, outliers, profile, scaling, table
 from ..sources.tables import read_table
 
 TABLE = "passengers"
@@ -203,11 +205,36 @@ def group_survival(spark, base_dir) -> DataFrame:
 
 def age_scaling_summary(spark, base_dir) -> DataFrame:
     """Age beside its standard, robust and min-max scaled copies: the same shape in other units."""
-    df = passengers(spark, base_dir).select("Age")
+    df = passengers(spark, base_dir)
     for name, scaler in (("standard", scaling.StandardScaler), ("robust", scaling.RobustScaler),
                          ("min_max", scaling.MinMaxScaler)):
         df = scaler(["Age"], output={"Age": f"Age_{name}_scaler"}).fit(df).transform(df)
-    return profile.numeric_summary(df, df.columns, [0.05, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 0.95, 0.99])
+    ages = table.select_by_name(df, "Age")
+    return profile.numeric_summary(ages, ages.columns, [0.05, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 0.95, 0.99])
+
+
+@F.pandas_udf(T.StringType())
+def plain_surname(names: pd.Series) -> pd.Series:
+    """The surname's basic letters in lower case, so that spellings with and without accents agree."""
+    apart = names.str.split(",").str[0].str.lower().str.normalize("NFD")
+    return apart.str.replace("[^a-z]", "", regex=True)
+
+
+@F.pandas_udf(T.StringType())
+def party_key(surnames: pd.Series, tickets: pd.Series) -> pd.Series:
+    """Surname and the ticket's number, or the whole ticket if it ends in none."""
+    number = tickets.str.extract("([0-9]+)$", expand=False)
+    return surnames + "/" + number.where(number.notna(), tickets)
+
+
+def parties(spark, base_dir) -> DataFrame:
+    """Passengers who share a surname and a ticket number travelled as one
+    party: its size and how many of it survived, for every passenger."""
+    df = passengers(spark, base_dir).select(KEY, "Name", "Ticket", "Survived")
+    keyed = table.apply_rows(table.apply_values(df, "Name", plain_surname), ["Name", "Ticket"], party_key, "party")
+    keyed = checkpoint_table(keyed.select(KEY, "party", "Survived"))
+    sizes = keyed.groupBy("party").agg(F.count(F.lit(1)).alias("party_size"), F.sum("Survived").alias("party_survived"))
+    return keyed.join(sizes, "party").select(KEY, "party", "party_size", "party_survived")
 
 
 def boxplot(spark, base_dir) -> DataFrame:
@@ -488,3 +515,9 @@ s AS (SELECT column_name, level, count(*) AS n, avg(_t) AS target_mean
 SELECT column_name, count(*) OVER (PARTITION BY column_name) AS n_levels, level, n,
        n / (SELECT count(*) FROM p) AS ratio, target_mean
 FROM s"""
+
+PARTIES_SQL = """
+WITH k AS (SELECT PassengerId, Survived, regexp_replace(strip_accents(lower(split_part(Name, ',', 1))), '[^a-z]', '', 'g') || '/' ||
+             coalesce(nullif(regexp_extract(Ticket, '([0-9]+)$', 1), ''), Ticket) AS party FROM passengers)
+SELECT PassengerId, party, count(*) OVER p AS party_size, sum(Survived) OVER p AS party_survived
+FROM k WHERE party IS NOT NULL WINDOW p AS (PARTITION BY party)"""
