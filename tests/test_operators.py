@@ -316,6 +316,36 @@ def test_search_work_grows_far_slower_than_the_table_when_most_features_have_gap
     assert per_query[1] < 5 * per_query[0] and per_query[1] < 0.12 * 64_000
 
 
+def test_novelty_is_measured_against_the_reference_alone(spark):
+    rng = np.random.default_rng(12)
+    known = np.round(rng.normal(size=(300, 2)), 1)
+    known[:40] = [0.5, 0.5]
+    new = np.round(rng.normal(size=(80, 2)) * 2, 1)
+    new[:50] = [0.5, 0.5]
+    k = 7
+    ids = rng.permutation(300)
+    squared = ((known[:, None] - known[None]) ** 2).sum(axis=2)
+    between = np.sqrt(squared)
+
+    def nearest(far, skip=-1):
+        return sorted((i for i in range(300) if i != skip), key=lambda i: (far[i], ids[i]))[:k]
+
+    near = [nearest(squared[i], i) for i in range(300)]
+    kdist = np.array([between[i][near[i]].max() for i in range(300)])
+    lrd = np.array([1 / (np.maximum(kdist[near[i]], between[i][near[i]]).mean() + 1e-10) for i in range(300)])
+    reference = frame(spark, [(int(i), *map(float, p)) for i, p in zip(ids, known)], "id bigint, a double, b double")
+    listed = frame(spark, [(i, *map(float, p)) for i, p in enumerate(new)] + [(99, None, 1.0)], "id bigint, a double, b double")
+    got = {r["id"]: r["novelty_score"] for r in neighbours.novelty_scores(listed, reference, "id", ["a", "b"], k).collect()}
+    assert len(got) == 81 and got.pop(99) is None
+    for i, score in got.items():
+        found = nearest(((known - new[i]) ** 2).sum(axis=1))
+        far = np.sqrt(((known - new[i]) ** 2).sum(axis=1))
+        own = 1 / (np.maximum(kdist[found], far[found]).mean() + 1e-10)
+        assert math.isclose(score, -lrd[found].mean() / own, rel_tol=1e-9)
+    alone = neighbours.novelty_scores(listed, reference.limit(1), "id", ["a", "b"], k)
+    assert [r["novelty_score"] for r in alone.collect()] == [None] * 81
+
+
 def test_copies_of_one_point_are_dealt_over_tasks(spark):
     """No task gets all copies, although adaptive execution is off."""
     names = ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")
