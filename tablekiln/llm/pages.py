@@ -27,7 +27,7 @@ CONTAINERS = (BLOCKS | SILENT) - frozenset("p li h1 h2 h3 h4 h5 h6 dt dd hr opti
 # Words in class, id and role attributes that mark menus, adverts, notices, comments and the like.
 MARKED = re.compile(r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|cookies?|consent|gdpr|notice|"
                     r"alert|popup|modal|overlay|newsletter|subscribe|sidebar|complementary|menu|nav|navbar|navigation|"
-                    r"breadcrumbs?|pagination|pager|footer|contentinfo|masthead|toolbar|comments?|disqus|replies|"
+                    r"breadcrumbs?|pagination|pager|footer|contentinfo|masthead|toolbar|comments?|commentlist|disqus|replies|"
                     r"respond|share|sharing|social|related|recommended|login|signup|search|hidden)(?:$|[\s_-])")
 # Frequent function words of English, German, French and Spanish.
 STOP_WORDS = frozenset("""the of and to in is that for it was on are as with be at this by from or
@@ -63,11 +63,14 @@ class _Blocks(HTMLParser):
             self.fresh = True
             self.links = 0
             self.heading = tag in HEADINGS
-        if tag not in CONTAINERS:
+            # A new block ends a paragraph that was left open, and a new item the one before.
+            if self.open and (self.open[-1][0] == "p" or self.open[-1][0] == tag == "li"):
+                self.region = self.open.pop()[1]
+        names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
+        if tag not in CONTAINERS and not (tag in ("p", "li") and MARKED.search(names)):
             return
         inside = self.region
         if inside is not None and inside >= 0:
-            names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
             hidden = any(k == "hidden" or (k == "aria-hidden" and v == "true") or
                          (k == "style" and "display:none" in (v or "").replace(" ", "")) for k, v in attrs)
             if tag in SILENT:
@@ -94,7 +97,7 @@ class _Blocks(HTMLParser):
             self.fresh = True
             self.links = 0
             self.heading = False
-        if tag in CONTAINERS and any(t == tag for t, _ in self.open):
+        if any(t == tag for t, _ in self.open):
             while True:
                 name, self.region = self.open.pop()
                 if name == tag:
@@ -120,7 +123,7 @@ def _first_pass(text: str, linked: int, region: int, heading: bool) -> bool | No
     if region < 0:
         return False
     if linked > LINKED * len(text):
-        return None if heading else False
+        return None if region or heading else False
     if len(text) < LONG:
         return None
     words = text.lower().split()
@@ -132,8 +135,9 @@ def _first_pass(text: str, linked: int, region: int, heading: bool) -> bool | No
 def main_text(html: str | None) -> str:
     """The main text of a page, one line per block, in page order; empty if there is none.
 
-    Long running text is kept wherever it stands, and blocks of links are
-    dropped also within articles. Articles decide where words do not.
+    Long running text is kept wherever it stands. Blocks of links are dropped;
+    within an article only several in a row, or if it holds nothing else, and
+    they say nothing about their neighbours there. Articles decide where words do not.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts,
     styles and comments are left out. Character references are decoded, white
@@ -152,6 +156,13 @@ def main_text(html: str | None) -> str:
     blocks = [b for b in blocks if b[0]]
     has_article = any(b[2] > 0 for b in blocks)
     labels = [_first_pass(*b) for b in blocks]
+    linked = [n > LINKED * len(text) for text, n, *_ in blocks]
+    # An article of nothing but links is a teaser for another page.
+    written = {b[2] for b, link in zip(blocks, linked) if not link}
+    for i, (_, _, region, heading) in enumerate(blocks):
+        beside = [j for j in (i - 1, i + 1) if 0 <= j < len(blocks) and blocks[j][2] == region and linked[j] and not blocks[j][3]]
+        if region > 0 and (region not in written or linked[i] and not heading and beside):
+            labels[i] = False
 
     # The nearest decided block before and after, within the same region.
     before: list[tuple[int, bool] | None] = []
@@ -160,7 +171,7 @@ def main_text(html: str | None) -> str:
         held: dict[int, tuple[int, bool]] = {}
         for i in order:
             out.append(held.get(blocks[i][2]))
-            if labels[i] is not None:
+            if labels[i] or labels[i] is False and blocks[i][2] <= 0:
                 held[blocks[i][2]] = (i, labels[i])
     after.reverse()
     kept = []

@@ -33,6 +33,18 @@ def test_words_and_links_decide_inside_and_outside_articles():
     assert pages.main_text(f"<div><h1>Title</h1><p>{long}</p></div>{links}") == f"Title\n{long}"
 
 
+def test_short_articles_keep_their_links_and_neighbours():
+    links = "<ul><li><a href='/a'>One</a></li><li><a href='/b'>Two</a></li></ul>"
+    assert pages.main_text("<article><p>Short.</p><p><a href='/x'>All of it linked</a></p></article>") == "Short.\nAll of it linked"
+    assert pages.main_text(f"<article><p>Short.</p>{links}</article>") == "Short."
+
+
+def test_marked_paragraphs_and_comment_lists_are_left_out():
+    page = """<article><p>One.<p class="ad">Buy now.<p>Two.</p><ul><li>A<li class="sponsored">B<li>C</ul>
+        <ol class="commentlist"><li><p>First!</p></li></ol><p class="lead">Three.</p></article>"""
+    assert pages.main_text(page).split("\n") == ["One.", "Two.", "A", "C", "Three."]
+
+
 def _plain_verdict(host, path, rules, blocked):
     fits = [k for k in rules if (host == k.split("/")[0] or host.endswith("." + k.split("/")[0]))
             and path.startswith(k[k.index("/"):])]
