@@ -8,11 +8,12 @@ delivery is prepared the same way whichever rows arrive with it.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..core import col, field_type, fresh_path, is_text, melt, nan_to_null, text_columns
-from ..operators import encoding, missing, outliers, profile, scaling, sketches
+from ..core import checkpoint_table, col, field_type, fresh_path, is_text, melt, nan_to_null, text_columns
+from ..operators import encoding, missing, outliers, profile, scaling, scorecard, sketches
 from ..sources.tables import read_table
 from .loan import KEY, LATER_TABLE, LOAN_TEXT_COLUMNS, TARGET, loans, numeric_role_columns
 from .pipelines import Chain, Learn, write_table
@@ -79,6 +80,26 @@ def delivery_prepare(spark, base_dir, out_dir: str | None = None) -> DataFrame:
     return write_table(prepared, "loan_delivery", out_dir)
 
 
+def train_default_model(spark, base_dir, out_dir: str | None = None) -> str:
+    """Learn repayment difficulty from the stored applications, each counted
+    once, and save the preparation with the model; returns its folder."""
+    target = out_dir or fresh_path(spark, "default_model")
+    stored = checkpoint_table(loans(spark, base_dir).dropDuplicates([KEY]))
+    features = [c for c in stored.columns if c not in (KEY, TARGET)]
+    scorecard.fit_scorecard(stored, TARGET, features).save(target)
+    return target
+
+
+def default_scoring(spark, base_dir, model_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """The probability of repayment difficulty for each application of the later
+    delivery, written as a table. With the folder of a saved model, the stored
+    applications are not read."""
+    model = PipelineModel.load(model_dir or train_default_model(spark, base_dir))
+    later = later_loans(spark, base_dir).drop(TARGET).dropDuplicates([KEY])
+    scores = scorecard.score(model, later, "default_probability").select(KEY, "default_probability")
+    return write_table(scores, "default_scores", out_dir)
+
+
 def save_profile(spark, base_dir, out_dir: str | None = None) -> str:
     """Profile the stored applications once and write the profile; returns its folder."""
     target = out_dir or fresh_path(spark, "loan_profile")

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from ..core import checkpoint_table, col, nan_to_null
 from ..functions import features as feat
 from ..functions import text
-from ..operators import encoding, missing, models, outliers, profile, scaling, table
+from ..operators import encoding, missing, models, neighbours, outliers, profile, scaling, table
 from ..sources.tables import read_table
 
 TABLE = "passengers"
@@ -278,21 +278,66 @@ def random_forest(spark, base_dir) -> DataFrame:
 KNN_BASE = ["Survived", "Pclass", "SibSp", "Parch", "Fare"]
 
 
+def similarity_features(df: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The key, age and features by which passengers are compared, min-max
+    scaled over all rows, and the features' names."""
+    enc = encoding.OneHotEncoder(["Sex", "Embarked"], drop_first=True).fit(df)
+    feats = KNN_BASE + enc.output_columns()
+    wide = enc.transform(df.select(KEY, "Age", *KNN_BASE, "Sex", "Embarked"))
+    return scaling.MinMaxScaler(feats).fit(wide).transform(wide), feats
+
+
 def knn_age_fill(spark, base_dir, k: int = 5) -> DataFrame:
     """Fill missing ages from the k most similar passengers on min-max scaled
     features (scaling fitted on all rows), shown beside the original."""
-    from ..operators import neighbours, scaling
     df = passengers(spark, base_dir)
-    enc = encoding.OneHotEncoder(["Sex", "Embarked"], drop_first=True).fit(df)
-    dummies = enc.output_columns()
-    feats = KNN_BASE + dummies
-    wide = enc.transform(df.select(KEY, "Age", *KNN_BASE, "Sex", "Embarked"))
-    scaled = scaling.MinMaxScaler(feats).fit(wide).transform(wide)
+    scaled, feats = similarity_features(df)
     filled = neighbours.knn_impute(scaled, KEY, "Age", feats, k)
     rows = df.where(col("Age").isNull()).select(KEY, "Age")
     return rows.join(filled, KEY, "left").select(KEY, "Age", F.col("filled").alias("age_imputed_knn"))
 
 
+FILL_METHODS = ["mean", "median", "sex_mean", "title_median", "knn"]
+
+
+def age_fill_comparison(spark, base_dir, k: int = 5) -> DataFrame:
+    """How far five ways of filling ages miss the known ones. Each known age is
+    hidden and filled from passengers whose id ends in another digit."""
+    df = passengers(spark, base_dir)
+    scaled, feats = similarity_features(df)
+    # An age may serve the nine digits other than its own: one copy for each.
+    digit = F.abs(col(KEY) % 10).cast("int")
+    known = scaled.where("Age is not null").join(
+        df.select(KEY, "Sex", text.title(col("Name")).alias("title")), KEY).withColumn("digit", digit)
+    known = checkpoint_table(known.withColumnRenamed("Age", "hidden").withColumn("Age", F.lit(None).cast("double")))
+    others = F.expr("filter(sequence(0, 9), d -> d <> digit)")
+    donors = known.withColumn("Age", F.col("hidden").cast("double")).withColumn("digit", F.explode(others))
+
+    tested = known.select(KEY, "hidden", "digit", "Sex", "title")
+    for method, by, statistic in (("mean", [], "mean"), ("median", [], "median"), ("sex_mean", ["Sex"], "mean"),
+                                  ("title_median", ["title"], "median")):
+        filler = missing.GroupImputer(["Age"], ["digit", *by], statistic).fit(donors)
+        tested = filler.transform(tested.withColumn("Age", F.lit(None).cast("double"))).withColumnRenamed("Age", method)
+
+    # Features are at most 1 apart, so this step keeps the digits' donors apart wherever there are k of them.
+    step = 2.0 * len(feats)
+    keyed = [(col(KEY) * 10 + F.col("digit")).alias("row"), "Age", *[col(f) for f in feats],
+             (F.col("digit") * step).alias("own_digit")]
+    near = neighbours.knn_impute(known.select(*keyed).union(donors.select(*keyed)), "row", "Age", [*feats, "own_digit"], k)
+    enough = donors.groupBy("digit").agg((F.count(F.lit(1)) >= k).alias("enough"))
+    tested = tested.withColumn("row", col(KEY) * 10 + F.col("digit")).join(near, "row", "left") \
+        .join(F.broadcast(enough), "digit", "left") \
+        .withColumn("knn", F.when(F.col("enough"), F.col("filled")).otherwise(F.col("mean")))
+
+    misses = tested.select(F.inline(F.array(*[
+        F.struct(F.lit(m).alias("method"), (F.col(m) - F.col("hidden")).alias("miss")) for m in FILL_METHODS])))
+    found = misses.groupBy("method").agg(
+        F.count(F.lit(1)).alias("n_test"), F.count("miss").alias("n_filled"), F.avg(F.abs("miss")).alias("mae"),
+        F.sqrt(F.avg(F.col("miss") * F.col("miss"))).alias("rmse"))
+    return spark.createDataFrame([(m,) for m in FILL_METHODS], "method string").join(found, "method", "left") \
+        .na.fill(0, ["n_test", "n_filled"])
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, tables as views under their names) stating what the
 # jobs above return; the test suite compares each job with its statement.
