@@ -98,6 +98,11 @@ def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     return urls.judge(table, URL_RULES, urls.hosts_with_terms(table, BLOCKED_TERMS))
 
 
+def blocked_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether the delivered block list covers each page, and by which entry."""
+    return urls.blocked_by_list(read_table(spark, base_dir, "pages"), read_table(spark, base_dir, "blocked_urls"))
+
+
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     """The language of every document. A third of the documents is held out
     from those whose language the model learns from."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import re
 from collections import Counter
 
 import numpy as np
@@ -65,6 +67,7 @@ def test_url_verdicts_equal_the_rules(spark):
     assert names == {"bad-casino.org", "a.bad-casino.org"}
     rows = urls.judge(table, rules, blocked).collect()
     assert len(rows) == len(found)
+    assert urls.judge(table, rules, blocked).where("verdict = 'block'").count() == sum(r["verdict"] == "block" for r in rows)
     for r in rows:
         url = found[r["page_id"]] or ""
         rest = url.split("://", 1)[1] if "://" in url else ""
@@ -78,11 +81,74 @@ def test_cascade_is_exact(spark):
     keys = spark.range(60_000).selectExpr("concat('k', id) as key", "id")
     listed = keys.where("id % 7 = 0")
     cascade = urls.build_cascade(listed, keys)
-    hashes = keys.selectExpr("id", "xxhash64(key) as h").toPandas()
+    hashes = keys.select("id", cascade.hash(keys["key"]).alias("h")).toPandas()
     assert len(cascade.filters) > 1
     assert (cascade.contains(hashes["h"].to_numpy()) == (hashes["id"] % 7 == 0)).all()
 
 
+def test_first_filter_mistakes_no_more_keys_than_are_listed(spark):
+    keys = spark.range(1_000_000).selectExpr("concat('k', id) as key")
+    cascade = urls.build_cascade(keys.where("key in ('k5', 'k77', 'k234567')"), keys)
+    assert sum(f.bits for f in cascade.filters) < 1000
+    found = keys.select("key", cascade.hash(keys["key"]).alias("h")).toPandas()
+    assert set(found.key[cascade.contains(found.h.to_numpy())]) == {"k5", "k77", "k234567"}
+
+
+def test_keys_with_equal_hashes_get_another_hash(spark, monkeypatch):
+    whole = urls.key_hash
+    monkeypatch.setattr(urls, "key_hash", lambda key, seed=0: whole(key, seed) % 8 if seed == 0 else whole(key, seed))
+    keys = spark.range(500).selectExpr("concat('k', id) as key", "id")
+    cascade = urls.build_cascade(keys.where("id < 40"), keys)
+    hashes = keys.select("id", cascade.hash(keys["key"]).alias("h")).toPandas()
+    assert cascade.seed == 1 and (cascade.contains(hashes["h"].to_numpy()) == (hashes["id"] < 40)).all()
+
+
+def _covering_entry(url, entries):
+    """The longest entry that covers a URL, tried one by one."""
+    if url is None or "://" not in url:
+        return None
+    rest = url.split("://", 1)[1]
+    name = re.split("[/?#]", rest)[0]
+    path = re.split("[?#]", rest[len(name):])[0]
+    name = re.sub(":[0-9]*$", "", name.rsplit("@", 1)[-1]).lower()
+    fits = []
+    for entry in entries:
+        entry = (entry or "").strip(" ")
+        entry = entry[:-1] if entry.endswith("/") else entry
+        own, slash, rest = entry.partition("/")
+        own, below = own.lower(), slash + rest
+        if own and (name == own or name.endswith("." + own)) \
+                and (not below or path == below or path.startswith(below + "/")):
+            fits.append(own + below)
+    return min(fits, key=lambda e: (-len(e), e), default=None)
+
+
+def test_block_list_equals_trying_every_entry(spark):
+    entries = ["a.com", " A.com/b ", "a.com/b/", "x.a.com", "a.com/b/c", "a.com/B", "b.net/", "c.org//", "", None, "/", "/b",
+               "a.com", "org/x", "or.g", "zz.com/b", "..d"]
+    hosts = ["a.com", "A.COM", "x.a.com", "xa.com", "b.net", "c.org", "q.c.org", "me:pw@a.com:80", "a.com:", "", "a..d", "b..d"]
+    tails = ["", "/", "/b", "/b/", "/b/c?x=/b", "/bc", "/B/c#d", "//", "//b", "/x", "?b", "/b\n/c"]
+    found = [f"http://{h}{t}" for h in hosts for t in tails] + [None, "", "a.com/b", "x://://a.com"]
+    pages = spark.createDataFrame(list(enumerate(found)), "page_id long, url string")
+    listed = spark.createDataFrame([(e,) for e in entries], "entry string")
+    rows = urls.blocked_by_list(pages, listed).collect()
+    assert len(rows) == len(found)
+    for r in rows:
+        want = _covering_entry(found[r["page_id"]], entries)
+        assert (r["blocked"], r["blocked_by"]) == (want is not None, want), found[r["page_id"]]
+    assert urls.blocked_by_list(pages, listed.limit(0)).where("blocked").count() == 0
+    assert urls.blocked_by_list(pages.limit(0), listed).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_blocked_pages_equal_trying_every_entry(spark, folder):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    entries = {r[0] for r in spark.read.parquet(f"{base}/blocked_urls.parquet").select("entry").collect()}
+    want = sorted((r[0], _covering_entry(r[1], entries) or "")
+                  for r in spark.read.parquet(f"{base}/pages.parquet").select("page_id", "url").collect())
+    assert sorted((r[0], r[2] or "") for r in jobs.blocked_pages(spark, base).collect()) == want
+
+
 def test_neighbours_equal_brute_force_when_all_is_searched(spark):
     rng = np.random.default_rng(0)
     points = rng.standard_normal((300, 8)).astype(np.float32)
