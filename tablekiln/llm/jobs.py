@@ -15,7 +15,6 @@ from tablekiln.sources.tables import read_table
 from . import bpe, codes, infill, langid, neardup, packing, pages, quality, secrets, sharding, toxicity, urls, vectors
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
-LABELLED = 100_000
 SHARDS = [f"shard-{i:03d}" for i in range(64)]
 URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow",
              "net/es/": "block", "net/fr/": "block"}
@@ -153,9 +152,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) ->
     profiles = langid.fit(docs.where(~kept_out))
     if not profiles:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    labelled = docs.where(kept_out & F.col("lang").isin(*profiles)) \
-        .where(F.pmod(F.xxhash64("text", F.lit(1)), F.greatest(F.lit(1), F.lit(docs.count() // LABELLED))) == 0)
-    lows = langid.lowest_scores(labelled, profiles)
+    lows = langid.lowest_scores(docs.where(kept_out & F.col("lang").isin(*profiles)), profiles)
     low = F.array(*map(F.lit, lows))[langid.length_band()]
     return langid.identify(docs, profiles, name=name) \
         .where(F.col(f"{name}.lang_pred") != langid.UNKNOWN) \

@@ -18,7 +18,6 @@ from tablekiln.core import col
 SIZE = 2048
 GRAM = 3
 UNKNOWN = "und"
-SAMPLE = 2000
 SPREAD = 3
 ENOUGH = 10
 _BITS = np.uint64(21)
@@ -61,32 +60,22 @@ def gram_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(packed, return_counts=True)
 
 
-def fit(docs: DataFrame, text: str = "text", lang: str = "lang", doc_id: str = "doc_id",
-        sample: int = SAMPLE) -> dict[str, np.ndarray]:
-    """One unit vector per language, from about ``sample`` texts of each.
+def fit(docs: DataFrame, text: str = "text", lang: str = "lang") -> dict[str, np.ndarray]:
+    """One unit vector per language, from all its texts.
 
-    Texts without a language are left out. The sample is drawn by a hash of
-    the id, so it is the same in every run.
+    Texts without a language are left out.
     """
-    rows = docs.select(col(doc_id).alias("doc_id"), col(text).cast("string").alias("text"),
-                       col(lang).cast("string").alias("lang")).where("lang is not null and text is not null")
-    shares = {r["lang"]: min(1.0, sample / r["n"])
-              for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
-    if not shares:
-        return {}
-    share = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair])[F.col("lang")]
-    chosen = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
+    rows = docs.select(col(text).cast("string").alias("text"), col(lang).cast("string").alias("lang")) \
+        .where("lang is not null and text is not null")
 
     def bundle(batches):
-        sums: dict[tuple[str, int], float] = {}
         for batch in batches:
-            for text_, lang_ in zip(batch["text"], batch["lang"]):
-                grams, counts = gram_counts(text_)
-                length = np.sqrt((counts.astype(float) ** 2).sum())
-                for g, n in zip(grams.tolist(), counts.tolist()):
-                    sums[lang_, g] = sums.get((lang_, g), 0.0) + n / length
-        if sums:
-            yield pd.DataFrame([(k[0], k[1], v) for k, v in sums.items()], columns=["lang", "gram", "weight"])
+            for lang_, texts in batch.groupby("lang")["text"]:
+                counted = [gram_counts(t) for t in texts]
+                grams, back = np.unique(np.concatenate([g for g, _ in counted]), return_inverse=True)
+                shares = np.concatenate([n / np.sqrt((n.astype(float) ** 2).sum()) if len(n) else n for _, n in counted])
+                yield pd.DataFrame({"lang": lang_, "gram": grams.astype(np.int64),
+                                    "weight": np.bincount(back, shares, len(grams))})
 
     def profile(batches):
         total: dict[str, np.ndarray] = {}
@@ -98,7 +87,7 @@ def fit(docs: DataFrame, text: str = "text", lang: str = "lang", doc_id: str = "
                     total[lang_] = total.get(lang_, 0) + cut["weight"].to_numpy(np.float32) @ vectors
         yield pd.DataFrame({"lang": list(total), "vector": [v.astype(float) for v in total.values()]})
 
-    weights = chosen.mapInPandas(bundle, "lang string, gram long, weight double") \
+    weights = rows.mapInPandas(bundle, "lang string, gram long, weight double") \
         .groupBy("lang", "gram").agg(F.sum("weight").alias("weight"))
     out: dict[str, np.ndarray] = {}
     for row in weights.mapInPandas(profile, "lang string, vector array<double>").collect():

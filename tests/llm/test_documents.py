@@ -168,6 +168,15 @@ def test_languages_are_told_apart(spark):
     assert langid.identify(docs, {}).first()["language"]["lang_pred"] == "und"
 
 
+def test_a_language_is_learned_from_all_its_texts(spark):
+    texts = [_text(i, 3) for i in range(2500)]
+    learned = langid.fit(spark.createDataFrame([(t, "xx") for t in texts], "text string, lang string"))["xx"]
+    total = 0
+    for grams, counts in map(langid.gram_counts, texts):
+        total = total + counts / np.sqrt((counts.astype(float) ** 2).sum()) @ langid.gram_vectors(grams).astype(float)
+    assert np.allclose(learned, total / np.linalg.norm(total), atol=1e-5)
+
+
 def test_only_texts_in_a_learned_language_stay(spark, sf001):
     docs = read_table(spark, sf001, "documents").select("doc_id", "text", "lang")
     # Made up for the test: French without labels stands for an unlearned language, shuffled letters for noise.
