@@ -9,6 +9,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from tablekiln.operators import forest, models
 from tablekiln.plans import passengers, patients, subscribers
 
 from oracle import data_root
@@ -44,3 +45,17 @@ def test_split_is_exact_and_keyed(spark):
     assert len(tests) == math.ceil(0.3 * n)
     again = {r[0] for r in subscribers.train_test_split(spark, base).where("is_test").select("customerID").collect()}
     assert tests == again
+
+
+def test_large_forests_are_finished_region_by_region(spark, monkeypatch):
+    """Trees stay fully grown, while the driver holds only their importances."""
+    monkeypatch.setattr(forest, "REGION_ROWS", 500)
+    df = spark.range(6000).select("id", *[(F.xxhash64("id", F.lit(i)) % 1000 / 1000).alias(f"x{i}") for i in range(4)])
+    df = df.withColumn("y", ((F.col("x0") > 0) != (F.col("x1") > 0.2)).cast("int"))
+    train, test = df.where("id % 3 > 0"), df.where("id % 3 = 0")
+    model, pred = models.fit_predict(models.random_forest(30), train, test, ["x0", "x1", "x2", "x3"], "y")
+    assert isinstance(model, forest.Forest)
+    assert pred.select("id").distinct().count() == pred.count() == 2000
+    assert pred.where("prediction = y").count() > 1900
+    importance = model.featureImportances.toArray()
+    assert abs(importance.sum() - 1) < 1e-9 and importance[:2].min() > 3 * importance[2:].max() >= 0
