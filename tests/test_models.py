@@ -7,6 +7,7 @@ from __future__ import annotations
 import math
 import os
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tablekiln.operators import forest, models
@@ -59,3 +60,24 @@ def test_large_forests_are_finished_region_by_region(spark, monkeypatch):
     assert pred.where("prediction = y").count() > 1900
     importance = model.featureImportances.toArray()
     assert abs(importance.sum() - 1) < 1e-9 and importance[:2].min() > 3 * importance[2:].max() >= 0
+
+
+def test_small_forests_are_finished_in_one_region(spark):
+    """No tree is grown to its leaves level by level, whatever the size of the table."""
+    df = spark.range(900).select("id", (F.xxhash64("id") % 100).alias("x")).withColumn("y", (F.col("x") > 20).cast("int"))
+    model, pred = models.fit_predict(models.random_forest(10), df.where("id % 3 > 0"), df.where("id % 3 = 0"), ["x"], "y")
+    assert isinstance(model, forest.Forest) and model.featureImportances.toArray().tolist() == [1.0]
+    assert pred.count() == 300 and pred.where("prediction = y").count() > 290
+
+
+def test_wide_and_narrow_levels_find_the_same_splits():
+    rng = np.random.default_rng(3)
+    points = rng.integers(0, 256, (5000, 4)).astype(np.uint8)
+    drawn = (2 * rng.integers(1, 5, 5000) + (points[:, 1] > 90)).astype(np.uint8)
+    region = forest.Region(points, drawn, points[:0])
+    region.node = rng.integers(0, 7, 5000)
+    region._count(7)
+    for feature in range(4):
+        places = region.node << 8 | points[:, feature]
+        for counted, in_order in zip(region._count_bins(places), region._sort_bins(places)):
+            assert np.array_equal(counted, in_order)
