@@ -436,3 +436,26 @@ def test_order_statistic_on_both_paths(spark):
     for k in (0, 1, 1750, 2999, len(vals) - 1):
         for limit in (1_000_000, 16):
             assert quantiles.order_statistic(df, "v", k, len(vals), limit=limit) == ordered[k]
+
+
+@pytest.mark.parametrize("offset", [0.0, 1e7])
+def test_only_likely_neighbours_are_measured_exactly(offset):
+    """A region is screened by one matrix product per cell; its errors lose no neighbour."""
+    class Counting(neighbours.MeanOfShared):
+        measured = 0
+
+        def exact(self, a, b):
+            self.measured += len(a)
+            return super().exact(a, b)
+
+    rng = np.random.default_rng(5)
+    points = np.round(rng.normal(size=(3000, 12)), 1) + offset
+    points[:, 9:][rng.random((3000, 3)) < 0.4] = np.nan
+    metric = Counting(9)
+    found = neighbours.Region(pa.array(np.arange(3000)), points, 5, metric).search(
+        points[:200], np.arange(200), np.full(200, np.inf), 5)
+    assert metric.measured < (2_000 if not offset else 600_000)
+    for i in range(200):
+        d2 = np.nanmean((points - points[i]) ** 2, axis=1)
+        d2[i] = np.inf
+        assert np.allclose(found[2][found[0] == i], np.sort(d2)[:5], rtol=1e-9)
