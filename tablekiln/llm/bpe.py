@@ -4,8 +4,9 @@ Text is first cut into pieces: contractions, runs of letters, of numbers and of
 other signs, each with a space before it, and white space. The cuts come from
 a small automaton over character classes. Each character is a function from
 state to state; such functions combine associatively, so blocks of text are
-scanned side by side and joined afterwards. Each distinct piece is merged once
-and remembered.
+scanned side by side and joined afterwards. Few functions can arise, so they are
+numbered and combined by a table. Each distinct piece is merged once, side by
+side with the other new ones, and remembered.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import os
 import re
 import struct
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -27,11 +28,11 @@ from pyspark.sql import functions as F
 
 LETTER, NUMBER, OTHER, SHORT, LONG, JOINED, ALONE, WHITE, RESET = range(9)
 START, SPACE, LETTERS, NUMBERS, OTHERS, WHITES, ONE_MORE, TWO_MORE = range(8)
-WIDTH = 256
+WIDTH = 64
 CHUNK = 1 << 16
 REMEMBERED = 1_000_000
 SHORT_PIECE = 64
-NO_RANK = 1 << 31
+NO_RANK = (1 << 31) - 1
 SAFE_CUT = re.compile(r"[^\s](?= [^\W\d_])")
 
 
@@ -56,7 +57,25 @@ def _automaton() -> tuple[np.ndarray, np.ndarray]:
     return step, starts
 
 
+def _combined(step: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every function from state to state that a text can stand for, the one of
+    no text first, and the function's number after one more character, by
+    character class and number before."""
+    found = {tuple(range(8)): 0}
+    after = []
+    for function in (queue := [*found]):
+        after.append([])
+        for character in step.tolist():
+            longer = tuple(character[state] for state in function)
+            if longer not in found:
+                found[longer] = len(found)
+                queue.append(longer)
+            after[-1].append(found[longer])
+    return np.array([*found], np.uint8), np.array(after, np.intp).T.copy()
+
+
 STEP, STARTS = _automaton()
+FUNCTIONS, AFTER = _combined(STEP)
 
 
 def _matched(pattern: str) -> np.ndarray:
@@ -94,19 +113,21 @@ def piece_starts(codes: np.ndarray, ends: np.ndarray) -> np.ndarray:
     kinds[last] = np.where(codes[last] == 32, JOINED, ALONE)
 
     rows = -(-n // WIDTH)
-    grid = np.full(rows * WIDTH, RESET, np.uint8)
+    grid = np.full(rows * WIDTH, RESET, np.intp)
     grid[:n] = kinds
     grid = np.ascontiguousarray(grid.reshape(rows, WIDTH).T)
-    functions = np.tile(np.arange(8, dtype=np.uint8), (rows, 1))
-    for column in grid:
-        functions = STEP[column[:, None], functions]
-    state = np.zeros(rows, np.uint8)
-    for row in range(1, rows):
-        state[row] = functions[row - 1, state[row - 1]]
+    function = np.zeros(rows, np.intp)
+    for column in grid * AFTER.shape[1]:
+        function = AFTER.take(column + function)
+    states = [START]
+    for ends_in in FUNCTIONS[function[:-1]].tolist():
+        states.append(ends_in[states[-1]])
+    state = np.array(states, np.uint8)
     found = np.empty((WIDTH, rows), bool)
-    for at, column in enumerate(grid):
-        found[at] = STARTS[column, state]
-        state = STEP[column, state]
+    for at, column in enumerate(grid * 8):
+        place = column + state
+        found[at] = STARTS.take(place)
+        state = STEP.take(place)
     return np.flatnonzero(found.T.ravel()[:n])
 
 
@@ -122,8 +143,8 @@ def _parts(text: str) -> Iterator[str]:
     yield text[at:]
 
 
-def _cut(parts: list[str]) -> list[list[bytes]]:
-    """The pieces of several texts, found in one scan."""
+def _cut(parts: list[str], change: Callable[[list[bytes]], list[bytes]]) -> list[list[bytes]]:
+    """The pieces of several texts, found in one scan and changed together."""
     joined = "\n".join([*parts, ""])
     data = joined.encode()
     codes = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
@@ -134,18 +155,19 @@ def _cut(parts: list[str]) -> list[list[bytes]]:
         widths = 1 + (codes > 0x7F) + (codes > 0x7FF).astype(np.int64) + (codes > 0xFFFF)
         starts = np.concatenate(([0], np.cumsum(widths)))[starts]
     edges = starts.tolist()
-    found = [data[a:b] for a, b in zip(edges, [*edges[1:], len(data)])]
+    found = change([data[a:b] for a, b in zip(edges, [*edges[1:], len(data)])])
     return [found[a:b] for a, b in zip([0, *(first[:-1] + 1).tolist()], first.tolist())]
 
 
-def pieces(texts: Iterable[str | None]) -> Iterator[list[bytes]]:
-    """The pieces of each text, as UTF-8; none for a null text."""
+def pieces(texts: Iterable[str | None], change: Callable[[list[bytes]], list[bytes]] = list) -> Iterator[list[bytes]]:
+    """The pieces of each text, as UTF-8; none for a null text. ``change`` gives
+    what to return for each of a list of pieces, which are those of many texts."""
     held: list[tuple[str, bool]] = []
     size = 0
 
     def flush() -> Iterator[list[bytes]]:
         whole: list[bytes] = []
-        for (_, final), found in zip(held, _cut([p for p, _ in held])):
+        for (_, final), found in zip(held, _cut([p for p, _ in held], change)):
             whole.extend(found)
             if final:
                 yield whole
@@ -163,38 +185,25 @@ def pieces(texts: Iterable[str | None]) -> Iterator[list[bytes]]:
         yield from flush()
 
 
-class _Known(dict):
-    """Packed ids of pieces, merged when first asked for."""
-
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        super().__init__()
-        self.tokenizer = tokenizer
-
-    def __missing__(self, piece: bytes) -> bytes:
-        ids = self.tokenizer.merge(piece)
-        packed = struct.pack(f"<{len(ids)}I", *ids)
-        if len(self) >= REMEMBERED:
-            self.clear()
-        if len(piece) < 100:
-            self[piece] = packed
-        return packed
-
-
 class Tokenizer:
     """Encodes with ``ranks``, the merge order and id of each token's bytes."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks = ranks
         self.tokens = {i: t for t, i in ranks.items()}
-        self.known = _Known(self)
+        self.known: dict[bytes, bytes] = {}
+        self.letters = np.array([ranks[bytes([i])] for i in range(256)], np.int64)
+        pairs = {ranks[t[:i]] << 32 | ranks[t[i:]]: rank for t, rank in ranks.items()
+                 for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks}
+        # The last one is no pair, so that a search always ends at some place.
+        self.pairs = np.array([*sorted(pairs), np.iinfo(np.int64).max])
+        self.joined = np.array([*map(pairs.get, self.pairs[:-1].tolist()), NO_RANK], np.int64)
 
     def merge(self, piece: bytes) -> list[int]:
         """Join the pair of lowest rank, leftmost first, until none is left."""
         ranks = self.ranks
         if piece in ranks:
             return [ranks[piece]]
-        if len(piece) <= SHORT_PIECE:
-            return self._merge_short(piece)
         end = len(piece)
         after = list(range(1, end + 1))
         before = list(range(-1, end - 1))
@@ -219,28 +228,62 @@ class Tokenizer:
                     heapq.heappush(heap, (rank, before[i], stop))
         return [ranks[piece[i:after[i]]] for i in range(end) if alive[i]]
 
-    def _merge_short(self, piece: bytes) -> list[int]:
-        """The same by looking at all pairs each time, which is faster for a word."""
-        rank = self.ranks.get
-        parts = [piece[i:i + 1] for i in range(len(piece))]
-        pairs = [rank(piece[i:i + 2], NO_RANK) for i in range(len(piece) - 1)]
-        while pairs:
-            lowest = min(pairs)
-            if lowest == NO_RANK:
-                break
-            at = pairs.index(lowest)
-            joined = parts[at] = parts[at] + parts.pop(at + 1)
-            del pairs[at]
-            if at < len(pairs):
-                pairs[at] = rank(joined + parts[at + 1], NO_RANK)
-            if at:
-                pairs[at - 1] = rank(parts[at - 1] + joined, NO_RANK)
-        return [self.ranks[p] for p in parts]
+    def _join(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The id, which is also the rank, of each pair of ids as one token."""
+        pair = left << 32 | right
+        at = np.searchsorted(self.pairs, pair)
+        return np.where(self.pairs[at] == pair, self.joined[at], NO_RANK)
+
+    def merge_all(self, found: list[bytes]) -> list[bytes]:
+        """Packed ids of pieces of two bytes or more. Each step joins one pair in
+        every piece, chosen as in :meth:`merge`, so this suits many short ones."""
+        sizes = np.array([*map(len, found)])
+        firsts = np.cumsum(sizes) - sizes
+        ids = self.letters[np.frombuffer(b"".join(found), np.uint8)]
+        alive = np.ones(len(ids), bool)
+        # Of the pieces still open: each token's place and id, and what it gives with the next one.
+        at, token, joined = np.arange(len(ids)), ids, np.full(len(ids), NO_RANK)
+        joined[:-1] = self._join(ids[:-1], ids[1:])
+        joined[firsts[1:] - 1] = NO_RANK
+        starts = firsts
+        while len(starts):
+            lowest = np.minimum.reduceat(joined << 32 | np.arange(len(joined)), starts)
+            more = lowest < NO_RANK << 32
+            hit = lowest[more] & 0xFFFFFFFF
+            token[hit] = ids[at[hit]] = joined[hit]
+            alive[at[hit + 1]] = False
+            joined[hit] = joined[hit + 1]
+            left = np.repeat(more, sizes)
+            left[hit + 1] = False
+            hit = (np.cumsum(left) - 1)[hit]
+            at, token, joined = at[left], token[left], joined[left]
+            sizes = sizes[more] - 1
+            starts = np.cumsum(sizes) - sizes
+            after, before = hit[hit < starts + sizes - 1], hit[hit > starts] - 1
+            joined[after] = self._join(token[after], token[after + 1])
+            joined[before] = self._join(token[before], token[before + 1])
+        packed = ids[alive].astype("<u4").tobytes()
+        ends = (4 * np.cumsum(np.add.reduceat(alive, firsts, dtype=np.int64))).tolist()
+        return [packed[a:b] for a, b in zip([0, *ends], ends)]
+
+    def _packed(self, found: list[bytes]) -> list[bytes]:
+        """Packed ids of each piece; those of pieces not too long are remembered."""
+        packed = [*map(self.known.get, found)]
+        new = [i for i, ids in enumerate(packed) if ids is None]
+        if new:
+            ids = {p: struct.pack("<I", self.ranks[p]) if p in self.ranks else b"" for p in {found[i] for i in new}}
+            short = [p for p, known in ids.items() if not known and len(p) <= SHORT_PIECE]
+            ids.update(zip(short, self.merge_all(short) if short else []))
+            if len(self.known) + len(ids) > REMEMBERED:
+                self.known.clear()
+            self.known.update((p, known) for p, known in ids.items() if known)
+            for i in new:
+                packed[i] = ids[found[i]] or np.array(self.merge(found[i]), "<u4").tobytes()
+        return packed
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each whole text as little-endian 32-bit integers."""
-        for found in pieces(texts):
-            yield b"".join(map(self.known.__getitem__, found))
+        return map(b"".join, pieces(texts, self._packed))
 
     def offsets(self, packed: bytes) -> np.ndarray:
         """Where each id's bytes start in the decoded text, and the end of the last."""

@@ -229,6 +229,20 @@ def test_encoding_equals_the_library(vocabulary):
         assert tokenizer.offsets(packed)[-1] == len((text or "").encode())
 
 
+def test_new_pieces_are_merged_together(vocabulary, monkeypatch):
+    ranks, library = vocabulary
+    tokenizer = bpe.Tokenizer(ranks)
+    alone = []
+    monkeypatch.setattr(tokenizer, "merge", lambda piece: alone.append(piece) or bpe.Tokenizer.merge(tokenizer, piece))
+    monkeypatch.setattr(bpe, "REMEMBERED", 500)
+    rng = random.Random(2)
+    texts = [" ".join("".join(rng.choices("aeioustrnßж", k=rng.randint(1, 20))) for _ in range(300)) for _ in range(60)]
+    texts.append("ab" * 500)
+    for text, packed in zip(texts, tokenizer.encode(texts), strict=True):
+        assert np.frombuffer(packed, "<u4").tolist() == library.encode_ordinary(text)
+    assert alone == [texts[-1].encode()]
+
+
 def test_encoding_round_trip_in_spark(spark, vocabulary):
     shared = bpe.share_ranks(spark, "byte_bpe_multi_50k.tiktoken")
     docs = _docs(spark, ["héllo wörld's", "", None])
