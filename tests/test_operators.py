@@ -7,6 +7,7 @@ import datetime as dt
 import math
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -397,6 +398,34 @@ def test_neighbours_across_many_regions_tasks_and_cells(spark, monkeypatch):
     assert all(math.isclose(got[i], want[i], rel_tol=1e-9, abs_tol=1e-9) for i in want)
 
 
+def test_queries_travel_in_few_frames_however_many_regions_there_are():
+    class Rows:
+        """Stands in for a table: runs the function on one batch."""
+        schema = None
+
+        def withColumn(self, *_):
+            return self
+
+        def mapInPandas(self, run, _):
+            return list(run([batch]))
+
+    points = np.random.default_rng(5).random((5000, 2))
+    metric = neighbours.Plain(2)
+    tree = metric.tree(points, 8)
+    home = tree.home(points)
+    batch = pd.DataFrame({"_f0": points[:, 0], "_f1": points[:, 1], "_bound": 1e-4})
+    first = neighbours._first_regions(Rows(), tree, 2)
+    assert tree.n_leaves > 500 and len(first) == 1
+    assert (first[0]["_region"].sort_index() == home).all()
+    by_region = pd.DataFrame(points).groupby(home)
+    ends = (by_region.min().to_numpy(), by_region.max().to_numpy(), by_region.count().to_numpy(), by_region.size().to_numpy()[:, None])
+    further = neighbours._reached(Rows(), tree, ends, 2, metric)
+    assert len(further) == 1
+    sent = set(zip(further[0].index, further[0]["_region"]))
+    near = np.argwhere(((points[:, None] - points[None]) ** 2).sum(axis=2) <= 1e-4)
+    assert {(q, home[x]) for q, x in near if home[q] != home[x]} <= sent
+
+
 def test_approximate_lof_scores_every_row_and_tracks_exact(spark):
     rng = np.random.default_rng(4)
     pts = np.round(rng.normal(size=(600, 2)) * [5, 1], 2)
