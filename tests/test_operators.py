@@ -426,6 +426,19 @@ def test_queries_travel_in_few_frames_however_many_regions_there_are():
     assert {(q, home[x]) for q, x in near if home[q] != home[x]} <= sent
 
 
+def test_knn_fill_from_other_groups_only(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "REGION_ROWS", 64)
+    rng = np.random.default_rng(8)
+    rows = [(i, float(rng.integers(0, 12)), float(rng.random()), i % 3, float(rng.integers(1, 90)) if i % 4 else None) for i in range(600)]
+    df = spark.createDataFrame(rows, "id long, a double, b double, g int, y double")
+    got = {r["id"]: r["filled"] for r in neighbours.knn_impute(df, "id", "y", ["a", "b"], 4, apart="g").collect()}
+    for i, a, b, g, y in rows:
+        if y is None:
+            near = sorted(((a - r[1]) ** 2 + (b - r[2]) ** 2, r[0], r[4]) for r in rows if r[4] is not None and r[3] != g)[:4]
+            assert got.pop(i) == pytest.approx(sum(n[2] for n in near) / 4)
+    assert not got
+
+
 def test_approximate_lof_scores_every_row_and_tracks_exact(spark):
     rng = np.random.default_rng(4)
     pts = np.round(rng.normal(size=(600, 2)) * [5, 1], 2)
